@@ -82,4 +82,95 @@ def collapse_repeats(rows: DataFrame, group: Sequence[str], order: Sequence[str]
         c = F.lag(F.col(v)).over(w).eqNullSafe(F.col(v))
         same = c if same is None else same & c
     first = F.row_number().over(w) == 1
-    return rows.filter(first | ~same)
+    return rows.withColumn("__keep", first | ~same).filter("__keep").drop("__keep")
+
+
+def _ddl(df: DataFrame, cols: Sequence[str]) -> str:
+    return ", ".join(f"{c}: {df.schema[c].dataType.simpleString()}" for c in cols)
+
+
+def merge_by_change_count(stored: DataFrame, incoming: DataFrame, key: Sequence[str],
+                          values: Sequence[str], id_col: str, order: Sequence[str]) -> DataFrame:
+    """Order-dependent dimension merge on a match key.
+
+    Incoming rows are applied one by one in ``order``, each seeing the effect of
+    the ones before. Candidates are stored rows with an equal ``key``:
+
+    * no candidate: insert the row;
+    * a candidate equal in all ``values`` (nulls equal): skip;
+    * else, against the lowest-id candidate: exactly one value differs, so set it
+      there; more differ, so insert the row as a namesake.
+
+    New ids continue from the stored maximum in the incoming order. The fold runs
+    JVM-side with ``aggregate`` over each key's sorted rows, after consecutive
+    repeats are dropped, so a key's sequence has one element per actual change.
+    Replaying a batch is only safe from the table as it was before the batch.
+    """
+    inc = collapse_repeats(incoming.select(*key, *values, *order), key, order, values)
+    vals_ddl = _ddl(incoming, values)
+    ord_ddl = _ddl(incoming, order)
+    rows = (inc.groupBy(*key)
+            .agg(F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("o"), *values)))
+                 .alias("rows")))
+    candidates = (stored.groupBy(*key)
+                  .agg(F.min_by(F.struct(id_col, *values), F.col(id_col)).alias("c0"),
+                       F.collect_list(F.struct(id_col, *values)).alias("all_rows")))
+    on = null_safe_on(rows, candidates, [(k, k) for k in key])
+    joined = rows.join(candidates, on, "left").select(
+        *[rows[k] for k in key], "rows", "c0", "all_rows")
+
+    fixed_type = f"array<struct<{vals_ddl}>>"
+    inserts_type = f"array<struct<o: struct<{ord_ddl}>, {vals_ddl}>>"
+    c0 = F.col("c0")
+    others = F.filter(F.coalesce(F.col("all_rows"), F.array()),
+                      lambda x: x[id_col] != c0[id_col])
+    init = F.struct(
+        c0.isNotNull().alias("has_c"),
+        c0[id_col].alias("c_id"),
+        *[c0[v].alias(f"c_{v}") for v in values],
+        F.lit(None).cast(f"struct<{ord_ddl}>").alias("c_new_ord"),
+        F.transform(others, lambda x: F.struct(*[x[v].alias(v) for v in values]))
+        .cast(fixed_type).alias("fixed"),
+        F.array().cast(inserts_type).alias("inserts"))
+
+    def step(acc, r):
+        same_c = acc["has_c"]
+        for v in values:
+            same_c = same_c & r[v].eqNullSafe(acc[f"c_{v}"])
+
+        def equal_to_r(x):
+            cond = F.lit(True)
+            for v in values:
+                cond = cond & x[v].eqNullSafe(r[v])
+            return cond
+
+        in_fixed = F.exists(acc["fixed"], equal_to_r)
+        diffs = sum(F.when(r[v].eqNullSafe(acc[f"c_{v}"]), 0).otherwise(1) for v in values)
+        new_c = ~acc["has_c"]
+        act = ~new_c & ~(same_c | in_fixed)
+        update = act & (diffs == 1)
+        insert = act & (diffs > 1)
+        r_vals = F.struct(*[r[v].alias(v) for v in values])
+        return F.struct(
+            F.lit(True).alias("has_c"),
+            acc["c_id"].alias("c_id"),
+            *[F.when(new_c | update, r[v]).otherwise(acc[f"c_{v}"]).alias(f"c_{v}") for v in values],
+            F.when(new_c, r["o"]).otherwise(acc["c_new_ord"]).alias("c_new_ord"),
+            F.when(insert, F.concat(acc["fixed"], F.array(r_vals))).otherwise(acc["fixed"])
+            .alias("fixed"),
+            F.when(insert, F.concat(acc["inserts"], F.array(F.struct(
+                r["o"].alias("o"), *[r[v].alias(v) for v in values]))))
+            .otherwise(acc["inserts"]).alias("inserts"))
+
+    folded = joined.select(*key, F.aggregate("rows", init, step).alias("s"))
+    updates = folded.filter(F.col("s.c_id").isNotNull()).select(
+        F.col("s.c_id").alias("__id"), *[F.col(f"s.c_{v}").alias(f"__{v}") for v in values])
+    created = folded.filter(F.col("s.c_new_ord").isNotNull()).select(
+        *key, F.col("s.c_new_ord").alias("o"), *[F.col(f"s.c_{v}").alias(v) for v in values])
+    namesakes = folded.select(*key, F.explode("s.inserts").alias("i")).select(
+        *key, F.col("i.o").alias("o"), *[F.col(f"i.{v}").alias(v) for v in values])
+    new_rows = append_ids(created.unionByName(namesakes), stored, id_col, ["o"])
+    kept = stored.join(updates, stored[id_col] == updates["__id"], "left")
+    kept = kept.select(*[F.when(F.col("__id").isNotNull(), F.col(f"__{c}")).otherwise(F.col(c)).alias(c)
+                         if c in values else F.col(c) for c in stored.columns])
+    return kept.unionByName(new_rows.select(*stored.columns))

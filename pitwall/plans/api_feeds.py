@@ -70,17 +70,24 @@ def api_response_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- season lists
 
-def flatten_api_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def api_driver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers of the season lists with ``list_position``, their place in the list."""
     p = _of(valid_payloads(spark, folder), "drivers", by_round=False)
-    rows = p.select("series", "season", F.explode(
-        api.parse(p, api.DRIVERS_SCHEMA)["DriverTable"]["Drivers"]).alias("d"))
-    return rows.select("series", "season", F.col("d.driverId").alias("driverId"),
+    rows = p.select("series", "season", F.posexplode(
+        api.parse(p, api.DRIVERS_SCHEMA)["DriverTable"]["Drivers"]).alias("list_position", "d"))
+    return rows.select("series", "season", "list_position",
+                       F.col("d.driverId").alias("driverId"),
                        F.col("d.givenName").alias("givenName"),
                        F.col("d.familyName").alias("familyName"),
                        read_date(F.col("d.dateOfBirth")).alias("dateOfBirth"),
                        F.col("d.nationality").alias("nationality"))
 
 
+def flatten_api_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per driver of each season driver list."""
+    return api_driver_rows(spark, folder).drop("list_position")
+
+
 def flatten_api_constructors(spark: SparkSession, folder: str) -> DataFrame:
     p = _of(valid_payloads(spark, folder), "constructors", by_round=False)
     rows = p.select("series", "season", F.explode(
