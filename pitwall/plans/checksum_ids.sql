@@ -6,7 +6,7 @@ WITH seeded AS (
   FROM wh_drivers
 ), summed AS (
   SELECT driverId, seed,
-         CAST(list_sum(list_transform(string_split(seed, ''), c -> unicode(c))) % 1000 AS INTEGER) AS checksum_id
+         CAST(list_sum(list_transform(string_split(seed, ''), lambda c: unicode(c))) % 1000 AS INTEGER) AS checksum_id
   FROM seeded
 )
 SELECT driverId, seed, checksum_id,
