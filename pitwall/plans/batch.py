@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.audit import integrity_audit
-from pitwall.operators.ids import first_per_key
 from pitwall.plans import star
 from pitwall.session import shared_dir
-from pitwall.sources.extract import kept_rows, read_extract, typed_extract
+from pitwall.sources.extract import kept_rows, typed_extract
+from pitwall.sources.tables import read_table
 from pitwall.sources.warehouse import (BATCH_NAMES, STORED_FOREIGN_KEYS, STORED_TABLES, conform,
                                        new_version, publish, write_version)
 
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
-    return read_extract(spark, os.path.join(folder, "race_extract.parquet"))
+    return read_table(spark, folder, "race_extract")
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,31 +90,32 @@ def fact_race_results_build(spark: SparkSession, folder: str) -> DataFrame:
     return star.fact_race_results(kept, star.dim_location(kept))
 
 
-def build_star(kept: DataFrame) -> dict[str, DataFrame]:
-    """The ten batch tables under their stored names, one row per primary key.
+def build_dimensions(kept: DataFrame) -> dict[str, DataFrame]:
+    """The seven dimensions and two standings facts under their stored names.
 
     When two rows share a primary key the one from the earliest line is kept.
     """
-    locations = star.dim_location(kept)
-    built = {
-        "wh_drivers": star.dim_driver(kept),
-        "wh_constructors": star.dim_constructor(kept),
-        "wh_circuits": star.dim_circuit(kept),
-        "wh_races": star.dim_race(kept),
-        "wh_locations": locations,
-        "wh_statuses": star.dim_status(kept),
-        "wh_sessions": star.dim_session(kept),
-        "wh_driver_standings": star.fact_driver_standing(kept),
-        "wh_constructor_standings": star.fact_constructor_standing(kept),
+    keyed_rows = {
+        "wh_drivers": star.driver_rows(kept),
+        "wh_constructors": star.constructor_rows(kept),
+        "wh_circuits": star.circuit_rows(kept),
+        "wh_races": star.race_rows(kept),
+        "wh_statuses": star.status_rows(kept),
+        "wh_driver_standings": star.driver_standing_rows(kept),
+        "wh_constructor_standings": star.constructor_standing_rows(kept),
     }
-    out = {}
-    for table, df in built.items():
-        pk = STORED_TABLES[table][0]
-        out[table] = conform(first_per_key(df, [pk], [star.FIRST_LINE, *df.columns]), table)
-    out["wh_race_results"] = conform(star.fact_race_results(kept, locations), "wh_race_results")
+    out = {t: conform(star.first_row_per_key(rows, STORED_TABLES[t][0]), t)
+           for t, rows in keyed_rows.items()}
+    out["wh_locations"] = conform(star.dim_location(kept), "wh_locations")
+    out["wh_sessions"] = conform(star.dim_session(kept), "wh_sessions")
     return out
 
 
+def build_results(kept: DataFrame, locations: DataFrame) -> DataFrame:
+    """The results fact, keyed against an already built location dimension."""
+    return conform(star.fact_race_results(kept, locations), "wh_race_results")
+
+
 def warehouse_batch_rebuild(spark: SparkSession, folder: str,
                             warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the extract and publish it.
@@ -126,10 +127,15 @@ def warehouse_batch_rebuild(spark: SparkSession, folder: str,
     """
     root = warehouse_dir or os.path.join(shared_dir(spark), "warehouse")
     version = new_version(root)
-    tables = build_star(_kept(spark, folder))
-    write_version(tables, version)
-    stored = {t: spark.read.parquet(os.path.join(version, f"{t}.parquet")) for t in tables}
-    pks = {t: STORED_TABLES[t][0] for t in tables}
+    kept = _kept(spark, folder)
+
+    def stored_table(t: str) -> DataFrame:
+        return spark.read.schema(STORED_TABLES[t][1]).parquet(os.path.join(version, f"{t}.parquet"))
+
+    write_version(build_dimensions(kept), version)
+    write_version({"wh_race_results": build_results(kept, stored_table("wh_locations"))}, version)
+    stored = {t: stored_table(t) for t in STORED_TABLES}
+    pks = {t: STORED_TABLES[t][0] for t in STORED_TABLES}
     problems = integrity_audit(stored, pks, STORED_FOREIGN_KEYS)
     if problems.limit(1).count() > 0:
         problems.write.mode("overwrite").parquet(os.path.join(version, "_audit"))

@@ -12,6 +12,8 @@ same rows, and re-applying a batch adds nothing.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import feed_clock_ms, round_half_away
 from pitwall.operators.ids import append_ids, first_per_key
 from pitwall.operators.merge import absent, get_or_create, lookup_id
+from pitwall.session import run_dir
 from pitwall.sources import feed
 from pitwall.sources.tables import read_table
 from pitwall.sources.warehouse import STORED_TABLES, conform, empty_table
@@ -35,7 +38,7 @@ def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     out = {}
     for table in STORED_TABLES:
         try:
-            out[table] = conform(read_table(spark, folder, table), table)
+            out[table] = conform(read_table(spark, folder, table, STORED_TABLES[table][1]), table)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
@@ -146,6 +149,16 @@ def standings_messages(msgs: DataFrame) -> DataFrame:
                     feed.read_int(feed.na(F.col("s.round"))).alias("round"))
 
 
+HEADER_COLUMNS = ["partition", "season", "round", "offset", "race_index", "raceName", "date", "time"]
+
+
+def header_log(race_objects: DataFrame) -> DataFrame:
+    """The latest race object per (partition, season, round): all a later header lookup needs."""
+    return (race_objects.groupBy("partition", "season", "round")
+            .agg(F.max_by(F.struct(*HEADER_COLUMNS[3:]), F.struct("offset", "race_index")).alias("h"))
+            .select("partition", "season", "round", "h.*"))
+
+
 def race_headers(race_objects: DataFrame) -> DataFrame:
     """Per (partition, season, round), the header of the latest race object."""
     return (race_objects.groupBy("partition", "season", "round")
@@ -172,10 +185,21 @@ def _standing_rows(entries: DataFrame, headers: DataFrame, races: DataFrame, ent
     return lookup_id(with_race, entity, pairs, id_col)
 
 
+def same_races(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored fact rows of the races the incoming rows name (or of no race).
+
+    The exact-repeat check only needs these, so the large stored fact is cut
+    down by a semi join on the batch's few race ids before the null-safe anti
+    join shuffles it.
+    """
+    races = incoming.select("raceId").distinct()
+    return stored.join(races, stored["raceId"].eqNullSafe(races["raceId"]), "left_semi")
+
+
 def append_standings(stored: DataFrame, rows: DataFrame, entity_id: str, id_col: str) -> DataFrame:
     key = ["raceId", entity_id, "position", "points", "wins"]
     tuples = rows.select(*key).dropDuplicates(key)
-    new = absent(tuples, stored, [(k, k) for k in key])
+    new = absent(tuples, same_races(stored, tuples), [(k, k) for k in key])
     numbered = append_ids(new, stored, id_col, key)
     return numbered.select(*stored.columns)
 
@@ -219,11 +243,38 @@ def append_results(stored: DataFrame, results: DataFrame, tables: dict[str, Data
         F.col("averageLapSpeed").alias("averageLapTime"),
         F.col("totalPitStopDuration").alias("pitStopDurationTotal"))
     first = first_per_key(facts, RESULT_KEY, [*MESSAGE_ORDER, "result_index"])
-    new = absent(first, stored, [(k, k) for k in RESULT_KEY])
+    new = absent(first, same_races(stored, first), [(k, k) for k in RESULT_KEY])
     numbered = append_ids(new, stored, "resultId", [*MESSAGE_ORDER, "result_index"])
     return conform(numbered, "wh_race_results")
 
 
+Stage = Callable[[str, DataFrame], DataFrame]
+
+
+def no_stage(name: str, df: DataFrame) -> DataFrame:
+    """Keep a step lazy (one plan for the whole load)."""
+    return df
+
+
+class ParquetStage:
+    """Write each step's output under ``root`` once and let later steps read it back.
+
+    Without staging every later step would recompute its parents; with it each
+    table is computed exactly once, and a fact's keys come from the very
+    dimension rows that were written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, facts: bool = True):
+        self.spark, self.root, self.facts = spark, root, facts
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.facts and name.startswith("added_"):
+            return df
+        path = os.path.join(self.root, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class FeedLoad:
     """Tables after applying a set of messages, and what each step added."""
@@ -233,37 +284,56 @@ class FeedLoad:
     headerless_standings: DataFrame
 
 
-def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame) -> FeedLoad:
-    """Apply every step to ``msgs`` and return the resulting tables (lazily)."""
-    race_objects = feed.race_rows(msgs)
-    results = feed.result_rows(msgs, keep_flags=True)
-    standings = feed.standings_rows(msgs)
+FACT_TABLES = ["wh_driver_standings", "wh_constructor_standings", "wh_race_results"]
+
+
+def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage = no_stage,
+                   earlier_races: DataFrame | None = None) -> FeedLoad:
+    """Apply every step to ``msgs``; dimensions come first, facts last.
+
+    ``stage`` receives each decoded input, each finished dimension (under its
+    table name) and each fact's new rows (as ``added_<table>``).
+    ``earlier_races`` are race objects of messages already applied, used only to
+    find the race header of standings that arrive after their race.
+    """
+    race_objects = stage("_race_objects", feed.race_rows(msgs))
+    results = stage("_results", feed.result_rows(msgs, keep_flags=True))
+    standings = stage("_standings", feed.standings_rows(msgs))
     t = dict(tables)
     added: dict[str, DataFrame] = {}
-    t["wh_races"], t["wh_sessions"], added["wh_races"] = ensure_races(
-        t["wh_races"], t["wh_sessions"], race_objects)
-    t["wh_races"] = refresh_race_time(t["wh_races"], race_objects)
-    t["wh_drivers"], added["wh_drivers"] = ensure_drivers(t["wh_drivers"], results, standings)
-    t["wh_constructors"], added["wh_constructors"] = ensure_constructors(
-        t["wh_constructors"], results, standings)
-    t["wh_statuses"], added["wh_statuses"] = ensure_statuses(t["wh_statuses"], results)
-    t["wh_circuits"], added["wh_circuits"] = ensure_circuits(t["wh_circuits"], race_objects)
-    t["wh_locations"], added["wh_locations"] = ensure_locations(t["wh_locations"], race_objects)
-    headers, headerless = standings_headers(msgs, race_objects)
+    races, sessions, added["wh_races"] = ensure_races(t["wh_races"], t["wh_sessions"], race_objects)
+    t["wh_races"] = stage("wh_races", refresh_race_time(races, race_objects))
+    t["wh_sessions"] = stage("wh_sessions", sessions)
+    drivers, added["wh_drivers"] = ensure_drivers(t["wh_drivers"], results, standings)
+    t["wh_drivers"] = stage("wh_drivers", drivers)
+    constructors, added["wh_constructors"] = ensure_constructors(t["wh_constructors"], results,
+                                                                 standings)
+    t["wh_constructors"] = stage("wh_constructors", constructors)
+    statuses, added["wh_statuses"] = ensure_statuses(t["wh_statuses"], results)
+    t["wh_statuses"] = stage("wh_statuses", statuses)
+    circuits, added["wh_circuits"] = ensure_circuits(t["wh_circuits"], race_objects)
+    t["wh_circuits"] = stage("wh_circuits", circuits)
+    locations, added["wh_locations"] = ensure_locations(t["wh_locations"], race_objects)
+    t["wh_locations"] = stage("wh_locations", locations)
+    known_races = race_objects.select(*HEADER_COLUMNS)
+    if earlier_races is not None:
+        known_races = known_races.unionByName(earlier_races.select(*HEADER_COLUMNS))
+    headers, headerless = standings_headers(msgs, known_races)
     drivers_rows = _standing_rows(
         standings.filter(F.col("topic") == feed.DRIVER_STANDINGS_TOPIC), headers, t["wh_races"],
         t["wh_drivers"], [("name", "name"), ("surname", "surname"), ("dob", "dob"),
                           ("nationality", "nationality")], "driverId")
-    added["wh_driver_standings"] = append_standings(
-        t["wh_driver_standings"], drivers_rows, "driverId", "driverStandingId")
+    added["wh_driver_standings"] = stage("added_wh_driver_standings", append_standings(
+        t["wh_driver_standings"], drivers_rows, "driverId", "driverStandingId"))
     constructor_rows = _standing_rows(
         standings.filter(F.col("topic") == feed.CONSTRUCTOR_STANDINGS_TOPIC), headers,
         t["wh_races"], t["wh_constructors"], [("name", "name"), ("nationality", "nationality")],
         "constructorId")
-    added["wh_constructor_standings"] = append_standings(
-        t["wh_constructor_standings"], constructor_rows, "constructorId", "constructorStandingId")
-    added["wh_race_results"] = append_results(t["wh_race_results"], results, t)
-    for table in ["wh_driver_standings", "wh_constructor_standings", "wh_race_results"]:
+    added["wh_constructor_standings"] = stage("added_wh_constructor_standings", append_standings(
+        t["wh_constructor_standings"], constructor_rows, "constructorId", "constructorStandingId"))
+    added["wh_race_results"] = stage("added_wh_race_results",
+                                     append_results(t["wh_race_results"], results, t))
+    for table in FACT_TABLES:
         t[table] = t[table].unionByName(added[table])
     return FeedLoad(t, added, feed.message_rejects(msgs), headerless)
 
@@ -271,7 +341,8 @@ def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame) -> FeedLoad:
 # ---------------------------------------------------------------- jobs
 
 def _load(spark: SparkSession, folder: str) -> FeedLoad:
-    return apply_messages(stored_tables(spark, folder), messages(spark, folder))
+    stage = ParquetStage(spark, run_dir(spark, "feed-load"), facts=False)
+    return apply_messages(stored_tables(spark, folder), messages(spark, folder), stage)
 
 
 def flatten_result_messages(spark: SparkSession, folder: str) -> DataFrame:

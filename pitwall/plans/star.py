@@ -45,8 +45,8 @@ def distinct_with_first_line(df: DataFrame) -> DataFrame:
     return df.groupBy(*cols).agg(F.min("line_no").alias(FIRST_LINE))
 
 
-def dim_driver(kept: DataFrame) -> DataFrame:
-    return distinct_with_first_line(kept.select(
+def driver_rows(kept: DataFrame) -> DataFrame:
+    return (kept.select(
         "line_no",
         read_bigint(_num("driverId")).alias("driverId"),
         _text("forename").alias("name"),
@@ -55,17 +55,17 @@ def dim_driver(kept: DataFrame) -> DataFrame:
         _text("nationality").alias("nationality")))
 
 
-def dim_constructor(kept: DataFrame) -> DataFrame:
-    return distinct_with_first_line(kept.select(
+def constructor_rows(kept: DataFrame) -> DataFrame:
+    return (kept.select(
         "line_no",
         read_bigint(_num("constructorId")).alias("constructorId"),
         _text("name").alias("name"),
         _text("nationality_constructors").alias("nationality")))
 
 
-def dim_circuit(kept: DataFrame) -> DataFrame:
+def circuit_rows(kept: DataFrame) -> DataFrame:
     cell = {c: contains_marker_to_null(F.col(c)) for c in ["circuitId", "name_y", "lat", "lng", "alt"]}
-    return distinct_with_first_line(kept.select(
+    return (kept.select(
         "line_no",
         read_bigint(strip_quotes(cell["circuitId"])).alias("circuitId"),
         cell["name_y"].alias("name"),
@@ -74,8 +74,8 @@ def dim_circuit(kept: DataFrame) -> DataFrame:
         read_whole_int(strip_quotes(cell["alt"])).alias("alt")))
 
 
-def dim_race(kept: DataFrame) -> DataFrame:
-    return distinct_with_first_line(kept.select(
+def race_rows(kept: DataFrame) -> DataFrame:
+    return (kept.select(
         "line_no",
         read_bigint(_num("raceId")).alias("raceId"),
         _text("name_x").alias("name"),
@@ -84,8 +84,8 @@ def dim_race(kept: DataFrame) -> DataFrame:
         read_date(_text("date")).alias("date")))
 
 
-def dim_status(kept: DataFrame) -> DataFrame:
-    return distinct_with_first_line(kept.select(
+def status_rows(kept: DataFrame) -> DataFrame:
+    return (kept.select(
         "line_no",
         read_bigint(_num("statusId")).alias("statusId"),
         _text("status").alias("status")))
@@ -125,7 +125,7 @@ def dim_session(kept: DataFrame) -> DataFrame:
 
 
 def _standing(kept: DataFrame, prefix: str, entity: str, suffix: str, wins: str) -> DataFrame:
-    return distinct_with_first_line(kept.select(
+    return (kept.select(
         "line_no",
         read_bigint(_num(f"{prefix}StandingsId")).alias(f"{prefix}StandingId"),
         read_bigint(_num("raceId")).alias("raceId"),
@@ -135,15 +135,51 @@ def _standing(kept: DataFrame, prefix: str, entity: str, suffix: str, wins: str)
         read_whole_int(_num(wins)).alias("wins")))
 
 
-def fact_driver_standing(kept: DataFrame) -> DataFrame:
+def driver_standing_rows(kept: DataFrame) -> DataFrame:
     return _standing(kept, "driver", "driverId", "driverstandings", "wins")
 
 
-def fact_constructor_standing(kept: DataFrame) -> DataFrame:
+def constructor_standing_rows(kept: DataFrame) -> DataFrame:
     return _standing(kept, "constructor", "constructorId", "constructorstandings",
                      "wins_constructorstandings")
 
 
+def first_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Per primary key, the row from the smallest ``line_no`` (one map-side-combined aggregation)."""
+    others = [c for c in rows.columns if c not in (key, "line_no")]
+    return (rows.groupBy(key)
+            .agg(F.min_by(F.struct(*others), F.col("line_no")).alias("__r"))
+            .select(key, *[F.col(f"__r.{c}").alias(c) for c in others]))
+
+
+def dim_driver(kept: DataFrame) -> DataFrame:
+    return distinct_with_first_line(driver_rows(kept))
+
+
+def dim_constructor(kept: DataFrame) -> DataFrame:
+    return distinct_with_first_line(constructor_rows(kept))
+
+
+def dim_circuit(kept: DataFrame) -> DataFrame:
+    return distinct_with_first_line(circuit_rows(kept))
+
+
+def dim_race(kept: DataFrame) -> DataFrame:
+    return distinct_with_first_line(race_rows(kept))
+
+
+def dim_status(kept: DataFrame) -> DataFrame:
+    return distinct_with_first_line(status_rows(kept))
+
+
+def fact_driver_standing(kept: DataFrame) -> DataFrame:
+    return distinct_with_first_line(driver_standing_rows(kept))
+
+
+def fact_constructor_standing(kept: DataFrame) -> DataFrame:
+    return distinct_with_first_line(constructor_standing_rows(kept))
+
+
 def lap_pit_totals(kept: DataFrame) -> DataFrame:
     """Per (raceId, driverId): total lap time and total pit time, fan-out safe.
 
