@@ -43,13 +43,19 @@ def _decimal(c: Column) -> Column:
 
 
 def read_bigint(c: Column | str) -> Column:
-    """A decimal number truncated toward zero ('45.0' reads 45); bad text is null."""
-    return try_cast(_decimal(_col(c)), "bigint")
+    """A decimal number truncated toward zero ('45.0' reads 45); bad text is null.
+
+    Plain integers take the cheap integer cast; only other text pays for the
+    exact decimal parse.
+    """
+    c = _col(c)
+    return F.coalesce(try_cast(c, "bigint"), try_cast(_decimal(c), "bigint"))
 
 
 def read_int(c: Column | str) -> Column:
     """As :func:`read_bigint`, narrowed to int; out-of-range values are null."""
-    return try_cast(_decimal(_col(c)), "int")
+    c = _col(c)
+    return F.coalesce(try_cast(c, "int"), try_cast(_decimal(c), "int"))
 
 
 def read_double(c: Column | str) -> Column:

@@ -185,7 +185,9 @@ def lap_pit_totals(kept: DataFrame) -> DataFrame:
 
     The extract repeats each lap once per pit stop and each stop once per lap, so
     laps are summed over distinct (lap, milliseconds) pairs and stops over
-    distinct durations (two equally long stops count once).
+    distinct durations (two equally long stops count once). Both distinct sets
+    are gathered in one aggregation, combined on the map side, so the totals cost
+    a single shuffle; each set is bounded by the laps of one race.
     """
     rows = kept.select(
         read_bigint(_num("raceId")).alias("raceId"),
@@ -193,12 +195,14 @@ def lap_pit_totals(kept: DataFrame) -> DataFrame:
         read_int(_num("lap")).alias("lap"),
         read_bigint(_num("milliseconds_laptimes")).alias("lap_ms"),
         read_bigint(_num("milliseconds_pitstops")).alias("pit_ms"))
-    laps = (rows.select("raceId", "driverId", "lap", "lap_ms").distinct()
-            .groupBy("raceId", "driverId")
-            .agg(F.coalesce(F.sum("lap_ms"), F.lit(0)).cast("bigint").alias("total_lap_ms")))
-    pits = (rows.groupBy("raceId", "driverId")
-            .agg(F.sum_distinct("pit_ms").cast("bigint").alias("pit_total_ms")))
-    return laps.join(pits, ["raceId", "driverId"], "full")
+    sets = rows.groupBy("raceId", "driverId").agg(
+        F.collect_set(F.struct("lap", "lap_ms")).alias("laps"),
+        F.collect_set("pit_ms").alias("pits"))
+    zero = F.lit(0).cast("bigint")
+    total_lap = F.aggregate("laps", zero, lambda acc, x: acc + F.coalesce(x["lap_ms"], zero))
+    pit_total = F.when(F.size("pits") > 0, F.aggregate("pits", zero, lambda acc, x: acc + x))
+    return sets.select("raceId", "driverId", total_lap.alias("total_lap_ms"),
+                       pit_total.alias("pit_total_ms"))
 
 
 RESULT_COLUMNS = [
