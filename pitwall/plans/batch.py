@@ -104,7 +104,8 @@ def build_dimensions(kept: DataFrame) -> dict[str, DataFrame]:
         "wh_driver_standings": star.driver_standing_rows(kept),
         "wh_constructor_standings": star.constructor_standing_rows(kept),
     }
-    out = {t: conform(star.first_row_per_key(rows, STORED_TABLES[t][0]), t)
+    out = {t: conform(star.first_row_per_key(rows.filter(F.col(STORED_TABLES[t][0]).isNotNull()),
+                                             STORED_TABLES[t][0]), t)
            for t, rows in keyed_rows.items()}
     out["wh_locations"] = conform(star.dim_location(kept), "wh_locations")
     out["wh_sessions"] = conform(star.dim_session(kept), "wh_sessions")
@@ -113,7 +114,28 @@ def build_dimensions(kept: DataFrame) -> dict[str, DataFrame]:
 
 def build_results(kept: DataFrame, locations: DataFrame) -> DataFrame:
     """The results fact, keyed against an already built location dimension."""
-    return conform(star.fact_race_results(kept, locations), "wh_race_results")
+    fact = star.fact_race_results(kept, locations).filter(F.col("resultId").isNotNull())
+    return conform(fact, "wh_race_results")
+
+
+# Extract column that carries each stored table's primary key.
+KEY_SOURCES = {
+    "wh_drivers": "driverId", "wh_constructors": "constructorId", "wh_circuits": "circuitId",
+    "wh_races": "raceId", "wh_statuses": "statusId", "wh_driver_standings": "driverStandingsId",
+    "wh_constructor_standings": "constructorStandingsId", "wh_race_results": "resultId",
+}
+
+
+def keyless_lines(kept: DataFrame) -> DataFrame:
+    """Kept extract lines whose primary key for a table is missing or unreadable.
+
+    Such rows cannot be stored under a key; they are reported instead of being
+    loaded. One pass over the extract covers every table.
+    """
+    flags = F.array(*[F.when(star.read_key(src).isNull(), F.lit(table))
+                      for table, src in KEY_SOURCES.items()])
+    return kept.select(F.col("line_no").cast("bigint").alias("line_no"),
+                       F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("table_name"))
 
 
 def warehouse_batch_rebuild(spark: SparkSession, folder: str,
@@ -134,6 +156,7 @@ def warehouse_batch_rebuild(spark: SparkSession, folder: str,
 
     write_version(build_dimensions(kept), version)
     write_version({"wh_race_results": build_results(kept, stored_table("wh_locations"))}, version)
+    keyless_lines(kept).write.mode("overwrite").parquet(os.path.join(version, "_rejects"))
     stored = {t: stored_table(t) for t in STORED_TABLES}
     pks = {t: STORED_TABLES[t][0] for t in STORED_TABLES}
     problems = integrity_audit(stored, pks, STORED_FOREIGN_KEYS)

@@ -33,6 +33,11 @@ def _num(name: str) -> Column:
     return strip_quotes(_text(name))
 
 
+def read_key(name: str) -> Column:
+    """An extract id column read as a bigint key (null when missing or unreadable)."""
+    return read_bigint(_num(name))
+
+
 def read_whole_int(c: Column) -> Column:
     """An int only when the text is a whole number ('7' or '7.0'); otherwise null."""
     dec = try_cast(c, "decimal(38,18)")
