@@ -145,9 +145,8 @@ def advance_watermark(spark: SparkSession, folder: str, mark: dt.date | None = D
         .select(*RACE_KEY).distinct().withColumn("ok", F.lit(True))
     rounds = cal.select(*RACE_KEY, "date").join(fetched, RACE_KEY, "left")
     position = F.struct("date", "series", "round")
-    first_failed = rounds.filter(F.col("ok").isNull()).select(F.min(position).alias("f"))
-    before = rounds.join(first_failed, how="left").filter(
-        F.col("f").isNull() | (position < F.col("f")))
+    first_failed = rounds.filter(F.col("ok").isNull()).select(F.min(position)).scalar()
+    before = rounds.filter(first_failed.isNull() | (position < first_failed))
     return before.agg(F.coalesce(F.max("date"), _date(mark)).alias("new_mark"))
 
 
