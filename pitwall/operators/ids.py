@@ -4,7 +4,10 @@
 rows are range-partitioned on the order and sorted inside each partition, each
 row's position inside its partition comes from ``monotonically_increasing_id``,
 and a per-partition count (one row per partition, so its size is bounded by the
-partition count) supplies the offsets. The only shuffle is the range exchange.
+partition count) supplies the offsets. The only shuffle of the rows is the range
+exchange. The tagged rows are checkpointed once, so the counts and the numbering
+read the same partitions even if Spark would otherwise recompute the exchange
+with freshly sampled range bounds.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import materialize
+
 _PID = "__pid"
 _POS = "__pos"
 
@@ -32,11 +37,11 @@ def dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _as_cols(order)
-    ranged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    ranged = materialize(df.repartitionByRange(n, *cols)
+                         .sortWithinPartitions(*cols)
+                         .withColumn(_PID, F.spark_partition_id())
+                         .withColumn(_POS, F.monotonically_increasing_id()
+                                     - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

@@ -3,8 +3,6 @@ laps and pit stops into typed rows, and derive the per-driver feed metrics."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -390,7 +388,3 @@ def circuit_elevation_enrich(spark: SparkSession, folder: str) -> DataFrame:
                  .agg(F.max_by("elevation", "fetched_at").alias("elevation")))
     out = circuits.join(per_point, ["lat", "lng"], "inner").filter(F.col("elevation").isNotNull())
     return out.select("circuitName", "lat", "lng", "elevation")
-
-
-def api_folder_path(folder: str) -> str:
-    return os.path.join(folder, "api_responses.parquet")

@@ -62,8 +62,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 
-    Used where a frame is read twice and must not be recomputed differently, such
-    as the per-partition counts behind dense ids.
+    Used where two branches of a plan must see exactly the same rows in the same
+    partitions (a recomputation could otherwise re-sample range bounds).
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

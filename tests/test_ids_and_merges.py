@@ -92,3 +92,14 @@ def test_change_count_merge_inserts_unknown_name(spark):
     stored = _drivers(spark, [(4, "A", "B", D1, "n1")])
     got = _merge(stored, _incoming(spark, [("C", "D", None, None)]))
     assert got == [(4, D1, "n1"), (5, None, None)]
+
+
+def test_dense_ids_exact_on_a_sampled_range(spark):
+    # Enough rows that range bounds come from a sample, not from every row.
+    n = 300_000
+    df = spark.range(0, n, numPartitions=12).select(
+        ((F.col("id") * 7_654_321) % n).alias("k"), F.lit("x").alias("payload"))
+    numbered = dense_ids(df, ["k"], "n", start=1, partitions=16)
+    check = numbered.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("n").alias("ids"),
+                         F.sum(F.abs(F.col("n") - F.col("k") - 1)).alias("off")).first()
+    assert (check.rows, check.ids, check.off) == (n, n, 0)
