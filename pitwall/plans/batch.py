@@ -142,7 +142,8 @@ def warehouse_batch_rebuild(spark: SparkSession, folder: str,
                             warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the extract and publish it.
 
-    Tables are written parents first to a fresh version folder, audited there,
+    Dimensions are written first (as concurrent jobs, they are independent), then
+    the facts, to a fresh version folder; the tables are audited there,
     and published by writing the state table last, which also clears the scrape
     high-water mark so the next scrape is a full one. A failed audit publishes
     nothing. Returns one row per table with its row count.
@@ -154,8 +155,11 @@ def warehouse_batch_rebuild(spark: SparkSession, folder: str,
     def stored_table(t: str) -> DataFrame:
         return spark.read.schema(STORED_TABLES[t][1]).parquet(os.path.join(version, f"{t}.parquet"))
 
-    write_version(build_dimensions(kept), version)
-    write_version({"wh_race_results": build_results(kept, stored_table("wh_locations"))}, version)
+    built = build_dimensions(kept)
+    facts = ("wh_driver_standings", "wh_constructor_standings")
+    write_version({t: df for t, df in built.items() if t not in facts}, version, parallel=4)
+    write_version({"wh_race_results": build_results(kept, stored_table("wh_locations")),
+                   **{t: built[t] for t in facts}}, version, parallel=3)
     keyless_lines(kept).write.mode("overwrite").parquet(os.path.join(version, "_rejects"))
     stored = {t: stored_table(t) for t in STORED_TABLES}
     pks = {t: STORED_TABLES[t][0] for t in STORED_TABLES}

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -256,6 +257,16 @@ def no_stage(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def stage_all(stage: Stage, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stage frames that do not depend on each other, concurrently when the stage allows."""
+    workers = getattr(stage, "parallel", 1)
+    if workers <= 1 or len(frames) <= 1:
+        return {name: stage(name, df) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(stage, name, df) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class ParquetStage:
     """Write each step's output under ``root`` once and let later steps read it back.
 
@@ -264,6 +275,8 @@ class ParquetStage:
     dimension rows that were written.
     """
 
+    parallel = 4
+
     def __init__(self, spark: SparkSession, root: str, facts: bool = True):
         self.spark, self.root, self.facts = spark, root, facts
 
@@ -302,19 +315,14 @@ def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage =
     t = dict(tables)
     added: dict[str, DataFrame] = {}
     races, sessions, added["wh_races"] = ensure_races(t["wh_races"], t["wh_sessions"], race_objects)
-    t["wh_races"] = stage("wh_races", refresh_race_time(races, race_objects))
-    t["wh_sessions"] = stage("wh_sessions", sessions)
-    drivers, added["wh_drivers"] = ensure_drivers(t["wh_drivers"], results, standings)
-    t["wh_drivers"] = stage("wh_drivers", drivers)
-    constructors, added["wh_constructors"] = ensure_constructors(t["wh_constructors"], results,
-                                                                 standings)
-    t["wh_constructors"] = stage("wh_constructors", constructors)
-    statuses, added["wh_statuses"] = ensure_statuses(t["wh_statuses"], results)
-    t["wh_statuses"] = stage("wh_statuses", statuses)
-    circuits, added["wh_circuits"] = ensure_circuits(t["wh_circuits"], race_objects)
-    t["wh_circuits"] = stage("wh_circuits", circuits)
-    locations, added["wh_locations"] = ensure_locations(t["wh_locations"], race_objects)
-    t["wh_locations"] = stage("wh_locations", locations)
+    dims = {"wh_races": refresh_race_time(races, race_objects), "wh_sessions": sessions}
+    dims["wh_drivers"], added["wh_drivers"] = ensure_drivers(t["wh_drivers"], results, standings)
+    dims["wh_constructors"], added["wh_constructors"] = ensure_constructors(
+        t["wh_constructors"], results, standings)
+    dims["wh_statuses"], added["wh_statuses"] = ensure_statuses(t["wh_statuses"], results)
+    dims["wh_circuits"], added["wh_circuits"] = ensure_circuits(t["wh_circuits"], race_objects)
+    dims["wh_locations"], added["wh_locations"] = ensure_locations(t["wh_locations"], race_objects)
+    t.update(stage_all(stage, dims))
     known_races = race_objects.select(*HEADER_COLUMNS)
     if earlier_races is not None:
         known_races = known_races.unionByName(earlier_races.select(*HEADER_COLUMNS))

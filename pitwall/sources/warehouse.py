@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,11 +109,24 @@ def new_version(root: str) -> str:
     return os.path.join(root, "versions", uuid.uuid4().hex)
 
 
-def write_version(tables: dict[str, DataFrame], version_dir: str) -> None:
-    """Write each table in load order (parents first) under ``version_dir``."""
-    for table in STORED_TABLES:
-        if table in tables:
-            tables[table].write.mode("overwrite").parquet(os.path.join(version_dir, f"{table}.parquet"))
+def write_version(tables: dict[str, DataFrame], version_dir: str, parallel: int = 1) -> None:
+    """Write the given tables under ``version_dir``.
+
+    With ``parallel`` > 1 the writes are submitted as concurrent Spark jobs; pass
+    only tables that do not depend on each other (all dimensions, then the facts).
+    """
+    ordered = [t for t in STORED_TABLES if t in tables]
+
+    def write(table: str) -> None:
+        tables[table].write.mode("overwrite").parquet(os.path.join(version_dir, f"{table}.parquet"))
+
+    if parallel <= 1 or len(ordered) <= 1:
+        for table in ordered:
+            write(table)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(write, t) for t in ordered]:
+            future.result()
 
 
 def publish(spark: SparkSession, root: str, version_dir: str, mark=None) -> None:
