@@ -85,6 +85,27 @@ def collapse_repeats(rows: DataFrame, group: Sequence[str], order: Sequence[str]
     return rows.withColumn("__keep", first | ~same).filter("__keep").drop("__keep")
 
 
+def _flag_stored_namesakes(rows: DataFrame, stored: DataFrame, key: Sequence[str],
+                           values: Sequence[str], id_col: str) -> DataFrame:
+    """Add ``__namesake``: a stored row other than its key's lowest-id one has equal values.
+
+    Both steps are shuffles on the key or on key and values (a partial
+    aggregate, then equi-joins), so a key with many stored rows is spread by
+    value and split by adaptive skew handling rather than gathered into one task.
+    """
+    low = lowest_ids(stored, key, id_col).select(
+        *[F.col(k).alias(f"__l{i}") for i, k in enumerate(key)], F.col(id_col).alias("__low"))
+    others = (stored.join(low, null_safe_on(stored, low, [(k, f"__l{i}") for i, k in enumerate(key)]))
+              .filter(F.col(id_col) != F.col("__low")))
+    cols = [*key, *values]
+    seen = (others.select(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(cols)]).distinct()
+            .withColumn("__namesake", F.lit(True)))
+    flagged = rows.join(seen, null_safe_on(rows, seen, [(c, f"__o{i}") for i, c in enumerate(cols)]),
+                        "left")
+    return flagged.select(*[rows[c] for c in rows.columns],
+                          F.coalesce(F.col("__namesake"), F.lit(False)).alias("__namesake"))
+
+
 def _ddl(df: DataFrame, cols: Sequence[str]) -> str:
     return ", ".join(f"{c}: {df.schema[c].dataType.simpleString()}" for c in cols)
 
@@ -104,33 +125,34 @@ def merge_by_change_count(stored: DataFrame, incoming: DataFrame, key: Sequence[
     New ids continue from the stored maximum in the incoming order. The fold runs
     JVM-side with ``aggregate`` over each key's sorted rows, after consecutive
     repeats are dropped, so a key's sequence has one element per actual change.
+    Stored rows other than the lowest-id candidate never change during the fold,
+    so whether a row equals one of them is decided by a join beforehand; the fold
+    carries only this batch's rows, however many rows a key already has stored.
     Replaying a batch is only safe from the table as it was before the batch.
     """
-    inc = collapse_repeats(incoming.select(*key, *values, *order), key, order, values)
+    inc = _flag_stored_namesakes(
+        collapse_repeats(incoming.select(*key, *values, *order), key, order, values),
+        stored, key, values, id_col)
     vals_ddl = _ddl(incoming, values)
     ord_ddl = _ddl(incoming, order)
     rows = (inc.groupBy(*key)
-            .agg(F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("o"), *values)))
+            .agg(F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("o"), *values,
+                                                      F.col("__namesake").alias("__namesake"))))
                  .alias("rows")))
     candidates = (stored.groupBy(*key)
-                  .agg(F.min_by(F.struct(id_col, *values), F.col(id_col)).alias("c0"),
-                       F.collect_list(F.struct(id_col, *values)).alias("all_rows")))
+                  .agg(F.min_by(F.struct(id_col, *values), F.col(id_col)).alias("c0")))
     on = null_safe_on(rows, candidates, [(k, k) for k in key])
-    joined = rows.join(candidates, on, "left").select(
-        *[rows[k] for k in key], "rows", "c0", "all_rows")
+    joined = rows.join(candidates, on, "left").select(*[rows[k] for k in key], "rows", "c0")
 
     fixed_type = f"array<struct<{vals_ddl}>>"
     inserts_type = f"array<struct<o: struct<{ord_ddl}>, {vals_ddl}>>"
     c0 = F.col("c0")
-    others = F.filter(F.coalesce(F.col("all_rows"), F.array()),
-                      lambda x: x[id_col] != c0[id_col])
     init = F.struct(
         c0.isNotNull().alias("has_c"),
         c0[id_col].alias("c_id"),
         *[c0[v].alias(f"c_{v}") for v in values],
         F.lit(None).cast(f"struct<{ord_ddl}>").alias("c_new_ord"),
-        F.transform(others, lambda x: F.struct(*[x[v].alias(v) for v in values]))
-        .cast(fixed_type).alias("fixed"),
+        F.array().cast(fixed_type).alias("fixed"),
         F.array().cast(inserts_type).alias("inserts"))
 
     def step(acc, r):
@@ -144,7 +166,7 @@ def merge_by_change_count(stored: DataFrame, incoming: DataFrame, key: Sequence[
                 cond = cond & x[v].eqNullSafe(r[v])
             return cond
 
-        in_fixed = F.exists(acc["fixed"], equal_to_r)
+        in_fixed = r["__namesake"] | F.exists(acc["fixed"], equal_to_r)
         diffs = sum(F.when(r[v].eqNullSafe(acc[f"c_{v}"]), 0).otherwise(1) for v in values)
         new_c = ~acc["has_c"]
         act = ~new_c & ~(same_c | in_fixed)

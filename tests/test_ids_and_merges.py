@@ -103,3 +103,45 @@ def test_dense_ids_exact_on_a_sampled_range(spark):
     check = numbered.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("n").alias("ids"),
                          F.sum(F.abs(F.col("n") - F.col("k") - 1)).alias("off")).first()
     assert (check.rows, check.ids, check.off) == (n, n, 0)
+
+
+def test_change_count_merge_skips_a_row_equal_to_a_stored_namesake(spark):
+    stored = _drivers(spark, [(1, "A", "B", D1, "n1"), (2, "A", "B", D2, "n2"),
+                              (3, "A", "B", D2, None)])
+    got = _merge(stored, _incoming(spark, [("A", "B", D2, "n2"), ("A", "B", D2, None)]))
+    assert got == [(1, D1, "n1"), (2, D2, "n2"), (3, D2, None)]
+
+
+def _fold_one_by_one(stored, incoming):
+    """The merge rule applied row by row in plain Python, for comparison."""
+    table = [list(r) for r in stored]
+    next_id = max((r[0] for r in table), default=0) + 1
+    for name, surname, dob, nat, _ in sorted(incoming, key=lambda r: r[4]):
+        cands = sorted((r for r in table if (r[1], r[2]) == (name, surname)), key=lambda r: r[0])
+        if not cands:
+            table.append([next_id, name, surname, dob, nat])
+            next_id += 1
+        elif any((r[3], r[4]) == (dob, nat) for r in cands):
+            continue
+        elif (cands[0][3] != dob) + (cands[0][4] != nat) == 1:
+            cands[0][3], cands[0][4] = dob, nat
+        else:
+            table.append([next_id, name, surname, dob, nat])
+            next_id += 1
+    return sorted((r[0], r[3], r[4]) for r in table)
+
+
+def test_change_count_merge_equals_a_row_by_row_fold(spark):
+    import random
+
+    rng = random.Random(7)
+    names = [("A", "B"), ("A", "C"), (None, "B")]
+    for _ in range(4):
+        ids = rng.sample(range(1, 40), 8)
+        stored = [(ids.pop(), *rng.choice(names), rng.choice([D1, D2, None]),
+                   rng.choice(["n1", "n2", None])) for _ in range(rng.randint(0, 7))]
+        incoming = [(*rng.choice(names), rng.choice([D1, D2, None]), rng.choice(["n1", "n2", None]), i)
+                    for i in range(14)]
+        got = _merge(_drivers(spark, stored), spark.createDataFrame(
+            incoming, "name string, surname string, dob date, nationality string, o int"))
+        assert got == _fold_one_by_one(stored, incoming)
