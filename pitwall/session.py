@@ -16,7 +16,9 @@ def build_session(master: str | None = None, app_name: str = "pitwall",
     """A session with adaptive execution and skew handling switched on.
 
     On a cluster the master and the shuffle width come from spark-submit; locally
-    they default to all cores and one shuffle partition per core.
+    they default to all cores and one shuffle partition per core. Checkpoints that
+    no live DataFrame refers to any more are removed by Spark's cleaner, so a
+    long-running stream that numbers rows in every batch does not pile them up.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "pitwall",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
