@@ -41,19 +41,19 @@ def build_session(master: str | None = None, app_name: str = "pitwall",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder, reachable by the driver and every executor, for checkpoints and staged tables.
 
-    A cluster names a folder every executor can reach; it is used as is. Only when
-    the session names none (a local run or a test) is a fresh local folder created
-    and recorded in the session, so later calls agree on it.
+    It is the one that ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir`` names.
+    Only a session on one machine may name none; it gets a fresh local folder. On a cluster
+    that is an error, since executors do not see each other's local folders.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="pitwall-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+    if not path and not context.master.startswith("local["):
+        raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
+    if not context.getCheckpointDir():
+        path = path or tempfile.mkdtemp(prefix="pitwall-")
+        context.setCheckpointDir(path)
     return path
 
 

@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ from pitwall.session import build_session
 def spark():
     session = build_session("local[*]", app_name="pitwall-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitwall-tests-"))
     yield session
 
 
