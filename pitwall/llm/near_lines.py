@@ -33,14 +33,14 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def with_shingles(lines: DataFrame) -> DataFrame:
-    """``lines`` with the sorted hashes of its shingles in place of ``line``.
+    """``lines`` with the distinct hashes of its shingles, sorted, in place of ``line``.
 
     Arrays that are read more than once get a column first, or each reading would build them anew.
     """
     words = lines.withColumn("words", F.split("line", " "))
     runs = F.transform("words", lambda word, i: F.xxhash64(
         word, F.substring(F.get("words", i + 1), 1, NEXT_CHARS)))
-    return words.withColumn("shingles", F.sort_array(runs)).drop("words", "line")
+    return words.withColumn("shingles", F.sort_array(F.array_distinct(runs))).drop("words", "line")
 
 
 def with_bands(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def alike(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     left = shingles.select(F.col("hash").alias("a"), F.col("shingles").alias("_a"))
     right = shingles.select(F.col("hash").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
-    sizes = F.size(F.array_distinct("_a")) + F.size(F.array_distinct("_b"))
+    sizes = F.size("_a") + F.size("_b")
     return pairs.join(left, "a").join(right, "b").select("a", "b", (shared >= SIMILARITY * (sizes - shared)).alias("alike"))
 
 
