@@ -6,9 +6,13 @@ that follow a fixed mark in it, beginning anew after the last, so short lines fi
 too. Two lines with similarity s share one of the bands with probability 1 - (1 - s^3)^8 or
 more, which is 0.997 at 0.8. The exact Jaccard similarity of their shingle sets then decides.
 
-Equal lines are one line throughout, and lines that share a band are compared with the most
-frequent of them first, which their other versions usually derive from. Only those that differ
-from it are compared with the rest.
+Equal lines are one line throughout. Lines that share a band are compared with their leader, the
+most frequent of them, which the others usually derive from. That leaves lines that differ from
+their leader but may be like another follower. In a small following they meet all others. In a
+large one, two such lines can only be alike if they depart from the common text in the same way,
+or if one of them hardly departs from it. So each meets those that share one of its rare
+differences, and the follower with the fewest. A thousand versions of a line thus never need
+a million comparisons.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ NEXT_CHARS = 4
 BANDS = 8
 BAND_VALUES = 3
 SIMILARITY = 0.8
+SMALL_FOLLOWING = 32
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -62,12 +67,38 @@ def if_small(table: DataFrame) -> DataFrame:
 
 
 def alike(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` with the exact test of their Jaccard similarity as ``alike``."""
+    """``pairs(a, b)`` with the exact test of their Jaccard similarity as ``alike``, and what parts them."""
     left = shingles.select(F.col("hash").alias("a"), F.col("shingles").alias("_a"))
     right = shingles.select(F.col("hash").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     sizes = F.size("_a") + F.size("_b")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", (shared >= SIMILARITY * (sizes - shared)).alias("alike"))
+    parted = F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a"))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (shared >= SIMILARITY * (sizes - shared)).alias("alike"), parted.alias("parted"))
+
+
+def pairs_of_followers(tested: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of followers still to be compared; ``tested`` has leaders as ``a``."""
+    crowds = tested.groupBy("a").agg(F.count("*").alias("size"), F.bool_and("alike").alias("done")).where(
+        "not done and size > 1").drop("done")
+    followers = materialize(tested.join(crowds, "a").withColumnRenamed("b", "hash"))
+    far, small = F.col("not_alike"), F.col("size") <= SMALL_FOLLOWING
+    followers = followers.withColumn("not_alike", ~F.col("alike")).drop("alike")
+    one = followers.where(far).select("a", F.col("hash").alias("one"))
+    together = one.join(followers.where(small).select("a", "hash"), "a")
+
+    marks = followers.where(~small).select("a", "hash", "size", "not_alike", F.explode("parted").alias("mark"))
+    rare = marks.groupBy("a", "mark").agg(F.count("*").alias("n"), F.max("size").alias("size")).where(
+        "n > 1 and 2 * n <= size").select("a", "mark")
+    rare = materialize(marks.join(rare, ["a", "mark"]).select("a", "hash", "mark", "not_alike"))
+    sharing = rare.where(far).select("a", "mark", F.col("hash").alias("one")).join(
+        rare.select("a", "mark", "hash"), ["a", "mark"]).select("a", "one", "hash")
+    common = marks.groupBy("a", "mark").agg(F.count("*").alias("n"), F.max("size").alias("size")).where("2 * n > size")
+    own = marks.join(common.select("a", "mark"), ["a", "mark"], "left_anti").groupBy("a", "hash").count()
+    plain = followers.where(~small).select("a", "hash").join(own, ["a", "hash"], "left").groupBy("a").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "hash")).getField("hash").alias("hash"))
+    pairs = together.union(sharing).union(one.join(plain, "a").select("a", "one", "hash")).where("one != hash")
+    return pairs.select(F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b")).distinct()
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
@@ -83,7 +114,8 @@ def line_groups(docs: DataFrame) -> DataFrame:
         "least != most").select("band"))
     members = materialize(keys.join(if_small(shared), "band").distinct())
     leaders = members.groupBy("band").agg(F.max(F.struct("copies", "hash")).getField("hash").alias("leader"))
-    led = members.join(leaders, "band").where("hash != leader").select("band", "hash", "leader")
+    led = members.join(leaders, "band").where("hash != leader").select(
+        F.col("leader").alias("a"), F.col("hash").alias("b")).distinct()
 
     wanted = materialize(members.select("hash").distinct().join(distinct, "hash").select(
         F.col("hash").alias("_hash"), F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line")))
@@ -92,12 +124,8 @@ def line_groups(docs: DataFrame) -> DataFrame:
     texts = lines_of(docs).join(if_small(wanted), at_first).select("hash", "line")
     shingles = materialize(with_shingles(texts).dropDuplicates(["hash"]))
 
-    tested = materialize(alike(led.select(F.col("leader").alias("a"), F.col("hash").alias("b")).distinct(), shingles))
-    apart = led.join(tested.where("not alike"), (F.col("leader") == F.col("a")) & (F.col("hash") == F.col("b"))).select(
-        "band", "leader", F.col("hash").alias("one"))
-    others = apart.join(members.select("band", "hash"), "band").where("hash != one and hash != leader").select(
-        F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b")).distinct()
-    links = tested.union(alike(others, shingles)).where("alike").select("a", "b")
+    tested = materialize(alike(led, shingles))
+    links = tested.union(alike(pairs_of_followers(tested), shingles)).where("alike").select("a", "b")
 
     groups = connected_components(links).withColumnRenamed("node", "hash")
     named = distinct.join(groups, "hash", "left").where("component is not null or copies > 1").select(
