@@ -18,7 +18,7 @@ from pitwall.session import run_dir
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels in ``sf_dir``."""
-    model = quality.fit_quality(quality.training_rows(spark, sf_dir))
+    model = quality.fit_quality(documents_of(spark, sf_dir), quality.training_labels(spark, sf_dir))
     return quality.score_quality(docs, model, "_score").where(
         F.col("_score") >= quality.THRESHOLD).select(docs.columns)
 

@@ -85,18 +85,20 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_quality(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
-    """Learn from ``labelled(doc_id, text, quality)``; at most ``per_class`` rows of each label.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
+    """Learn from the texts of ``docs`` and ``labels(doc_id, quality)``, 1 for good and 0 for bad.
 
-    The rows are drawn by a hash of their id, so that a rerun draws the same ones. Of a long
-    text, ``SAMPLE_BYTES`` are learnt from. Rows with a null text or label are passed over.
+    At most ``per_class`` documents of each label are drawn by a hash of their id, so that a
+    rerun draws the same ones. Of a long text, ``SAMPLE_BYTES`` are learnt from. Rows with a null
+    text, id or label are passed over; of two labels for one document, the lower one counts.
     """
-    rows = labelled.where("text is not null and doc_id is not null")
-    drawn = [rows.where(F.col("quality") == label).select("doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)]
-    # At most 2 x per_class ids: small enough to send to every executor.
-    ids = F.broadcast(drawn[0].union(drawn[1]).distinct())
-    sample = rows.join(ids, "doc_id").select(
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
+        F.min("quality").alias("quality"))
+    drawn = [known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+             for label in (0, 1)]
+    # At most 2 x per_class rows: small enough to send to every executor.
+    ids = F.broadcast(drawn[0].union(drawn[1]))
+    sample = docs.select("doc_id", "text").where("text is not null").join(ids, "doc_id").select(
         "quality", F.substring("text", 1, SAMPLE_BYTES).alias("text"),
         F.xxhash64(F.lit("part"), "doc_id").alias("turn")).toPandas()
     sample = sample.sort_values(["quality", "turn", "text"]).reset_index(drop=True)
@@ -126,17 +128,16 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     return docs.withColumn(column, scored("text"))
 
 
-def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled documents outside the held-out quarter."""
-    labels = read_table(spark, folder, "labels", "doc_id bigint, quality int").where("quality in (0, 1)")
-    docs = documents_of(spark, folder).select("doc_id", "text")
-    return docs.join(labels.dropDuplicates(["doc_id"]), "doc_id").where(~held_out(F.col("doc_id")))
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality labels of documents outside the held-out quarter."""
+    labels = read_table(spark, folder, "labels", "doc_id bigint, quality int")
+    return labels.where(~held_out(F.col("doc_id")))
 
 
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score and the decision at the threshold."""
-    model = fit_quality(training_rows(spark, folder))
     docs = documents_of(spark, folder).select("doc_id", "text")
+    model = fit_quality(docs, training_labels(spark, folder))
     return score_quality(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
