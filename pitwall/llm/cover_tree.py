@@ -29,6 +29,7 @@ CELL_ROWS = 4096
 MAX_CELLS = 16384
 SAMPLE_PER_CELL = 8
 BLOCK_PAIRS = 1 << 20
+SMALL_PAIRS = 4096
 SLACK = 1e-7
 
 
@@ -125,15 +126,15 @@ def link_cell(vectors: np.ndarray, copies: np.ndarray, home: np.ndarray, least:
                     merge_labels(labels, np.full(len(right), hub[0]), right)
                     merge_labels(labels, hub, np.full(len(hub), right[0]))
 
-    def compare(a: Node, b: Node) -> None:
-        """Every pair by itself, in blocks."""
-        step = max(1, BLOCK_PAIRS // b.size)
+    def compare(a: Node, others: np.ndarray) -> None:
+        """Every point of a with each of the others, in blocks; pairs inside a count once."""
+        step = max(1, BLOCK_PAIRS // len(others))
         for start in range(a.start, a.end, step):
             rows = slice(start, min(start + step, a.end))
-            cosine = vectors[rows] @ vectors[b.start:b.end].T / (norms[rows, None] * norms[None, b.start:b.end])
+            cosine = vectors[rows] @ vectors[others].T / (norms[rows, None] * norms[others])
             i, j = np.nonzero(cosine >= least)
-            i, j = i + start, j + b.start
-            keep = (i < j if a is b else i != j) & (home[i] | home[j])
+            i, j = i + start, others[j]
+            keep = (home[i] | home[j]) & ((j > i) | (j < a.start))
             i, j = i[keep], j[keep]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
@@ -147,17 +148,21 @@ def link_cell(vectors: np.ndarray, copies: np.ndarray, home: np.ndarray, least:
             continue
         if a.size + b.size > 2 and apart + a.radius + b.radius < reach - SLACK:
             count(a, b)
-        elif not a.children and not b.children or a.size * b.size <= 4096:
-            compare(a, b)
-        else:
-            left, right = a.children or [a], b.children or [b]
-            centres = units[[n.centre for n in right]]
-            radii = np.array([n.radius for n in right])
-            for start in range(0, len(left), 1024):
-                some = left[start:start + 1024]
-                gap = distance(units[[n.centre for n in some]] @ centres.T)
-                near = gap <= reach + np.array([n.radius for n in some])[:, None] + radii + SLACK
-                todo += [(some[i], right[j]) for i, j in zip(*np.nonzero(near)) if a is not b or start + i <= j]
+            continue
+        left, right = a.children or [a], b.children or [b]
+        starts, sizes, radii, centres = (np.array([getattr(n, name) for n in right])
+                                         for name in ("start", "size", "radius", "centre"))
+        closed, middle = np.array([not n.children for n in right]), units[centres]
+        for i, node in enumerate(left):
+            first = i if a is b else 0
+            gap = distance(middle[first:] @ units[node.centre])
+            near = first + np.flatnonzero(gap <= reach + node.radius + radii[first:] + SLACK)
+            small = (closed[near] & (not node.children)) | (node.size * sizes[near] <= SMALL_PAIRS)
+            todo += [(node, right[j]) for j in near[~small]]
+            some = near[small]
+            if (total := int(sizes[some].sum())) > (node.size == 1 and a is b):
+                before = np.cumsum(sizes[some]) - sizes[some]
+                compare(node, np.repeat(starts[some] - before, sizes[some]) + np.arange(total))
     out_links, out_labels = np.empty_like(links), np.empty_like(labels)
     out_links[order], out_labels[order] = links, order[labels]
     return out_links, out_labels
