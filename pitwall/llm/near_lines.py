@@ -7,12 +7,10 @@ too. Two lines with similarity s share one of the bands with probability 1 - (1
 more, which is 0.997 at 0.8. The exact Jaccard similarity of their shingle sets then decides.
 
 Equal lines are one line throughout. Lines that share a band are compared with their leader, the
-most frequent of them, which the others usually derive from. That leaves lines that differ from
-their leader but may be like another follower. In a small following they meet all others. In a
-large one, two such lines can only be alike if they depart from the common text in the same way,
-or if one of them hardly departs from it. So each meets those that share one of its rare
-differences, and the follower with the fewest. A thousand versions of a line thus never need
-a million comparisons.
+most frequent of them, which the others usually derive from. Two followers that differ from
+their leader can only be alike if they depart from it in the same way. So those that share a
+difference are a following of their own, led by the one closest to the leader. The number of
+comparisons thus grows with the lines, not with the pairs of lines.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ NEXT_CHARS = 4
 BANDS = 8
 BAND_VALUES = 3
 SIMILARITY = 0.8
-SMALL_FOLLOWING = 32
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -78,27 +75,15 @@ def alike(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def pairs_of_followers(tested: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of followers still to be compared; ``tested`` has leaders as ``a``."""
-    crowds = tested.groupBy("a").agg(F.count("*").alias("size"), F.bool_and("alike").alias("done")).where(
-        "not done and size > 1").drop("done")
-    followers = materialize(tested.join(crowds, "a").withColumnRenamed("b", "hash"))
-    far, small = F.col("not_alike"), F.col("size") <= SMALL_FOLLOWING
-    followers = followers.withColumn("not_alike", ~F.col("alike")).drop("alike")
-    one = followers.where(far).select("a", F.col("hash").alias("one"))
-    together = one.join(followers.where(small).select("a", "hash"), "a")
-
-    marks = followers.where(~small).select("a", "hash", "size", "not_alike", F.explode("parted").alias("mark"))
-    rare = marks.groupBy("a", "mark").agg(F.count("*").alias("n"), F.max("size").alias("size")).where(
-        "n > 1 and 2 * n <= size").select("a", "mark")
-    rare = materialize(marks.join(rare, ["a", "mark"]).select("a", "hash", "mark", "not_alike"))
-    sharing = rare.where(far).select("a", "mark", F.col("hash").alias("one")).join(
-        rare.select("a", "mark", "hash"), ["a", "mark"]).select("a", "one", "hash")
-    common = marks.groupBy("a", "mark").agg(F.count("*").alias("n"), F.max("size").alias("size")).where("2 * n > size")
-    own = marks.join(common.select("a", "mark"), ["a", "mark"], "left_anti").groupBy("a", "hash").count()
-    plain = followers.where(~small).select("a", "hash").join(own, ["a", "hash"], "left").groupBy("a").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "hash")).getField("hash").alias("hash"))
-    pairs = together.union(sharing).union(one.join(plain, "a").select("a", "one", "hash")).where("one != hash")
-    return pairs.select(F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b")).distinct()
+    """Pairs ``(a, b)`` of followers still to be compared; ``tested`` has their leaders as ``a``."""
+    unlike = tested.groupBy("a").agg(F.count("*").alias("followers"), F.bool_and("alike").alias("done")).where(
+        "followers > 1 and not done").select("a")
+    marks = materialize(tested.join(unlike, "a").select(
+        "a", F.col("b").alias("one"), "alike", F.size("parted").alias("distance"), F.explode("parted").alias("mark")))
+    closest = marks.groupBy("a", "mark").agg(
+        F.count("*").alias("sharing"), F.min(F.struct("distance", "one")).getField("one").alias("other")).where("sharing > 1")
+    pairs = marks.where("not alike").join(closest, ["a", "mark"]).where("one != other")
+    return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
