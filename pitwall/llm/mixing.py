@@ -28,7 +28,7 @@ PLAN = "stream string, units long, turn long, release long, deadline long, slot
 def share_units(weights: dict[str | None, float], slots: int = CYCLE_SLOTS) -> dict[str | None, int]:
     """Whole units that sum to the cycle's length and follow the weights; one each at least."""
     slots = max(slots, 4 * len(weights))
-    total = sum(map(Fraction, weights.values()))
+    total = sum(map(Fraction, weights.values())) or 1
     exact = {name: max(Fraction(1), Fraction(w) / total * slots) for name, w in weights.items()}
     units = {name: int(x) for name, x in exact.items()}
     by_rest = sorted(units, key=lambda name: (units[name] - exact[name], str(name)))

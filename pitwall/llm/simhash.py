@@ -46,6 +46,11 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view(np.int64)[0])
 
 
+def unsigned(batch: pd.DataFrame) -> np.ndarray:
+    """Fingerprints as unsigned numbers; of a signed one, numpy would count the bits of its absolute value."""
+    return batch["fingerprint"].to_numpy(np.int64).view(np.uint64)
+
+
 def grow_tree(sample: np.ndarray, depth: int, reach: int) -> tuple | None:
     """``(vantage point, radius, inner, outer)``, nested; ``None`` is a shard."""
     if depth == 0 or len(sample) < 4:
@@ -77,7 +82,7 @@ def route(tree: tuple | None, points: np.ndarray, reach: int) -> Iterator[tuple[
             yield shard, rows, home
             continue
         vantage, radius, inner, outer = node
-        distance = np.bitwise_count(points[rows] ^ np.int64(vantage)).astype(np.int16)
+        distance = np.bitwise_count(points[rows] ^ np.uint64(vantage)).astype(np.int16)
         near = distance <= radius
         # Of a pair parted here, the outer point visits the inner side, where its partner stays.
         into = near | (distance <= radius + reach)
@@ -118,18 +123,17 @@ def link_fingerprints(prints: DataFrame, reach: int) -> DataFrame:
     tree = None
     if depth:
         sample = prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE_ROWS)
-        tree = grow_tree(sample.toPandas()["fingerprint"].to_numpy(), depth, reach)
+        tree = grow_tree(unsigned(sample.toPandas()), depth, reach)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points = batch["fingerprint"].to_numpy()
-            for shard, rows, home in route(tree, points, reach):
-                yield pd.DataFrame({"shard": shard, "fingerprint": points[rows], "home": home})
+            for shard, rows, home in route(tree, unsigned(batch), reach):
+                yield pd.DataFrame({"shard": shard, "fingerprint": batch["fingerprint"].to_numpy()[rows], "home": home})
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("fingerprint")
         points = shard["fingerprint"].to_numpy()
-        labels = link_shard(points, shard["home"].to_numpy(), reach)
+        labels = link_shard(unsigned(shard), shard["home"].to_numpy(), reach)
         joined = labels != np.arange(len(labels))
         return pd.DataFrame({"a": points[labels[joined]], "b": points[joined]})
 
