@@ -60,7 +60,9 @@ def read_int(c: Column | str) -> Column:
 
 def read_double(c: Column | str) -> Column:
     """Any decimal number as a double; NaN, infinities and bad text are null."""
-    d = try_cast(_col(c), "double")
+    c = _col(c)
+    # Java also reads type suffixes and hexadecimal numbers: 5f, 21000d, 0x1p3.
+    d = F.when(~c.cast("string").rlike("[dDfFxX]"), try_cast(c, "double"))
     return F.when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("double")).otherwise(d)
 
 
@@ -77,3 +79,23 @@ def round_half_away(c: Column | str, scale: int = 0) -> Column:
 def round_half_even(c: Column | str, scale: int = 3) -> Column:
     """Round to ``scale`` decimals with ties to even."""
     return F.bround(_col(c), scale)
+
+
+def json_element(c: Column | str, path: str, kind: str) -> Column:
+    """The part of a JSON text at ``path`` as ``kind``; null if the text as a whole is not valid.
+
+    Read as the only element of an array, text that goes on after the first value is invalid.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, f"$[0]{path}", kind))
+
+
+def is_json_object(c: Column | str, path: str = "") -> Column:
+    """Whether a text is valid JSON with an object at ``path``."""
+    return json_element(c, path, "map<string, variant>").isNotNull()
+
+
+def is_json_array(c: Column | str) -> Column:
+    """Whether a text is a valid JSON array."""
+    return json_element(c, "", "array<variant>").isNotNull()

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +36,17 @@ SESSION_TYPES = ["fp1", "fp2", "fp3", "quali"]
 
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The current warehouse tables, conformed to their stored types."""
+    """The current warehouse tables, conformed to their stored types.
+
+    Only the constructor standings may not be there yet; any other missing table is an error,
+    since all its members would be created anew.
+    """
     out = {}
     for table in STORED_TABLES:
         try:
             out[table] = conform(read_table(spark, folder, table, STORED_TABLES[table][1]), table)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        except AnalysisException as err:
+            if table != "wh_constructor_standings" or err.getCondition() != "PATH_NOT_FOUND":
                 raise
             out[table] = empty_table(spark, table)
     return out

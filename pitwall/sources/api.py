@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import read_int
+from pitwall.functions.cleaning import is_json_object
 
 API_MARKER = "/api/"
 
@@ -68,10 +69,6 @@ def _mrdata(body: Column) -> Column:
     return F.from_json(body, "MRData STRING")["MRData"]
 
 
-def is_object_text(c: Column) -> Column:
-    return F.coalesce(F.startswith(c, F.lit("{")), F.lit(False))
-
-
 def path_fields(url: Column) -> list[Column]:
     """series, season, round and resource parsed from the URL path after ``/api/``."""
     path = F.regexp_extract(url, _PATH, 1)
@@ -103,7 +100,7 @@ def latest_good(responses: DataFrame) -> DataFrame:
     """
     checked = api_rows(responses).filter(F.col("status") == 200).select(
         "url", "fetched_at", "body", _mrdata(F.col("body")).alias("mrdata"))
-    good = checked.filter(is_object_text(F.col("mrdata")))
+    good = checked.filter(is_json_object("body", ".MRData"))
     return (good.groupBy("url")
             .agg(F.max_by(F.struct("fetched_at", "mrdata"), F.struct("fetched_at", "body")).alias("w"))
             .select("url", "w.fetched_at", "w.mrdata"))
@@ -123,10 +120,9 @@ def payloads(responses: DataFrame) -> DataFrame:
 
 def rejects(responses: DataFrame) -> DataFrame:
     """Every non-200 or unparseable API response with its URL, status and reason."""
-    rows = api_rows(responses).select("url", "status", "fetched_at",
-                                      _mrdata(F.col("body")).alias("mrdata"))
+    rows = api_rows(responses).select("url", "status", "fetched_at", "body")
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("http status "), F.col("status").cast("string")))
-              .when(~is_object_text(F.col("mrdata")), F.lit("body is not a JSON object with MRData")))
+              .when(~is_json_object("body", ".MRData"), F.lit("body is not a JSON object with MRData")))
     return rows.select("url", "status", "fetched_at", reason.alias("reason")).filter(
         F.col("reason").isNotNull())
 

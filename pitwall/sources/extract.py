@@ -38,11 +38,6 @@ EXTRACT_TYPES: list[tuple[str, str]] = [
 PIT_LIMIT_MS = 999999
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """The extract as landed Parquet (all text but ``line_no``)."""
-    return spark.read.parquet(path)
-
-
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """The extract straight from its headed CSV, every column as text.
 

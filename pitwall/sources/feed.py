@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import read_bigint, read_date, read_double, read_int
-from pitwall.functions.cleaning import FEED_NULL, blank_to_null
+from pitwall.functions.cleaning import FEED_NULL, blank_to_null, is_json_array, is_json_object
 
 RESULTS_TOPIC = "race_results_topic"
 DRIVER_STANDINGS_TOPIC = "driver_standings_topic"
@@ -43,12 +43,6 @@ def na(c: Column) -> Column:
     return blank_to_null(c, (FEED_NULL,))
 
 
-def topic_order(topic: Column) -> Column:
-    """Rank of a topic in message order: driver standings, constructor standings, results."""
-    return (F.when(topic == DRIVER_STANDINGS_TOPIC, 0).when(topic == CONSTRUCTOR_STANDINGS_TOPIC, 1)
-            .when(topic == RESULTS_TOPIC, 2).otherwise(3))
-
-
 def race_time(c: Column) -> Column:
     t = F.regexp_replace(na(c), "Z$", "")
     return F.when(t != "", t)
@@ -57,12 +51,14 @@ def race_time(c: Column) -> Column:
 def parsed_results(messages: DataFrame) -> DataFrame:
     """Result messages with ``races``: the value as an array (a lone object becomes one)."""
     rows = messages.filter(F.col("topic") == RESULTS_TOPIC)
-    return rows.withColumn("races", F.from_json("value", f"array<{RACE_MESSAGE}>"))
+    return rows.withColumn("races", F.when(
+        is_json_object("value") | is_json_array("value"), F.from_json("value", f"array<{RACE_MESSAGE}>")))
 
 
 def parsed_standings(messages: DataFrame) -> DataFrame:
     rows = messages.filter(F.col("topic").isin(DRIVER_STANDINGS_TOPIC, CONSTRUCTOR_STANDINGS_TOPIC))
-    return rows.withColumn("s", F.from_json("value", STANDINGS_MESSAGE))
+    return rows.withColumn("s", F.when(
+        is_json_object("value"), F.from_json("value", STANDINGS_MESSAGE)))
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:

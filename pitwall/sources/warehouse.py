@@ -67,9 +67,6 @@ BATCH_NAMES: dict[str, str] = {
     "Fact_RaceResults": "wh_race_results",
 }
 
-STATE_SCHEMA = "version string, last_scraped_race_date date, written_at timestamp"
-
-
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast ``df`` to the stored column types of ``table``.
 
@@ -91,13 +88,6 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], STORED_TABLES[table][1])
 
 
-def read_stored(spark: SparkSession, folder: str, table: str, missing_ok: bool = False) -> DataFrame:
-    path = os.path.join(folder, f"{table}.parquet")
-    if missing_ok and not _exists(spark, path):
-        return empty_table(spark, table)
-    return conform(spark.read.parquet(path), table)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
