@@ -9,7 +9,6 @@ never had to spend weight on distant ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
