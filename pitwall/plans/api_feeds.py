@@ -20,13 +20,12 @@ def valid_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return api.payloads(responses(spark, folder))
 
 
-def _of(p: DataFrame, resource: str, by_round: bool | None = None) -> DataFrame:
-    cond = F.col("resource") == resource
-    if by_round is True:
-        cond = cond & F.col("round").isNotNull()
-    elif by_round is False:
-        cond = cond & F.col("round").isNull()
-    return p.filter(cond)
+def payloads_of(spark: SparkSession, folder: str, resource: str, by_round: bool | None = None) -> DataFrame:
+    """Latest good responses of one resource, of single rounds or of whole seasons if asked."""
+    p = api.payloads(api.of_resource(responses(spark, folder), resource))
+    if by_round is None:
+        return p
+    return p.filter(F.col("round").isNotNull() if by_round else F.col("round").isNull())
 
 
 def clock_time(c: Column) -> Column:
@@ -70,7 +69,7 @@ def api_response_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_driver_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers of the season lists with ``list_position``, their place in the list."""
-    p = _of(valid_payloads(spark, folder), "drivers", by_round=False)
+    p = payloads_of(spark, folder, "drivers", by_round=False)
     rows = p.select("series", "season", F.posexplode(
         api.parse(p, api.DRIVERS_SCHEMA)["DriverTable"]["Drivers"]).alias("list_position", "d"))
     return rows.select("series", "season", "list_position",
@@ -87,7 +86,7 @@ def flatten_api_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_api_constructors(spark: SparkSession, folder: str) -> DataFrame:
-    p = _of(valid_payloads(spark, folder), "constructors", by_round=False)
+    p = payloads_of(spark, folder, "constructors", by_round=False)
     rows = p.select("series", "season", F.explode(
         api.parse(p, api.CONSTRUCTORS_SCHEMA)["ConstructorTable"]["Constructors"]).alias("c"))
     return rows.select("series", "season", F.col("c.constructorId").alias("constructorId"),
@@ -95,7 +94,7 @@ def flatten_api_constructors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_api_circuits(spark: SparkSession, folder: str) -> DataFrame:
-    p = _of(valid_payloads(spark, folder), "circuits", by_round=False)
+    p = payloads_of(spark, folder, "circuits", by_round=False)
     rows = p.select("series", "season", F.explode(
         api.parse(p, api.CIRCUITS_SCHEMA)["CircuitTable"]["Circuits"]).alias("c"))
     return rows.select("series", "season", F.col("c.circuitId").alias("circuitId"),
@@ -107,7 +106,7 @@ def flatten_api_circuits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _calendar(spark: SparkSession, folder: str) -> DataFrame:
-    p = _of(valid_payloads(spark, folder), "season")
+    p = payloads_of(spark, folder, "season")
     return p.select("series", F.explode(
         api.parse(p, api.CALENDAR_SCHEMA)["RaceTable"]["Races"]).alias("r"))
 
@@ -131,7 +130,7 @@ def flatten_api_locations(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- race weekends
 
 def _weekend_first_race(spark: SparkSession, folder: str) -> DataFrame:
-    p = _of(valid_payloads(spark, folder), "race")
+    p = payloads_of(spark, folder, "race")
     races = api.parse(p, api.WEEKEND_SCHEMA)["RaceTable"]["Races"]
     return p.select("series", "season", "round", _first(races).alias("r")).filter(
         F.col("r").isNotNull())
@@ -185,7 +184,7 @@ def _result_columns(res: Column) -> list[Column]:
 
 def race_results_by_round(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per result of each by-round results response, with the race header."""
-    p = _of(valid_payloads(spark, folder), "results", by_round=True)
+    p = payloads_of(spark, folder, "results", by_round=True)
     races = api.parse(p, api.RESULTS_SCHEMA)["RaceTable"]["Races"]
     first = p.select("series", "season", "round", _first(races).alias("r")).filter(
         _nonempty(F.col("r.Results")))
@@ -197,7 +196,7 @@ def race_results_by_round(spark: SparkSession, folder: str) -> DataFrame:
 
 def race_results_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Every race of each season results response; a race without results keeps one null row."""
-    p = _of(valid_payloads(spark, folder), "results", by_round=False)
+    p = payloads_of(spark, folder, "results", by_round=False)
     races = api.parse(p, api.RESULTS_SCHEMA)["RaceTable"]["Races"]
     per_race = p.select("series", "season", F.explode(races).alias("r"))
     rows = per_race.select("series", "season", "r",
@@ -211,15 +210,22 @@ def race_results_by_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def _standings_first_list(spark: SparkSession, folder: str, resource: str,
                           by_round: bool) -> DataFrame:
-    p = _of(valid_payloads(spark, folder), resource, by_round=by_round)
-    lists = api.parse(p, api.STANDINGS_SCHEMA)["StandingsTable"]["StandingsLists"]
-    return p.select("url", "series", "season", _first(lists).alias("l")).filter(
+    p = payloads_of(spark, folder, resource, by_round=by_round)
+    return p.select("url", "series", "season", _first(api.standings_lists(p)).alias("l")).filter(
         F.col("l").isNotNull())
 
 
+def _driver_entries() -> Column:
+    return api.one_or_many(F.col("l.DriverStandings"), api.DRIVER_STANDING)
+
+
+def _constructor_entries() -> Column:
+    return api.one_or_many(F.col("l.ConstructorStandings"), api.CONSTRUCTOR_STANDING)
+
+
 def driver_standings_by_round(spark: SparkSession, folder: str) -> DataFrame:
     first = _standings_first_list(spark, folder, "driverStandings", by_round=True)
-    rows = first.select("series", "l.season", "l.round", F.explode("l.DriverStandings").alias("s"))
+    rows = first.select("series", "l.season", "l.round", F.explode(_driver_entries()).alias("s"))
     s = F.col("s")
     return rows.select(
         "series", read_int(F.col("season")).alias("season"), read_int(F.col("round")).alias("round"),
@@ -234,7 +240,7 @@ def driver_standings_by_round(spark: SparkSession, folder: str) -> DataFrame:
 def constructor_standings_by_round(spark: SparkSession, folder: str) -> DataFrame:
     first = _standings_first_list(spark, folder, "constructorStandings", by_round=True)
     rows = first.select("series", "l.season", "l.round",
-                        F.explode("l.ConstructorStandings").alias("s"))
+                        F.explode(_constructor_entries()).alias("s"))
     s = F.col("s")
     return rows.select(
         "series", read_int(F.col("season")).alias("season"), read_int(F.col("round")).alias("round"),
@@ -247,12 +253,12 @@ def constructor_standings_by_round(spark: SparkSession, folder: str) -> DataFram
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Current driver and constructor standings per season; round comes from the list."""
     parts = []
-    for kind, resource, arr, entity, key in [
-            ("driver", "driverStandings", "DriverStandings", "Driver", "driverId"),
-            ("constructor", "constructorStandings", "ConstructorStandings", "Constructor",
+    for kind, resource, entries, entity, key in [
+            ("driver", "driverStandings", _driver_entries(), "Driver", "driverId"),
+            ("constructor", "constructorStandings", _constructor_entries(), "Constructor",
              "constructorId")]:
         first = _standings_first_list(spark, folder, resource, by_round=False)
-        rows = first.select("series", "season", "l.round", F.explode(f"l.{arr}").alias("s"))
+        rows = first.select("series", "season", "l.round", F.explode(entries).alias("s"))
         s = F.col("s")
         parts.append(rows.select(
             F.lit(kind).alias("kind"), "series", "season", read_int(F.col("round")).alias("round"),
@@ -263,15 +269,12 @@ def season_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def nonempty_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each results or standings response carries data (the publish skip rule)."""
-    p = valid_payloads(spark, folder).filter(
-        F.col("resource").isin("results", "driverStandings", "constructorStandings"))
+    p = api.payloads(api.of_resource(responses(spark, folder), "results", "driverStandings",
+                                     "constructorStandings"))
     races = api.parse(p, api.races_schema("Results: ARRAY<STRING>"))["RaceTable"]["Races"]
-    lists = api.parse(p, "StandingsTable STRUCT<StandingsLists: ARRAY<STRUCT<"
-                         "DriverStandings: ARRAY<STRING>, ConstructorStandings: ARRAY<STRING>>>>")[
-        "StandingsTable"]["StandingsLists"]
-    first_list = _first(lists)
-    standings = _nonempty(lists) & (_nonempty(first_list["DriverStandings"])
-                                    | _nonempty(first_list["ConstructorStandings"]))
+    first_list = _first(api.standings_lists(p))
+    standings = (_nonempty(api.one_or_many(first_list["DriverStandings"], "position: STRING"))
+                 | _nonempty(api.one_or_many(first_list["ConstructorStandings"], "position: STRING")))
     by_round_results = _nonempty(races) & _nonempty(_first(races)["Results"])
     has_data = (F.when(F.col("resource") != "results", standings)
                 .when(F.col("round").isNotNull(), by_round_results)
@@ -281,7 +284,7 @@ def nonempty_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_race_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per series, the date of the last race of its latest-results response."""
-    p = _of(valid_payloads(spark, folder), "last_results")
+    p = payloads_of(spark, folder, "last_results")
     races = api.parse(p, api.CALENDAR_SCHEMA)["RaceTable"]["Races"]
     last = F.try_element_at(races, F.lit(-1))
     return p.select("series", read_date(last["date"]).alias("latest_date"))
@@ -291,7 +294,7 @@ def latest_race_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_laps(spark: SparkSession, folder: str) -> DataFrame:
     """One row per driver and lap over every page of each race's lap timings."""
-    p = _of(valid_payloads(spark, folder), "laps", by_round=True)
+    p = payloads_of(spark, folder, "laps", by_round=True)
     races = api.parse(p, api.LAPS_SCHEMA)["RaceTable"]["Races"]
     laps = p.select("series", "season", "round", F.explode(_first(races)["Laps"]).alias("lap"))
     timings = laps.select("series", "season", "round", F.col("lap.number").alias("number"),
@@ -303,7 +306,7 @@ def flatten_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
-    p = _of(valid_payloads(spark, folder), "pitstops", by_round=True)
+    p = payloads_of(spark, folder, "pitstops", by_round=True)
     races = api.parse(p, api.PIT_STOPS_SCHEMA)["RaceTable"]["Races"]
     per_race = p.select("series", "season", "round", F.explode(races).alias("r"))
     stops = per_race.select("series", "season", "round", F.explode("r.PitStops").alias("s"))
@@ -327,9 +330,9 @@ def pit_duration_to_ms(spark: SparkSession, folder: str) -> DataFrame:
 RACE_KEY = ["series", "season", "round"]
 
 
-def _races_with(p: DataFrame, resource: str, schema: str, flag: str) -> DataFrame:
+def _races_with(spark: SparkSession, folder: str, resource: str, schema: str, flag: str) -> DataFrame:
     """(series, season, round) with a valid ``resource`` response whose Races is non-empty."""
-    rows = _of(p, resource, by_round=True)
+    rows = payloads_of(spark, folder, resource, by_round=True)
     races = api.parse(rows, schema)["RaceTable"]["Races"]
     return rows.filter(_nonempty(races)).select(*RACE_KEY).distinct().withColumn(flag, F.lit(True))
 
@@ -337,8 +340,7 @@ def _races_with(p: DataFrame, resource: str, schema: str, flag: str) -> DataFram
 def feed_average_lap_time(spark: SparkSession, folder: str) -> DataFrame:
     """Average lap time per result from lap timings: null without lap data, else 0 or sum/laps."""
     results = race_results_by_round(spark, folder).select(*RACE_KEY, "driverId", "laps")
-    p = valid_payloads(spark, folder)
-    has_laps = _races_with(p, "laps", api.races_schema("Laps: ARRAY<STRING>"), "has_laps")
+    has_laps = _races_with(spark, folder, "laps", api.races_schema("Laps: ARRAY<STRING>"), "has_laps")
     totals = (feed_lap_time_to_ms(spark, folder)
               .groupBy(*RACE_KEY, "driverId")
               .agg(F.sum("lap_ms").alias("lap_sum")))
@@ -353,8 +355,7 @@ def feed_average_lap_time(spark: SparkSession, folder: str) -> DataFrame:
 def feed_pit_total(spark: SparkSession, folder: str) -> DataFrame:
     """Total pit time per result: null without a pit-stop race, 0 for no stops; all stops count."""
     results = race_results_by_round(spark, folder).select(*RACE_KEY, "driverId")
-    p = valid_payloads(spark, folder)
-    has_pits = _races_with(p, "pitstops", api.races_schema("PitStops: ARRAY<STRING>"), "has_pits")
+    has_pits = _races_with(spark, folder, "pitstops", api.races_schema("PitStops: ARRAY<STRING>"), "has_pits")
     totals = (pit_duration_to_ms(spark, folder)
               .groupBy(*RACE_KEY, "driverId")
               .agg(F.sum("duration_ms").alias("pit_sum")))

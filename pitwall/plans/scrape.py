@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.cleaning import is_json_object
 from pitwall.plans import api_feeds
 from pitwall.session import run_dir
 from pitwall.sources import api
@@ -89,7 +90,7 @@ def backfill_requests(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT
 
 
 def _first_round_races(spark: SparkSession, folder: str) -> DataFrame:
-    p = api_feeds._of(api_feeds.valid_payloads(spark, folder), "results", by_round=True)
+    p = api_feeds.payloads_of(spark, folder, "results", by_round=True)
     races = api.parse(p, api.CALENDAR_SCHEMA)["RaceTable"]["Races"]
     first = F.try_element_at(races, F.lit(1))
     return p.filter(F.coalesce(F.size(races) > 0, F.lit(False))).select(
@@ -122,8 +123,8 @@ def incremental_extract(spark: SparkSession, folder: str, mark: dt.date | None =
                         ) -> DataFrame:
     """Rounds raced after the mark (every season) with each available by-round resource URL."""
     races = races_after_mark(spark, folder, mark)
-    p = api_feeds.valid_payloads(spark, folder).filter(
-        F.col("round").isNotNull() & F.col("resource").isin(*PUBLISHED_RESOURCES))
+    landed = api.of_resource(read_table(spark, folder, "api_responses"), *PUBLISHED_RESOURCES)
+    p = api.payloads(landed).filter(F.col("round").isNotNull())
     return races.join(p.select(*RACE_KEY, "resource", "url"), RACE_KEY, "inner").select(
         *RACE_KEY, "date", "resource", "url")
 
@@ -141,7 +142,7 @@ def advance_watermark(spark: SparkSession, folder: str, mark: dt.date | None = D
         F.col("date").isNotNull() & (F.col("date") <= _date(as_of)))
     if mark is not None:
         cal = cal.filter(F.col("date") > _date(mark))
-    fetched = api_feeds._of(api_feeds.valid_payloads(spark, folder), "results", by_round=True) \
+    fetched = api_feeds.payloads_of(spark, folder, "results", by_round=True) \
         .select(*RACE_KEY).distinct().withColumn("ok", F.lit(True))
     rounds = cal.select(*RACE_KEY, "date").join(fetched, RACE_KEY, "left")
     position = F.struct("date", "series", "round")
@@ -366,7 +367,6 @@ def fetch_rounds(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_O
                    .agg(F.max_by(F.struct("status", "body"), F.col("fetched_at")).alias("a"),
                         F.max("fetched_at").alias("fetched_at"))
                    .select("url", "a.status", "a.body", "fetched_at"))
-    mr = F.from_json(F.col("body"), "MRData STRING")["MRData"]
     joined = requests.join(answers, "url", "left")
-    ok = F.coalesce((F.col("status") == 200) & api.is_object_text(mr), F.lit(False))
+    ok = F.coalesce((F.col("status") == 200) & is_json_object("body", ".MRData"), F.lit(False))
     return joined.select(*RACE_KEY, "resource", "url", "status", ok.alias("ok"), "fetched_at")

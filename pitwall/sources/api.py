@@ -59,10 +59,8 @@ CALENDAR_SCHEMA = races_schema()
 DRIVERS_SCHEMA = f"DriverTable STRUCT<Drivers: ARRAY<STRUCT<{DRIVER}>>>"
 CONSTRUCTORS_SCHEMA = f"ConstructorTable STRUCT<Constructors: ARRAY<STRUCT<{CONSTRUCTOR}>>>"
 CIRCUITS_SCHEMA = f"CircuitTable STRUCT<Circuits: ARRAY<STRUCT<{CIRCUIT}>>>"
-STANDINGS_SCHEMA = (
-    "StandingsTable STRUCT<StandingsLists: ARRAY<STRUCT<season: STRING, round: STRING, "
-    f"DriverStandings: ARRAY<STRUCT<{STANDING}, Driver: STRUCT<{DRIVER}>>>, "
-    f"ConstructorStandings: ARRAY<STRUCT<{STANDING}, Constructor: STRUCT<{CONSTRUCTOR}>>>>>>")
+DRIVER_STANDING = f"{STANDING}, Driver: STRUCT<{DRIVER}>"
+CONSTRUCTOR_STANDING = f"{STANDING}, Constructor: STRUCT<{CONSTRUCTOR}>"
 
 
 def _mrdata(body: Column) -> Column:
@@ -92,18 +90,20 @@ def api_rows(responses: DataFrame) -> DataFrame:
     return responses.filter(F.contains(F.col("url"), F.lit(API_MARKER)))
 
 
+def of_resource(responses: DataFrame, *resources: str) -> DataFrame:
+    """Responses whose URL names one of ``resources``, told before any body is parsed."""
+    return api_rows(responses).filter(path_fields(F.col("url"))[3].isin(*resources))
+
+
 def latest_good(responses: DataFrame) -> DataFrame:
     """Per URL, the latest good response: ``url, fetched_at, mrdata``.
 
-    The reduction is a ``groupBy(url)`` with ``max_by``, which keeps one
-    candidate per URL per map task before the shuffle.
+    The reduction is a ``groupBy(url)`` that keeps one body per URL and map task
+    before the shuffle; ``MRData`` is taken out of the chosen bodies only.
     """
-    checked = api_rows(responses).filter(F.col("status") == 200).select(
-        "url", "fetched_at", "body", _mrdata(F.col("body")).alias("mrdata"))
-    good = checked.filter(is_json_object("body", ".MRData"))
-    return (good.groupBy("url")
-            .agg(F.max_by(F.struct("fetched_at", "mrdata"), F.struct("fetched_at", "body")).alias("w"))
-            .select("url", "w.fetched_at", "w.mrdata"))
+    good = api_rows(responses).filter(F.col("status") == 200).filter(is_json_object("body", ".MRData"))
+    return (good.groupBy("url").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
+            .select("url", "w.fetched_at", _mrdata(F.col("w.body")).alias("mrdata")))
 
 
 def payloads(responses: DataFrame) -> DataFrame:
@@ -130,3 +130,15 @@ def rejects(responses: DataFrame) -> DataFrame:
 def parse(df: DataFrame, schema: str) -> Column:
     """The ``mrdata`` text parsed against a narrow resource schema."""
     return F.from_json(df["mrdata"], schema)
+
+
+def standings_lists(df: DataFrame) -> Column:
+    """The standings lists of ``mrdata``, each with its entries still as text."""
+    text = parse(df, "StandingsTable STRUCT<StandingsLists: STRING>")["StandingsTable"]["StandingsLists"]
+    return one_or_many(text, "season: STRING, round: STRING, DriverStandings: STRING, "
+                             "ConstructorStandings: STRING")
+
+
+def one_or_many(text: Column, fields: str) -> Column:
+    """JSON text as an array of objects; a lone object becomes an array of one."""
+    return F.from_json(text, f"array<struct<{fields}>>")

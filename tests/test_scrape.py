@@ -99,3 +99,20 @@ def test_packing_23_races_gives_10_10_3(spark):
         sizes[r.message_no] = sizes.get(r.message_no, 0) + 1
     assert sizes == {0: 10, 1: 10, 2: 3}
     assert {(r.round, r.slot) for r in packed if r.message_no == 2} == {(21, 1), (22, 2), (23, 3)}
+
+
+def test_fetched_rounds_are_good_only_with_a_valid_body(spark, season):
+    got = {(r.season, r.round): (r.status, r.ok) for r in
+           scrape.fetch_rounds(spark, season, as_of=dt.date(2025, 6, 1)).where("resource = 'results'").collect()}
+    assert got[2025, 1] == (200, True) and got[2025, 2] == (503, False) and got[2025, 4] == (None, False)
+
+
+def test_a_failing_request_does_not_stop_the_others(spark):
+    def fetch(url):
+        if url.endswith("bad"):
+            raise OSError("no answer")
+        return 200, url.upper()
+
+    requests = spark.createDataFrame([("a",), ("a",), ("bad",)], "url string")
+    got = sorted((r.url, r.status, r.body) for r in scrape.fetch_with(requests, fetch, 2).collect())
+    assert got == [("a", 200, "A"), ("bad", None, "OSError: no answer")]
