@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import read_bigint, read_date, read_double, read_int
 from pitwall.functions.cleaning import FEED_NULL, blank_to_null, is_json_array, is_json_object
+from pitwall.sources.api import one_or_many
 
 RESULTS_TOPIC = "race_results_topic"
 DRIVER_STANDINGS_TOPIC = "driver_standings_topic"
@@ -31,11 +32,10 @@ RACE_MESSAGE = (
     "circuit: STRUCT<circuitName: STRING, location: STRUCT<lat: STRING, long: STRING, "
     f"locality: STRING, country: STRING>>, results: ARRAY<STRUCT<{_RESULT}>>>")
 _STANDING = "position: STRING, positionText: STRING, points: STRING, wins: STRING"
-STANDINGS_MESSAGE = (
-    f"struct<season: STRING, round: STRING, "
-    f"driver_standings: ARRAY<STRUCT<{_STANDING}, driver: STRUCT<{_DRIVER}>>>, "
-    f"constructor_standings: ARRAY<STRUCT<{_STANDING}, constructor: STRUCT<constructorId: STRING, "
-    f"name: STRING, nationality: STRING>>>>")
+# Entries are read apart, since a message with one entry may hold it without a list.
+STANDINGS_MESSAGE = "struct<season: STRING, round: STRING, driver_standings: STRING, constructor_standings: STRING>"
+_DRIVER_STANDING = f"{_STANDING}, driver: STRUCT<{_DRIVER}>"
+_CONSTRUCTOR_STANDING = f"{_STANDING}, constructor: STRUCT<constructorId: STRING, name: STRING, nationality: STRING>"
 
 
 def na(c: Column) -> Column:
@@ -152,10 +152,10 @@ def standings_rows(messages: DataFrame) -> DataFrame:
     """
     p = parsed_standings(messages).filter(F.col("s").isNotNull())
     none = F.lit(None).cast("string")
-    drivers = F.transform(F.col("s.driver_standings"), lambda e: _entry(
+    drivers = F.transform(one_or_many(F.col("s.driver_standings"), _DRIVER_STANDING), lambda e: _entry(
         e, e["driver"]["driverId"], e["driver"]["givenName"], e["driver"]["familyName"],
         e["driver"]["dateOfBirth"], e["driver"]["nationality"]))
-    constructors = F.transform(F.col("s.constructor_standings"), lambda e: _entry(
+    constructors = F.transform(one_or_many(F.col("s.constructor_standings"), _CONSTRUCTOR_STANDING), lambda e: _entry(
         e, e["constructor"]["constructorId"], e["constructor"]["name"], none, none,
         e["constructor"]["nationality"]))
     entries = p.select(
