@@ -44,6 +44,15 @@ def read_whole_int(c: Column) -> Column:
     return F.when(dec == F.floor(dec), try_cast(dec, "int"))
 
 
+def distinct_texts(kept: DataFrame, *columns: str) -> DataFrame:
+    """The distinct texts of some columns, each with the smallest ``line_no`` it stands in.
+
+    The extract repeats them once per lap and stop; without the repeats, the costly reading
+    of numbers and dates runs on few rows.
+    """
+    return kept.groupBy(*columns).agg(F.min("line_no").alias("line_no"))
+
+
 def distinct_with_first_line(df: DataFrame) -> DataFrame:
     """Distinct rows (nulls equal) with the smallest ``line_no`` of each."""
     cols = [c for c in df.columns if c != "line_no"]
@@ -51,7 +60,8 @@ def distinct_with_first_line(df: DataFrame) -> DataFrame:
 
 
 def driver_rows(kept: DataFrame) -> DataFrame:
-    return (kept.select(
+    texts = distinct_texts(kept, "driverId", "forename", "surname", "dob", "nationality")
+    return (texts.select(
         "line_no",
         read_bigint(_num("driverId")).alias("driverId"),
         _text("forename").alias("name"),
@@ -61,7 +71,8 @@ def driver_rows(kept: DataFrame) -> DataFrame:
 
 
 def constructor_rows(kept: DataFrame) -> DataFrame:
-    return (kept.select(
+    texts = distinct_texts(kept, "constructorId", "name", "nationality_constructors")
+    return (texts.select(
         "line_no",
         read_bigint(_num("constructorId")).alias("constructorId"),
         _text("name").alias("name"),
@@ -69,8 +80,9 @@ def constructor_rows(kept: DataFrame) -> DataFrame:
 
 
 def circuit_rows(kept: DataFrame) -> DataFrame:
-    cell = {c: contains_marker_to_null(F.col(c)) for c in ["circuitId", "name_y", "lat", "lng", "alt"]}
-    return (kept.select(
+    columns = ["circuitId", "name_y", "lat", "lng", "alt"]
+    cell = {c: contains_marker_to_null(F.col(c)) for c in columns}
+    return (distinct_texts(kept, *columns).select(
         "line_no",
         read_bigint(strip_quotes(cell["circuitId"])).alias("circuitId"),
         cell["name_y"].alias("name"),
@@ -80,7 +92,8 @@ def circuit_rows(kept: DataFrame) -> DataFrame:
 
 
 def race_rows(kept: DataFrame) -> DataFrame:
-    return (kept.select(
+    texts = distinct_texts(kept, "raceId", "name_x", "round", "time_races", "date")
+    return (texts.select(
         "line_no",
         read_bigint(_num("raceId")).alias("raceId"),
         _text("name_x").alias("name"),
@@ -90,7 +103,8 @@ def race_rows(kept: DataFrame) -> DataFrame:
 
 
 def status_rows(kept: DataFrame) -> DataFrame:
-    return (kept.select(
+    texts = distinct_texts(kept, "statusId", "status")
+    return (texts.select(
         "line_no",
         read_bigint(_num("statusId")).alias("statusId"),
         _text("status").alias("status")))
@@ -115,7 +129,8 @@ def dim_session(kept: DataFrame) -> DataFrame:
         F.struct(F.lit(i).alias("type_rank"), F.lit(t).alias("sessionType"),
                  F.col(f"{t}_date").alias("d"), F.col(f"{t}_time").alias("t"))
         for i, t in enumerate(SESSION_TYPES)])
-    unpivoted = kept.select("line_no", "raceId", F.inline(pairs)).filter(
+    texts = distinct_texts(kept, "raceId", *[f"{t}_{part}" for t in SESSION_TYPES for part in ("date", "time")])
+    unpivoted = texts.select("line_no", "raceId", F.inline(pairs)).filter(
         F.col("d").isNotNull() & (F.col("d") != "") & F.col("t").isNotNull() & (F.col("t") != ""))
     typed = unpivoted.select(
         "line_no", "type_rank",
@@ -130,7 +145,9 @@ def dim_session(kept: DataFrame) -> DataFrame:
 
 
 def _standing(kept: DataFrame, prefix: str, entity: str, suffix: str, wins: str) -> DataFrame:
-    return (kept.select(
+    texts = distinct_texts(kept, f"{prefix}StandingsId", "raceId", entity, f"points_{suffix}",
+                           f"position_{suffix}", wins)
+    return (texts.select(
         "line_no",
         read_bigint(_num(f"{prefix}StandingsId")).alias(f"{prefix}StandingId"),
         read_bigint(_num("raceId")).alias("raceId"),
@@ -150,10 +167,14 @@ def constructor_standing_rows(kept: DataFrame) -> DataFrame:
 
 
 def first_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Per primary key, the row from the smallest ``line_no`` (one map-side-combined aggregation)."""
+    """Per primary key, the row from the smallest ``line_no``.
+
+    The extract repeats each row once per lap and stop. Those repeats go first, in a hash
+    aggregation, so that only distinct rows are sorted by key.
+    """
     others = [c for c in rows.columns if c not in (key, "line_no")]
-    return (rows.groupBy(key)
-            .agg(F.min_by(F.struct(*others), F.col("line_no")).alias("__r"))
+    return (distinct_with_first_line(rows).groupBy(key)
+            .agg(F.min_by(F.struct(*others), F.col(FIRST_LINE)).alias("__r"))
             .select(key, *[F.col(f"__r.{c}").alias(c) for c in others]))
 
 
@@ -190,24 +211,19 @@ def lap_pit_totals(kept: DataFrame) -> DataFrame:
 
     The extract repeats each lap once per pit stop and each stop once per lap, so
     laps are summed over distinct (lap, milliseconds) pairs and stops over
-    distinct durations (two equally long stops count once). Both distinct sets
-    are gathered in one aggregation, combined on the map side, so the totals cost
-    a single shuffle; each set is bounded by the laps of one race.
+    distinct durations (two equally long stops count once). Laps and stops share
+    one distinct set of rows, which is cut down on the map side and can spill, so a
+    race and driver with any number of rows never has to fit in memory.
     """
-    rows = kept.select(
-        read_bigint(_num("raceId")).alias("raceId"),
-        read_bigint(_num("driverId")).alias("driverId"),
-        read_int(_num("lap")).alias("lap"),
-        read_bigint(_num("milliseconds_laptimes")).alias("lap_ms"),
-        read_bigint(_num("milliseconds_pitstops")).alias("pit_ms"))
-    sets = rows.groupBy("raceId", "driverId").agg(
-        F.collect_set(F.struct("lap", "lap_ms")).alias("laps"),
-        F.collect_set("pit_ms").alias("pits"))
-    zero = F.lit(0).cast("bigint")
-    total_lap = F.aggregate("laps", zero, lambda acc, x: acc + F.coalesce(x["lap_ms"], zero))
-    pit_total = F.when(F.size("pits") > 0, F.aggregate("pits", zero, lambda acc, x: acc + x))
-    return sets.select("raceId", "driverId", total_lap.alias("total_lap_ms"),
-                       pit_total.alias("pit_total_ms"))
+    texts = kept.select("raceId", "driverId", F.inline(F.array(
+        F.struct(F.lit(True).alias("is_lap"), F.col("lap"), F.col("milliseconds_laptimes").alias("ms")),
+        F.struct(F.lit(False).alias("is_lap"), F.lit(None).cast("string").alias("lap"),
+                 F.col("milliseconds_pitstops").alias("ms"))))).distinct()
+    rows = texts.select(read_bigint(_num("raceId")).alias("raceId"), read_bigint(_num("driverId")).alias("driverId"),
+                        "is_lap", read_int(_num("lap")).alias("lap"), read_bigint(_num("ms")).alias("ms"))
+    return rows.distinct().groupBy("raceId", "driverId").agg(
+        F.coalesce(F.sum(F.when(F.col("is_lap"), F.col("ms"))), F.lit(0)).cast("bigint").alias("total_lap_ms"),
+        F.sum(F.when(~F.col("is_lap"), F.col("ms"))).alias("pit_total_ms"))
 
 
 RESULT_COLUMNS = [
@@ -228,7 +244,10 @@ def fact_race_results(kept: DataFrame, locations: DataFrame) -> DataFrame:
     candidates = kept
     for c in required:
         candidates = candidates.filter(_text(c).isNotNull())
-    attrs = candidates.select(
+    texts = distinct_texts(candidates, "resultId", "raceId", "driverId", "constructorId", "circuitId", "location",
+                           "country", "statusId", "grid", "positionText", "rank", "points", "laps", "milliseconds",
+                           "fastestLap", "fastestLapTime", "fastestLapSpeed")
+    attrs = texts.select(
         "line_no",
         read_bigint(_num("resultId")).alias("resultId"),
         read_bigint(_num("raceId")).alias("raceId"),
@@ -248,10 +267,7 @@ def fact_race_results(kept: DataFrame, locations: DataFrame) -> DataFrame:
         read_int(_num("fastestLap")).alias("fastestLap"),
         clock_ms(_text("fastestLapTime")).alias("fastestLapTime"),
         read_double(_num("fastestLapSpeed")).alias("fastestLapSpeed"))
-    others = [c for c in attrs.columns if c not in ("resultId", "line_no")]
-    per_result = (attrs.groupBy("resultId")
-                  .agg(F.min_by(F.struct(*others), F.col("line_no")).alias("r"))
-                  .select("resultId", "r.*"))
+    per_result = first_row_per_key(attrs, "resultId")
     totals = lap_pit_totals(kept)
     loc = locations.select("locationId", "location", "country")
     joined = (per_result
