@@ -13,6 +13,7 @@ same rows, and re-applying a batch adds nothing.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from pitwall.operators.merge import absent, get_or_create, lookup_id
 from pitwall.session import run_dir
 from pitwall.sources import feed
 from pitwall.sources.tables import read_table
-from pitwall.sources.warehouse import STORED_TABLES, conform, empty_table
+from pitwall.sources.warehouse import STORED_TABLES, _exists, conform, empty_table
 
 MESSAGE_ORDER = ["partition", "offset", "race_index"]
 RACE_PAIRS = [("raceName", "name"), ("round", "round"), ("date", "date")]
@@ -272,27 +273,6 @@ def stage_all(stage: Stage, frames: dict[str, DataFrame]) -> dict[str, DataFrame
         return {name: f.result() for name, f in futures.items()}
 
 
-class ParquetStage:
-    """Write each step's output under ``root`` once and let later steps read it back.
-
-    Without staging every later step would recompute its parents; with it each
-    table is computed exactly once, and a fact's keys come from the very
-    dimension rows that were written.
-    """
-
-    parallel = 4
-
-    def __init__(self, spark: SparkSession, root: str, facts: bool = True):
-        self.spark, self.root, self.facts = spark, root, facts
-
-    def __call__(self, name: str, df: DataFrame) -> DataFrame:
-        if not self.facts and name.startswith("added_"):
-            return df
-        path = os.path.join(self.root, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
 @dataclass
 class FeedLoad:
     """Tables after applying a set of messages, and what each step added."""
@@ -305,6 +285,22 @@ class FeedLoad:
 FACT_TABLES = ["wh_driver_standings", "wh_constructor_standings", "wh_race_results"]
 
 
+# Per standings table: its topic, the member table with its natural key and id, and its own id.
+STANDINGS = {
+    "wh_driver_standings": (feed.DRIVER_STANDINGS_TOPIC, "wh_drivers", DRIVER_KEY, "driverId", "driverStandingId"),
+    "wh_constructor_standings": (feed.CONSTRUCTOR_STANDINGS_TOPIC, "wh_constructors", ["name", "nationality"],
+                                 "constructorId", "constructorStandingId"),
+}
+
+
+def standings_of(table: str, t: dict[str, DataFrame], standings: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows that standings entries add to a standings table of ``t``."""
+    topic, members, key, member_id, id_col = STANDINGS[table]
+    rows = _standing_rows(standings.filter(F.col("topic") == topic), headers, t["wh_races"], t[members],
+                          [(k, k) for k in key], member_id)
+    return append_standings(t[table], rows, member_id, id_col)
+
+
 def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage = no_stage,
                    earlier_races: DataFrame | None = None) -> FeedLoad:
     """Apply every step to ``msgs``; dimensions come first, facts last.
@@ -332,18 +328,8 @@ def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage =
     if earlier_races is not None:
         known_races = known_races.unionByName(earlier_races.select(*HEADER_COLUMNS))
     headers, headerless = standings_headers(msgs, known_races)
-    drivers_rows = _standing_rows(
-        standings.filter(F.col("topic") == feed.DRIVER_STANDINGS_TOPIC), headers, t["wh_races"],
-        t["wh_drivers"], [("name", "name"), ("surname", "surname"), ("dob", "dob"),
-                          ("nationality", "nationality")], "driverId")
-    added["wh_driver_standings"] = stage("added_wh_driver_standings", append_standings(
-        t["wh_driver_standings"], drivers_rows, "driverId", "driverStandingId"))
-    constructor_rows = _standing_rows(
-        standings.filter(F.col("topic") == feed.CONSTRUCTOR_STANDINGS_TOPIC), headers,
-        t["wh_races"], t["wh_constructors"], [("name", "name"), ("nationality", "nationality")],
-        "constructorId")
-    added["wh_constructor_standings"] = stage("added_wh_constructor_standings", append_standings(
-        t["wh_constructor_standings"], constructor_rows, "constructorId", "constructorStandingId"))
+    for table in STANDINGS:
+        added[table] = stage(f"added_{table}", standings_of(table, t, standings, headers))
     added["wh_race_results"] = stage("added_wh_race_results",
                                      append_results(t["wh_race_results"], results, t))
     for table in FACT_TABLES:
@@ -353,11 +339,6 @@ def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage =
 
 # ---------------------------------------------------------------- jobs
 
-def _load(spark: SparkSession, folder: str) -> FeedLoad:
-    stage = ParquetStage(spark, run_dir(spark, "feed-load"), facts=False)
-    return apply_messages(stored_tables(spark, folder), messages(spark, folder), stage)
-
-
 def flatten_result_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per driver result of every valid race-results message."""
     return feed.result_rows(messages(spark, folder))
@@ -439,13 +420,75 @@ def ensure_circuit_location(spark: SparkSession, folder: str) -> DataFrame:
     return circuits.unionByName(locations)
 
 
-def append_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).added["wh_driver_standings"]
+class AppendedRows:
+    """Rows that append jobs added to the warehouse tables of ``folder``, kept under ``root``.
+
+    Every run adds files and rewrites none. A run that stops halfway leaves parents without
+    facts; the next run finds the parents and adds the facts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, root: str):
+        self.spark, self.folder, self.root = spark, folder, root
+
+    def _read(self, path: str, table: str) -> DataFrame:
+        return (self.spark.read.schema(STORED_TABLES[table][1]).option("recursiveFileLookup", "true")
+                .parquet(path))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All warehouse tables with the rows added so far."""
+        out = stored_tables(self.spark, self.folder)
+        for table in out:
+            path = os.path.join(self.root, table)
+            if _exists(self.spark, path):
+                out[table] = out[table].unionByName(self._read(path, table))
+        return out
+
+    def add(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store new rows of a table and return them as stored."""
+        path = os.path.join(self.root, table, uuid.uuid4().hex)
+        conform(rows, table).write.parquet(path)
+        return self._read(path, table)
+
+
+def _append(spark: SparkSession, folder: str, fact: str, root: str | None) -> DataFrame:
+    """Add the feed's rows of one fact, after the members that it refers to."""
+    store = AppendedRows(spark, folder, root or run_dir(spark, "appended"))
+    t, msgs = store.tables(), messages(spark, folder)
+    races, results, standings = feed.race_rows(msgs), feed.result_rows(msgs, keep_flags=True), feed.standings_rows(msgs)
+
+    def add_members(table: str, new: DataFrame) -> None:
+        t[table] = t[table].unionByName(store.add(table, new))
+
+    _, sessions, new_races = ensure_races(t["wh_races"], t["wh_sessions"], races)
+    new_sessions = sessions.join(new_races.select("raceId"), "raceId", "left_semi")
+    add_members("wh_races", new_races)
+    add_members("wh_sessions", new_sessions)
+    if fact != "wh_constructor_standings":
+        add_members("wh_drivers", ensure_drivers(t["wh_drivers"], results, standings)[1])
+    if fact != "wh_driver_standings":
+        add_members("wh_constructors", ensure_constructors(t["wh_constructors"], results, standings)[1])
+    if fact == "wh_race_results":
+        add_members("wh_statuses", ensure_statuses(t["wh_statuses"], results)[1])
+        add_members("wh_circuits", ensure_circuits(t["wh_circuits"], races)[1])
+        add_members("wh_locations", ensure_locations(t["wh_locations"], races)[1])
+        return store.add(fact, append_results(t[fact], results, t))
+    return store.add(fact, standings_of(fact, t, standings, standings_headers(msgs, races)[0]))
+
+
+def append_driver_standings(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Store the feed's new driver standings and return them.
+
+    ``store_dir`` keeps added rows for later runs, which then add only what is new. Without it,
+    they go to a folder of this run.
+    """
+    return _append(spark, folder, "wh_driver_standings", store_dir)
 
 
-def append_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).added["wh_constructor_standings"]
+def append_constructor_standings(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """As :func:`append_driver_standings`, for constructors."""
+    return _append(spark, folder, "wh_constructor_standings", store_dir)
 
 
-def append_race_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).added["wh_race_results"]
+def append_race_results(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """As :func:`append_driver_standings`, for race results."""
+    return _append(spark, folder, "wh_race_results", store_dir)

@@ -22,6 +22,7 @@ from pitwall.sources import api
 from pitwall.sources.feed import (CONSTRUCTOR_STANDINGS_TOPIC, DRIVER_STANDINGS_TOPIC,
                                   RESULTS_TOPIC)
 from pitwall.sources.tables import read_table
+from pitwall.sources.warehouse import publish, read_state
 
 DEFAULT_MARK = dt.date(2025, 9, 30)
 DEFAULT_AS_OF = dt.date(2026, 8, 15)
@@ -269,14 +270,21 @@ def selected_rounds(spark: SparkSession, folder: str, mark: dt.date | None,
 
 
 def scrape_and_publish(spark: SparkSession, folder: str, mark: dt.date | None = DEFAULT_MARK,
-                       as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+                       as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None,
+                       warehouse_dir: str | None = None) -> DataFrame:
     """Publish the chosen rounds' results and standings as topic messages, then move the mark.
 
     Messages are written (as the offline form of the three topics) before the
     state file with the new mark, so a failure leaves the old mark in place and
     the next run republishes. Rejected responses are written beside them.
     Returns one row per published race or round and topic.
+
+    With ``warehouse_dir`` the mark is the one in that warehouse's state, which a rebuild
+    clears; ``mark`` then counts only before the first publish.
     """
+    state = read_state(spark, warehouse_dir) if warehouse_dir else None
+    if state:
+        mark = state["last_scraped_race_date"]
     out_dir = out_dir or run_dir(spark, "scrape")
     chosen = selected_rounds(spark, folder, mark, as_of)
     has_data = api_feeds.nonempty_payloads(spark, folder).filter(
@@ -298,12 +306,16 @@ def scrape_and_publish(spark: SparkSession, folder: str, mark: dt.date | None =
     st_msgs = standings_messages(d.join(d_pub, RACE_KEY, "left_semi"),
                                  c.join(c_pub, RACE_KEY, "left_semi"))
     topics = os.path.join(out_dir, "topics")
-    res_msgs.unionByName(st_msgs).write.mode("overwrite").partitionBy("topic").parquet(topics)
+    all_msgs = res_msgs.unionByName(st_msgs)
+    all_msgs.write.mode("overwrite").partitionBy("topic").parquet(topics)
     api.rejects(read_table(spark, folder, "api_responses")).write.mode("overwrite").parquet(
         os.path.join(out_dir, "rejects"))
     new_mark = advance_watermark(spark, folder, mark, as_of)
     new_mark.write.mode("overwrite").parquet(os.path.join(out_dir, "state"))
-    written = spark.read.parquet(topics)
+    if warehouse_dir:
+        stored = spark.read.parquet(os.path.join(out_dir, "state")).first()["new_mark"]
+        publish(spark, warehouse_dir, state and state["version"], stored)
+    written = spark.read.schema(all_msgs.schema).parquet(topics)  # there may be no file
     return written.select("topic", "series", "season", F.explode("rounds").alias("round"),
                           "message_no")
 

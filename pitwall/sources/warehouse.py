@@ -12,7 +12,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.audit import ForeignKey
@@ -119,16 +119,19 @@ def write_version(tables: dict[str, DataFrame], version_dir: str, parallel: int
             future.result()
 
 
-def publish(spark: SparkSession, root: str, version_dir: str, mark=None) -> None:
+def publish(spark: SparkSession, root: str, version_dir: str | None, mark=None) -> None:
     """Write the state table last: it names the current version and the high-water mark."""
     state = spark.createDataFrame([(version_dir, mark)], "version string, last_scraped_race_date date")
     state = state.withColumn("written_at", F.current_timestamp())
     state.write.mode("overwrite").parquet(os.path.join(root, "state"))
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
+def read_state(spark: SparkSession, root: str) -> Row | None:
+    """The state row (``version``, ``last_scraped_race_date``), or None before the first publish."""
     path = os.path.join(root, "state")
-    if not _exists(spark, path):
-        return None
-    rows = spark.read.parquet(path).select("version").limit(1).collect()
-    return rows[0][0] if rows else None
+    return spark.read.parquet(path).first() if _exists(spark, path) else None
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    state = read_state(spark, root)
+    return state and state["version"]

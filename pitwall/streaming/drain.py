@@ -23,13 +23,15 @@ def drain_available(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> No
     query.awaitTermination()
 
 
-def topic_drain_restart(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+def topic_drain_restart(spark: SparkSession, folder: str, runs: int = 2,
+                        work_dir: str | None = None) -> DataFrame:
     """Drain the landed topics in ``runs`` consecutive runs over one checkpoint.
 
     The first run drains everything; later runs find nothing new and stop at
-    once. Returns every consumed message exactly once.
+    once. Returns every consumed message exactly once. ``work_dir`` keeps the messages and
+    the checkpoint, so a later process goes on there; without it, every call starts anew.
     """
-    work = run_dir(spark, "drain")
+    work = work_dir or run_dir(spark, "drain")
     sink, checkpoint = os.path.join(work, "messages"), os.path.join(work, "checkpoint")
     source = os.path.join(folder, "feed_messages.parquet")
     for _ in range(runs):

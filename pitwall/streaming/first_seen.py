@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pitwall.session import run_dir
 from pitwall.sources import feed
-from pitwall.sources.warehouse import _exists
 from pitwall.streaming.topics import landed_topics
 
 LEDGER_SCHEMA = ("driverRef string, first_timestamp timestamp, first_topic string, "
@@ -53,26 +52,33 @@ class LedgerUpdater:
         refs = driver_references(batch).select(
             "driverRef", F.col("timestamp").alias("first_timestamp"), F.col("topic").alias("first_topic"),
             F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"))
-        prev = self.path(batch_id - 1)
-        if batch_id > 0 and _exists(self.spark, prev):
-            refs = refs.unionByName(self.spark.read.parquet(prev))
+        done = [k for k in self.finished() if k < batch_id]
+        if done:
+            refs = refs.unionByName(self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path(done[-1])))
         earliest(refs).write.mode("overwrite").parquet(self.path(batch_id))
 
-    def latest(self) -> DataFrame:
+    def finished(self) -> list[int]:
+        """Batches whose ledger is complete: Spark marks a finished write with ``_SUCCESS``."""
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
+        found = jvm.org.apache.hadoop.fs.Path(self.root, "batch=*/_SUCCESS")
+        fs = found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(int(s.getPath().getParent().getName().split("=")[1]) for s in fs.globStatus(found) or [])
+
+    def latest(self) -> DataFrame:
+        done = self.finished()
+        if not done:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        ids = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(root)
-               if s.getPath().getName().startswith("batch=")]
-        return self.spark.read.parquet(self.path(max(ids))) if ids else \
-            self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path(done[-1]))
+
 
+def first_seen_drivers(spark: SparkSession, folder: str, runs: int = 2,
+                       work_dir: str | None = None) -> DataFrame:
+    """Each driver reference with its earliest occurrence on the topics.
 
-def first_seen_drivers(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """Each driver reference with its earliest occurrence on the topics."""
-    work = run_dir(spark, "first-seen")
+    ``work_dir`` keeps the ledger and the checkpoint for later processes; without it, every
+    call starts anew.
+    """
+    work = work_dir or run_dir(spark, "first-seen")
     updater = LedgerUpdater(spark, os.path.join(work, "ledger"))
     source = os.path.join(folder, "feed_messages.parquet")
     for _ in range(runs):

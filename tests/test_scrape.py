@@ -9,6 +9,7 @@ import os
 import pytest
 
 from pitwall.plans import scrape
+from pitwall.sources.warehouse import publish, read_state
 
 BASE = "https://example.test/api/"
 T0 = dt.datetime(2026, 1, 1)
@@ -116,3 +117,16 @@ def test_a_failing_request_does_not_stop_the_others(spark):
     requests = spark.createDataFrame([("a",), ("a",), ("bad",)], "url string")
     got = sorted((r.url, r.status, r.body) for r in scrape.fetch_with(requests, fetch, 2).collect())
     assert got == [("a", 200, "A"), ("bad", None, "OSError: no answer")]
+
+
+def test_scrape_takes_and_moves_the_mark_of_the_warehouse(spark, season, scratch):
+    root = os.path.join(scratch, "warehouse")
+    publish(spark, root, "v1", dt.date(2026, 1, 10))
+
+    def run():
+        return scrape.scrape_and_publish(spark, season, as_of=dt.date(2025, 3, 15), warehouse_dir=root).count()
+
+    assert run() == 0 and read_state(spark, root)["last_scraped_race_date"] == dt.date(2026, 1, 10)
+    publish(spark, root, "v2", None)  # as a rebuild does
+    assert run() == 2
+    assert tuple(read_state(spark, root))[:2] == ("v2", dt.date(2025, 3, 1))
