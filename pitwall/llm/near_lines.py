@@ -6,11 +6,10 @@ that follow a fixed mark in it, beginning anew after the last, so short lines fi
 too. Two lines with similarity s share one of the bands with probability 1 - (1 - s^3)^8 or
 more, which is 0.997 at 0.8. The exact Jaccard similarity of their shingle sets then decides.
 
-Equal lines are one line throughout. Lines that share a band are compared with their leader, the
-most frequent of them, which the others usually derive from. Two followers that differ from
-their leader can only be alike if they depart from it in the same way. So those that share a
-difference are a following of their own, led by the one closest to the leader. The number of
-comparisons thus grows with the lines, not with the pairs of lines.
+Equal lines are one line throughout. Any two lines that share a band are compared, unless other
+links have joined them before. So the lines are compared in rounds: in each, a few lines of a band
+lead and meet all others that they are not joined to yet. The first leader is the most frequent
+line, which the others usually derive from, so most bands are done after one round.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ NEXT_CHARS = 4
 BANDS = 8
 BAND_VALUES = 3
 SIMILARITY = 0.8
+GROWTH = 8
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -46,7 +46,7 @@ def with_shingles(lines: DataFrame) -> DataFrame:
 
 
 def with_bands(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``bands``, an array of one hash per band, in place of ``shingles``."""
+    """``lines`` with ``bands``, an array of one hash per band, and their number as ``size`` in place of ``shingles``."""
     marks = [-2 ** 63 + i * (2 ** 64 // BANDS) for i in range(BANDS)]
     placed = lines.withColumns({
         "marked": F.sort_array(F.concat("shingles", F.array(*map(F.lit, marks)))),
@@ -54,7 +54,8 @@ def with_bands(lines: DataFrame) -> DataFrame:
     bands = F.array(*(F.xxhash64(F.slice(
         "ring", (F.array_position("marked", F.lit(mark)) - i).cast("int"), BAND_VALUES)) for i, mark in enumerate(marks)))
     whole = F.array(F.xxhash64("shingles"))
-    return placed.withColumn("bands", F.when(F.size("shingles") <= BAND_VALUES, whole).otherwise(bands)).drop(
+    return placed.withColumns({
+        "bands": F.when(F.size("shingles") <= BAND_VALUES, whole).otherwise(bands), "size": F.size("shingles")}).drop(
         "shingles", "marked", "ring")
 
 
@@ -63,27 +64,58 @@ def if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def alike(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` with the exact test of their Jaccard similarity as ``alike``, and what parts them."""
+def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose exact Jaccard similarity is high enough; ``texts`` has their lines."""
+    shingles = with_shingles(texts)
     left = shingles.select(F.col("hash").alias("a"), F.col("shingles").alias("_a"))
     right = shingles.select(F.col("hash").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     sizes = F.size("_a") + F.size("_b")
-    parted = F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", (shared >= SIMILARITY * (sizes - shared)).alias("alike"), parted.alias("parted"))
+    return pairs.join(left, "a").join(right, "b").where(shared >= SIMILARITY * (sizes - shared)).select("a", "b")
 
 
-def pairs_of_followers(tested: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of followers still to be compared; ``tested`` has their leaders as ``a``."""
-    unlike = tested.groupBy("a").agg(F.count("*").alias("followers"), F.bool_and("alike").alias("done")).where(
-        "followers > 1 and not done").select("a")
-    marks = materialize(tested.join(unlike, "a").select(
-        "a", F.col("b").alias("one"), "alike", F.size("parted").alias("distance"), F.explode("parted").alias("mark")))
-    closest = marks.groupBy("a", "mark").agg(
-        F.count("*").alias("sharing"), F.min(F.struct("distance", "one")).getField("one").alias("other")).where("sharing > 1")
-    pairs = marks.where("not alike").join(closest, ["a", "mark"]).where("one != other")
-    return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+def leaders_of(members: DataFrame, number: int) -> DataFrame:
+    """``(band, hash)`` of about ``number`` lines a band, none of them in the band's largest group."""
+    if number == 1:
+        return members.groupBy("band").agg(F.max(F.struct("copies", "hash")).getField("hash").alias("hash"))
+    groups = members.groupBy("band", "component").agg(F.count("*").alias("lines"))
+    largest = groups.groupBy("band").agg(
+        F.max(F.struct("lines", "component")).getField("component").alias("largest"), F.sum("lines").alias("lines"))
+    outside = members.join(largest, "band").where("component != largest")
+    drawn = F.pmod(F.xxhash64("hash", F.lit(number)), F.greatest(F.lit(1), F.floor(F.col("lines") / number))) == 0
+    return outside.where(drawn).select("band", "hash")
+
+
+def link_members(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, component)`` of all lines that are joined by links between ``members`` of one band.
+
+    ``members`` has ``band``, ``hash``, ``copies`` and ``size``, the number of shingles. A leader has met
+    all others of its band after its round and leaves it. A band is done once the lines left in it
+    are all joined.
+    """
+    members = members.withColumn("component", F.col("hash"))
+    groups, number = None, 1
+    while True:
+        leaders = materialize(leaders_of(members, number))
+        one = members.join(leaders, ["band", "hash"]).select(
+            "band", F.col("hash").alias("one"), F.col("size").alias("_size"), F.col("component").alias("_component"))
+        # Sets whose sizes differ too much cannot be similar enough.
+        close = F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size")
+        pairs = members.join(one, "band").where((F.col("component") != F.col("_component")) & close).select(
+            F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b")).distinct()
+        links = alike(pairs, texts)
+        if groups is not None:
+            links = links.union(groups.select("node", "component"))
+        groups = connected_components(links)
+        left = members.drop("component").join(leaders, ["band", "hash"], "left_anti").join(
+            groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+        left = materialize(left)
+        open_bands = left.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
+            "least != most").select("band")
+        members = materialize(left.join(open_bands, "band"))
+        if members.isEmpty():
+            return groups
+        number *= GROWTH
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
@@ -93,26 +125,19 @@ def line_groups(docs: DataFrame) -> DataFrame:
     """
     signed = with_bands(with_shingles(lines_of(docs)))
     distinct = materialize(signed.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line_no", "bands")).alias("first"), F.count("*").alias("copies")))
-    keys = distinct.select("hash", "copies", F.explode("first.bands").alias("band"))
+        F.min(F.struct("doc_id", "line_no", "bands", "size")).alias("first"), F.count("*").alias("copies")))
+    keys = distinct.select("hash", "copies", "first.size", F.explode("first.bands").alias("band"))
     shared = materialize(keys.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where(
         "least != most").select("band"))
     members = materialize(keys.join(if_small(shared), "band").distinct())
-    leaders = members.groupBy("band").agg(F.max(F.struct("copies", "hash")).getField("hash").alias("leader"))
-    led = members.join(leaders, "band").where("hash != leader").select(
-        F.col("leader").alias("a"), F.col("hash").alias("b")).distinct()
 
     wanted = materialize(members.select("hash").distinct().join(distinct, "hash").select(
         F.col("hash").alias("_hash"), F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line")))
     at_first = (F.col("hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & (
         F.col("line_no") == F.col("_line"))
     texts = lines_of(docs).join(if_small(wanted), at_first).select("hash", "line")
-    shingles = materialize(with_shingles(texts).dropDuplicates(["hash"]))
-
-    tested = materialize(alike(led, shingles))
-    links = tested.union(alike(pairs_of_followers(tested), shingles)).where("alike").select("a", "b")
-
-    groups = connected_components(links).withColumnRenamed("node", "hash")
+    texts = materialize(texts.dropDuplicates(["hash"]))
+    groups = link_members(members, texts).withColumnRenamed("node", "hash")
     named = distinct.join(groups, "hash", "left").where("component is not null or copies > 1").select(
         "hash", F.coalesce("component", "hash").alias("component"),
         F.struct("first.doc_id", "first.line_no").alias("first"))

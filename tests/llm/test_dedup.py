@@ -61,6 +61,11 @@ def test_near_copies_of_odd_documents(spark):
     assert simhash.simhash_components(docs.limit(0)).count() == 0
 
 
+def shingle_set(line):
+    words = line.split(" ")
+    return {(a, b[:4]) for a, b in zip(words, words[1:] + [""])}
+
+
 def test_lines_equal_brute_force(spark):
     rng = random.Random(5)
     vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
@@ -71,7 +76,7 @@ def test_lines_equal_brute_force(spark):
             for at in rng.sample(range(len(base)), min(changes, len(base))):
                 version[at] = rng.choice(vocabulary)
             lines.append(version)
-    sets = [{(a, b[:4]) for a, b in zip(line, line[1:] + [""])} for line in lines]
+    sets = [shingle_set(" ".join(line)) for line in lines]
     linked = [(i, j) for i in range(len(lines)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
     expected = components(len(lines), linked)
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
@@ -79,6 +84,19 @@ def test_lines_equal_brute_force(spark):
     assert len(linked) > 30 and [got[i] for i in range(len(lines))] == expected
 
 
+def test_templated_lines_with_many_fields_equal_brute_force(spark):
+    rng = random.Random(8)
+    lines = []
+    for _ in range(4):
+        words = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(8 if at % 5 == 2 else 1)] for at in range(24)]
+        lines += dict.fromkeys(" ".join(map(rng.choice, words)) for _ in range(300))
+    sets = [shingle_set(line) for line in lines]
+    linked = [(i, j) for i in range(len(lines)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r["doc_id"]: r["first_doc"] for r in near_lines.judge_lines(docs).collect()}
+    assert len(linked) > 30 and [got[i] for i in range(len(lines))] == components(len(lines), linked)
+
+
 def test_repeated_lines_go_and_odd_documents_stay(spark):
     rows = [(1, "one line here\n\nmenu"), (2, "menu\nanother line\nmenu"), (3, "menu"), (4, None), (5, ""), (6, " \n"), (None, "last")]
     docs = spark.createDataFrame([(*r, "own", 1) for r in rows], "doc_id long, text string, hash string, kept int")
