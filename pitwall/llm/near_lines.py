@@ -1,6 +1,6 @@
 """Repeated and nearly repeated lines, found by MinHash with built-in functions alone.
 
-A line is the set of its character shingles: each word with the first characters of the next.
+A line is the set of its character shingles: all runs of ``SHINGLE_CHARS`` characters, blanks included.
 Their hashes, sorted, are one permutation of the set. A band reads the ``BAND_VALUES`` hashes
 that follow a fixed mark in it, beginning anew after the last, so short lines fill all bands
 too. Two lines with similarity s share one of the bands with probability 1 - (1 - s^3)^8 or
@@ -14,13 +14,13 @@ line, which the others usually derive from, so most bands are done after one rou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import connected_components, documents_of
 from pitwall.session import materialize
 
-NEXT_CHARS = 4
+SHINGLE_CHARS = 5
 BANDS = 8
 BAND_VALUES = 3
 SIMILARITY = 0.8
@@ -34,15 +34,15 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "").select("doc_id", "line_no", F.xxhash64("line").alias("hash"), "line")
 
 
-def with_shingles(lines: DataFrame) -> DataFrame:
-    """``lines`` with the distinct hashes of its shingles, sorted, in place of ``line``.
+def shingles_of(line: str) -> Column:
+    """The distinct hashes of a line's shingles. A line shorter than a shingle is one by itself.
 
-    Arrays that are read more than once get a column first, or each reading would build them anew.
+    The pattern looks ahead for a shingle at every character, which is faster than cutting out
+    substrings by position.
     """
-    words = lines.withColumn("words", F.split("line", " "))
-    runs = F.transform("words", lambda word, i: F.xxhash64(
-        word, F.substring(F.get("words", i + 1), 1, NEXT_CHARS)))
-    return words.withColumn("shingles", F.sort_array(F.array_distinct(runs))).drop("words", "line")
+    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
+    runs = F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs)
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def with_bands(lines: DataFrame) -> DataFrame:
@@ -65,13 +65,20 @@ def if_small(table: DataFrame) -> DataFrame:
 
 
 def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose exact Jaccard similarity is high enough; ``texts`` has their lines."""
-    shingles = with_shingles(texts)
-    left = shingles.select(F.col("hash").alias("a"), F.col("shingles").alias("_a"))
-    right = shingles.select(F.col("hash").alias("b"), F.col("shingles").alias("_b"))
-    shared = F.size(F.array_intersect("_a", "_b"))
-    sizes = F.size("_a") + F.size("_b")
-    return pairs.join(left, "a").join(right, "b").where(shared >= SIMILARITY * (sizes - shared)).select("a", "b")
+    """Those of ``pairs(a, b)`` whose exact Jaccard similarity is high enough; ``texts`` has their lines.
+
+    The lines are joined as texts, which are much smaller than their shingles, and only those of
+    the pairs are moved.
+    """
+    pairs = materialize(pairs)
+    left = texts.select(F.col("hash").alias("a"), F.col("line").alias("_a")).join(
+        if_small(pairs.select("a").distinct()), "a", "left_semi")
+    right = texts.select(F.col("hash").alias("b"), F.col("line").alias("_b")).join(
+        if_small(pairs.select("b").distinct()), "b", "left_semi")
+    sets = pairs.join(left, "a").join(right, "b").select("a", "b", shingles_of("_a").alias("_a"), shingles_of("_b").alias("_b"))
+    sizes = sets.select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("shared"),
+                        (F.size("_a") + F.size("_b")).alias("both"))
+    return sizes.where(F.col("shared") >= SIMILARITY * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
 def leaders_of(members: DataFrame, number: int) -> DataFrame:
@@ -109,7 +116,6 @@ def link_members(members: DataFrame, texts: DataFrame) -> DataFrame:
         groups = connected_components(links)
         left = members.drop("component").join(leaders, ["band", "hash"], "left_anti").join(
             groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
-        left = materialize(left)
         open_bands = left.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
             "least != most").select("band")
         members = materialize(left.join(open_bands, "band"))
@@ -123,7 +129,7 @@ def line_groups(docs: DataFrame) -> DataFrame:
 
     ``first_doc`` and ``first_line`` say where the first line of its group stands.
     """
-    signed = with_bands(with_shingles(lines_of(docs)))
+    signed = with_bands(lines_of(docs).withColumn("shingles", F.sort_array(shingles_of("line"))).drop("line"))
     distinct = materialize(signed.groupBy("hash").agg(
         F.min(F.struct("doc_id", "line_no", "bands", "size")).alias("first"), F.count("*").alias("copies")))
     keys = distinct.select("hash", "copies", "first.size", F.explode("first.bands").alias("band"))

@@ -62,8 +62,7 @@ def test_near_copies_of_odd_documents(spark):
 
 
 def shingle_set(line):
-    words = line.split(" ")
-    return {(a, b[:4]) for a, b in zip(words, words[1:] + [""])}
+    return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
 
 
 def test_lines_equal_brute_force(spark):
@@ -84,6 +83,15 @@ def test_lines_equal_brute_force(spark):
     assert len(linked) > 30 and [got[i] for i in range(len(lines))] == expected
 
 
+def test_one_changed_letter_leaves_a_line_similar(spark):
+    rows = [(1, "今天下午我们沿着河边走到旧桥再从山路回到村子里吃晚饭然后大家坐在院子里讲故事直到月亮升起来才慢慢收拾碗筷回各自房间睡觉"),
+            (2, "今天下午我们沿着河边走到旧桥再从山路回到村子里吃午饭然后大家坐在院子里讲故事直到月亮升起来才慢慢收拾碗筷回各自房间睡觉"),
+            (3, "seven green boats left the old harbour before first light"), (4, "seven green boats left the oldarbour before first light"),
+            (5, "🙂"), (6, "🙂🙂"), (7, "abc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["first_doc"] for r in near_lines.judge_lines(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7}
+
+
 def test_templated_lines_with_many_fields_equal_brute_force(spark):
     rng = random.Random(8)
     lines = []
