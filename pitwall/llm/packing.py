@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +42,26 @@ def byte_bpe(definition: str) -> tiktoken.Encoding:
     """An encoder for the byte-level BPE in a tokenizer's JSON definition.
 
     It gives the same ids as the ``tokenizers`` library does for that file, four times as fast.
-    Names of special tokens inside a text are ordinary text.
     """
     spec = json.loads(definition)
-    special = {token["content"] for token in spec.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
     symbols = _byte_symbols()
     ranks = {bytes(symbols[c] for c in token): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def full_tokenizer(definition: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_str(definition)
+
+
+def token_ids(text: str, definition: str) -> np.ndarray:
+    """The ids of a text; the name of an added token in it is that token."""
+    try:
+        return byte_bpe(definition).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the fast encoder gives up on very long runs of white space
+        return np.array(full_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -62,13 +75,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS)
         definition = file.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_bpe(definition)
         for batch in batches:
             for first in range(0, len(batch), 256):
                 rows = []
                 some = batch.iloc[first:first + 256]
                 for doc_id, text in zip(some["doc_id"].array, some["text"]):
-                    ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_ID)
+                    ids = np.append(token_ids(text or "", definition), END_ID)
                     ids = ids.astype("<u4")
                     ends = range(len(ids) % limit or limit, len(ids) + 1, limit)
                     for piece, end in enumerate(ends):

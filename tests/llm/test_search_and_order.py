@@ -49,7 +49,8 @@ def test_mix_keeps_all_rows_and_their_columns(spark):
 
 def test_tokens_equal_those_of_the_tokenizer_and_pieces_join_up(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    texts = ["It's a test,  with   gaps\n\n and\ttabs ", "Über 1234 œuvres… 漢字 🙂\r\n", "", None, "word " * 5000, "x" * 3000]
+    texts = ["It's a test,  with   gaps\n\n and\ttabs ", "Über 1234 œuvres… 漢字 🙂\r\n", "", None, "word " * 5000, "x" * 3000,
+             "one<|endoftext|> two <|endoftext|>", "gap" + " " * 1_000_000 + "end"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     reference = tokenizers.Tokenizer.from_file(path)
     joined, pieces = {}, packing.token_pieces(docs, path).orderBy("doc_id", "piece").collect()
