@@ -6,179 +6,293 @@ depths: a context's weight says how much better it has predicted the corpus than
 contexts behind it. A context that the corpus lacks has no vote.
 
 The model has a row for every run of 6 bytes in the corpus, so it may be larger than a task can
-hold. Texts are therefore scored in blocks of bounded size. A block first lists its distinct runs
-and words, then gets their values by joins, and adds them up text by text.
+hold. The upper part of the tree is worked out by joins, the rest in groups of whole branches. Texts
+are scored in blocks of bounded size: a block first lists its distinct runs and words, then gets
+their values by joins, and adds them up text by text.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import documents_of
-from pitwall.session import run_dir
+from pitwall.session import materialize, run_dir
 
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
-SLICE_BYTES = 8 << 20
+BRANCH_DEPTH = 3  # a branch has at most 2**24 runs: two more bytes of context and the byte after it
+BRANCH_RUNS = 1 << 18
+BLOCK_BYTES = 24 << 20
+SLICE_BYTES = 1 << 20
+DOC_BITS = 15  # a block has fewer documents than this allows, so a run and its document fit 63 bits
+WORD = 1 << 62  # keys from here on are words, lower ones are byte runs
 END = b"\n"  # no word holds a line break
 
-SEEN = "block long, word binary, run long, n long"
+SEEN = "block long, key long, n long"
+NODES = "node long, zeros long, ones long, weighted double, own double"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, word_score double, score double"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text between ASCII white space, with ``A-Z`` lower-cased."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def coded_text(text: str | None) -> bytes:
+    """The bytes that are scored: a space after each word, a line break at the end.
 
+    Words stand between ASCII white space and have ``A-Z`` lower-cased.
+    """
+    return b" ".join([*(text or "").encode("utf-8", "surrogatepass").lower().split(), END])
 
-def byte_runs(words: list[bytes]) -> np.ndarray:
-    """For every byte of a text its run: the byte in the lowest 8 bits, above it the bytes before it.
 
-    A space ends each word and a line break the text; before its start stand zeros.
-    """
-    data = np.frombuffer(bytes(DEPTH) + b" ".join([*words, END]), np.uint8).astype(np.int64)
-    runs = data[DEPTH:].copy()
+def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of coded texts, each packed into one compressed value."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
+    rows: list[tuple[int, bool, bytes]] = []
+    size = 0
+
+    def packed() -> pa.RecordBatch:
+        columns = [pa.array(cells, kind) for cells, kind in zip(zip(*rows), (pa.int64(), pa.bool_(), pa.binary()))]
+        some = pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "coded"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, some.schema, options=options) as writer:
+            writer.write_batch(some)
+        return pa.RecordBatch.from_pydict({"texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    for batch in batches:
+        for doc_id, held_out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
+            coded = coded_text(text.as_py())
+            if rows and (size + len(coded) > BLOCK_BYTES or len(rows) == 1 << DOC_BITS):
+                yield packed()
+                rows, size = [], 0
+            rows.append((doc_id, held_out, coded))
+            size += len(coded)
+    if rows:
+        yield packed()
+
+
+def byte_runs(data: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The run of every byte of ``data``, with the number of its document in the lowest bits."""
+    runs = data.astype(np.int64) << DOC_BITS | docs
     for back in range(1, DEPTH + 1):
-        runs |= data[DEPTH - back:-back] << 8 * back
+        runs[back:] |= data[:-back].astype(np.int64) << 8 * (DEPTH + 1 - back) + DOC_BITS
     return runs
 
 
-def _docs(block: pa.Table) -> Iterator[tuple[int, bool, list[bytes]]]:
-    for batch in block.to_batches():
-        for doc_id, held_out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
-            yield doc_id, held_out, words_of(text.as_py())
-
-
-def list_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-    """The distinct words and byte runs of a block, with their counts in the texts to learn from."""
-    words: Counter[bytes] = Counter()
-    found, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    waiting: list[np.ndarray] = []
-    learnt: list[np.ndarray] = []
-
-    def count_waiting() -> None:
-        nonlocal found, counts
-        runs, places = np.unique(np.concatenate([found, *waiting]), return_inverse=True)
-        weights = np.concatenate([counts, *learnt])
-        found, counts = runs, np.bincount(places, weights, len(runs)).astype(np.int64)
-        waiting.clear()
-        learnt.clear()
-
-    for _, held_out, tokens in _docs(block):
-        tokens.append(END)
-        if held_out:
-            words.update(dict.fromkeys(tokens, 0))
-        else:
-            words.update(tokens)
-        runs, times = np.unique(byte_runs(tokens[:-1]), return_counts=True)
-        waiting.append(runs)
-        learnt.append(times * (not held_out))
-        if sum(map(len, waiting)) > SLICE_BYTES:
-            count_waiting()
-    count_waiting()
-    none = len(found)
-    return pa.table({
-        "block": pa.repeat(key[0], len(words) + none),
-        "word": pa.array([*words.keys(), *[None] * none], pa.binary()),
-        "run": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(found)]),
-        "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), counts]))})
+def word_hashes(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words of ``data`` and where they start; the end of a text is a word of its own.
+
+    The hash is a polynomial in an odd number, modulo 2**64, so sums over all bytes give every word's.
+    """
+    last = inside & ((data == 32) | (data == 10))
+    starts = np.flatnonzero(inside & (np.concatenate([[True], last[:-1] | ~inside[:-1]])))
+    ends = np.flatnonzero(last)
+    ends = ends + (data[ends] == 10)
+    factor = 0x9E3779B97F4A7C15
+    powers, inverse = (np.cumprod(np.full(len(data), f, np.uint64)) for f in (factor, pow(factor, -1, 1 << 64)))
+    letters = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[data] * powers)])
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    return ((hashes ^ hashes >> np.uint64(31)) >> np.uint64(2)).astype(np.int64) | WORD, starts
+
+
+class Block:
+    """The texts of one block, as its distinct ``keys`` and where they stand.
+
+    Keys are byte runs, one per byte of a text (the byte in the lowest bits, above it the bytes
+    before it, the nearest in the highest), and words, as 62-bit hashes. ``places`` gives the
+    documents of the first key, then those of the second, and so on; ``starts`` where each begins.
+    """
+
+    def __init__(self, texts: pa.Scalar):
+        rows = pa.ipc.open_stream(texts.as_buffer()).read_all()
+        self.doc_ids, self.held_out = rows["doc_id"].to_pylist(), np.asarray(rows["held_out"])
+        coded = rows["coded"].to_pylist()
+        ends = np.cumsum([0, *map(len, coded)])
+        runs, words, places = np.empty(ends[-1], np.int64), [], []
+        slices = np.unique(np.searchsorted(ends, [*range(0, ends[-1], SLICE_BYTES), ends[-1]]))
+        for start, end in zip(slices, slices[1:]):
+            data = np.frombuffer(b"".join(bytes(DEPTH) + text for text in coded[start:end]), np.uint8)
+            docs = np.repeat(np.arange(start, end), np.diff(ends[start:end + 1]) + DEPTH)
+            inside = np.ones(len(data), bool)  # all but the zeros before each text
+            for back in range(DEPTH):
+                inside[ends[start:end] - ends[start] + DEPTH * np.arange(end - start) + back] = False
+            runs[ends[start]:ends[end]] = byte_runs(data, docs)[inside]
+            hashes, first = word_hashes(data, inside)
+            words.append(hashes)
+            places.append(docs[first])
+        runs.sort()
+        self.run_places = np.empty(len(runs), np.uint16)
+        np.bitwise_and(runs, (1 << DOC_BITS) - 1, out=self.run_places, casting="unsafe")
+        runs >>= DOC_BITS
+        self.run_starts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+        self.runs = runs[self.run_starts]
+        words, places = np.concatenate(words), np.concatenate(places)
+        order = np.argsort(words)
+        words, self.word_places = words[order], places[order]
+        self.word_starts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
+        self.words = words[self.word_starts]
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys and how often each occurs in the texts to learn from."""
+        learnt = (~self.held_out).astype(np.uint8)
+        return np.concatenate([self.runs, self.words]), np.concatenate([
+            np.add.reduceat(learnt[self.run_places], self.run_starts, dtype=np.int64),
+            np.add.reduceat(learnt[self.word_places], self.word_starts, dtype=np.int64)])
+
+    def _per_doc(self, values: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        repeated = np.repeat(values, np.diff(starts, append=len(places)))
+        return np.bincount(places, repeated, len(self.doc_ids))
+
+    def scores(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        """One row per text, from the value of each key: the count of a word, the log10 probability of a run."""
+        order = np.argsort(keys)
+        logs, counts = np.split(values[order].astype(np.float64), [len(self.runs)])
+        n_tokens = np.bincount(self.word_places, minlength=len(self.doc_ids))
+        return pa.table({
+            "doc_id": pa.array(self.doc_ids, pa.int64()), "held_out": self.held_out, "n_tokens": n_tokens,
+            "n_known": self._per_doc(counts > 0, self.word_starts, self.word_places).astype(np.int64),
+            "word_score": self._per_doc(np.log10(counts + 1), self.word_starts, self.word_places),
+            "score": self._per_doc(logs, self.run_starts, self.run_places)})
+
+
+def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, texts in zip(batch["block"], batch["texts"]):
+            keys, counts = Block(texts).counts()
+            yield pa.RecordBatch.from_pydict({"block": pa.repeat(number, len(keys)), "key": keys, "n": counts})
 
 
 def score_block(block: pa.Table, values: pa.Table) -> pa.Table:
-    """The scores of a block's texts, from the values of its words and byte runs."""
-    is_word = np.asarray(values["word"].is_valid())
-    known = values.filter(pa.array(is_word))
-    count_of = dict(zip(known["word"].to_pylist(), known["value"].to_pylist()))
-    runs = np.asarray(values["run"].filter(pa.array(~is_word)).combine_chunks())
-    order = np.argsort(runs)
-    runs, logs = runs[order], np.asarray(values["value"].filter(pa.array(~is_word)))[order]
-    rows = []
-    for doc_id, held_out, tokens in _docs(block):
-        # Sorted runs are found faster, and the sum does not depend on the order of the rows.
-        score = logs[np.searchsorted(runs, np.sort(byte_runs(tokens)))].sum()
-        counts = np.fromiter(map(count_of.__getitem__, [*tokens, END]), np.float64, len(tokens) + 1)
-        rows.append((doc_id, held_out, len(counts), int((counts > 0).sum()), float(np.log10(counts + 1).sum()), float(score)))
-    names = [column.split()[0] for column in SCORES.split(", ")]
-    return pa.table({name: pa.array(column) for name, column in zip(names, zip(*rows))})
-
-
-def log_gamma(x: Column) -> Column:
-    """The logarithm of the gamma function for x >= 0.5, by Stirling's series from x + 6 on."""
-    z = x + 6
-    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
-
-
-def log_add(x: Column, y: Column) -> Column:
-    return F.greatest(x, y) + F.log1p(F.exp(-F.abs(x - y)))
-
-
-def block_estimate() -> Column:
-    """The logarithm of the Krichevsky-Trofimov probability of ``zeros`` and ``ones`` decisions."""
-    return (log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5)
-            - log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi))
-
-
-def decisions(runs: DataFrame, *columns: str) -> DataFrame:
-    """Eight rows per byte run: the decision's ``node`` (context and earlier bits) and its ``bit``."""
-    byte = F.col("run").bitwiseAND(255)
-    context = F.shiftleft(F.shiftrightunsigned("run", 8), 8)
-    steps = [F.struct((context + (1 << k) + F.shiftright(byte, 8 - k)).alias("node"),
-                      F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit")) for k in range(8)]
-    return runs.select(*columns, F.inline(F.array(*steps)))
-
-
-def run_values(runs: DataFrame, folder: str) -> DataFrame:
-    """``(run, value)``: the log10 probability of each run's last byte after the others.
+    return Block(block["texts"][0]).scores(*_columns(values, "key", "value"))
 
-    ``runs`` has every run to be valued once, with its count ``n`` in the corpus, which may be 0.
-    The levels of the tree are stored in ``folder``. They compress well, so Spark would take them
-    for small and broadcast them; the joins are told not to.
+
+def log_estimate(zeros, ones, log):
+    """The logarithm of the Krichevsky-Trofimov probability of so many decisions of either kind.
+
+    For columns and arrays alike, with the ``log`` that fits them.
     """
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(folder, name)
-        table.write.parquet(path)
-        return runs.sparkSession.read.schema(table.schema).parquet(path)
-
-    half = math.log(0.5)
-    level = decisions(runs, "n").groupBy("node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
-    levels = {DEPTH: stored(level.withColumn("weighted", block_estimate()).withColumn("own", F.lit(1.0)), f"depth-{DEPTH}")}
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("node").bitwiseAND((1 << 8 * (depth + 1)) - 1)
-        level = levels[depth + 1].groupBy(shorter.alias("node")).agg(
+    def log_gamma(x):  # Stirling's series from x + 6 on
+        z = x + 6
+        series = (z - 0.5) * log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
+        return series - log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+
+
+class Branches:
+    """The contexts below ``BRANCH_DEPTH`` for the decision on bit ``k`` of each run's last byte.
+
+    ``levels`` goes from the longest contexts up: ``(zeros, ones, weighted, own, up)``, where ``own``
+    is the weight of the context's own estimate against longer ones, and ``up`` gives the places
+    of the level before in this one. ``nodes`` names the contexts of the last level.
+    """
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, k: int):
+        byte, self.bit = runs & 255, runs >> (7 - k) & 1
+        context = (byte >> (8 - k)) << 8 * DEPTH | runs >> 8
+        self.order = np.argsort(context)
+        context, counts, bit = context[self.order], counts[self.order], self.bit[self.order]
+        zeros, ones, weighted, self.levels = counts * (1 - bit), counts * bit, None, []
+        for depth in range(DEPTH, BRANCH_DEPTH - 1, -1):
+            new = np.diff(context, prepend=-1) != 0
+            starts, up = np.flatnonzero(new), np.cumsum(new) - 1
+            zeros, ones = np.add.reduceat(zeros, starts), np.add.reduceat(ones, starts)
+            estimate = log_estimate(zeros, ones, np.log)
+            if weighted is None:
+                weighted, own = estimate, np.ones(len(starts))
+            else:
+                weighted = math.log(0.5) + np.logaddexp(estimate, np.add.reduceat(weighted, starts))
+                own = np.exp(math.log(0.5) + estimate - weighted)
+            self.levels.append((zeros, ones, weighted, own, up))
+            self.nodes = (context[starts] & ((1 << 8 * depth) - 1)) << 8 | (1 << k) + (context[starts] >> 8 * depth)
+            context = context[starts] >> 8
+
+    def chances(self, above: dict[str, np.ndarray]) -> np.ndarray:
+        """The probability of each run's bit, given the state of the mixture at ``nodes``."""
+        total, left, last, own = (above[name] for name in ("sum", "left", "last", "own"))
+        for (zeros, ones, _, weight, _), (*_, up) in zip(self.levels[-2::-1], self.levels[:0:-1]):
+            total, left, last, own = total[up], left[up], last[up], own[up]
+            seen = zeros + ones > 0
+            total = np.where(seen, total + left * own * last, total)
+            left = np.where(seen, left * (1 - own), left)
+            last = np.where(seen, (ones + 0.5) / (zeros + ones + 1.0), last)
+            own = np.where(seen, weight, own)
+        one = np.empty(len(self.order))
+        one[self.order] = (total + left * last)[self.levels[0][-1]]
+        return np.where(self.bit == 1, one, 1 - one)
+
+
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.asarray(table[name]) for name in names]
+
+
+def branch_nodes(group: pa.Table) -> pa.Table:
+    """The decisions counted and weighted in the topmost contexts of a group of branches."""
+    parts = []
+    for k in range(8):
+        branches = Branches(*_columns(group, "run", "n"), k)
+        parts.append((branches.nodes, *branches.levels[-1][:4]))
+    return pa.table(dict(zip(("node", "zeros", "ones", "weighted", "own"), map(np.concatenate, zip(*parts)))))
+
+
+def branch_values(group: pa.Table, mixed: pa.Table) -> pa.Table:
+    """The log10 probability of the last byte of every run in a group of branches."""
+    runs, counts = _columns(group, "run", "n")
+    nodes = np.asarray(mixed["node"])
+    order = np.argsort(nodes)
+    value = np.zeros(len(runs))
+    for k in range(8):
+        branches = Branches(runs, counts, k)
+        places = order[np.searchsorted(nodes, branches.nodes, sorter=order)]
+        value += np.log10(branches.chances({name: np.asarray(mixed[name])[places] for name in ("sum", "left", "last", "own")}))
+    return pa.table({"run": runs, "value": value})
+
+
+def mix_upper_levels(branches: DataFrame) -> DataFrame:
+    """``(node, sum, left, last, own)``: the mixture along the path to each context of ``BRANCH_DEPTH``.
+
+    From the shortest context on: what the contexts so far add up to, how much weight is left for
+    longer ones, the last estimate, which gets all of that if there are none, and its own weight.
+    """
+    half, estimate = math.log(0.5), (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
+    shorter = F.shiftleft(F.shiftright("node", 16), 8) + F.col("node").bitwiseAND(255)
+    levels = [branches]
+    for _ in range(BRANCH_DEPTH):
+        level = levels[0].groupBy(shorter.alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("longer"))
-        level = level.withColumn("estimate", block_estimate()).withColumn(
-            "weighted", half + log_add(F.col("estimate"), F.col("longer")))
-        levels[depth] = stored(level.select("node", "zeros", "ones", "weighted", F.exp(
-            half + F.col("estimate") - F.col("weighted")).alias("own")), f"depth-{depth}")
-
-    # From the shortest context to the longest: what the contexts so far add up to, how much
-    # weight is left for longer ones, and the estimate that gets it if there are none.
-    estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
+        level = level.withColumn("estimate", log_estimate(F.col("zeros"), F.col("ones"), F.log))
+        most, gap = F.greatest("estimate", "longer"), F.abs(F.col("estimate") - F.col("longer"))
+        level = level.withColumn("weighted", half + most + F.log1p(F.exp(-gap)))
+        levels.insert(0, level.withColumn("own", F.exp(half + F.col("estimate") - F.col("weighted"))))
     mixed = levels[0].select("node", F.lit(0.0).alias("sum"), F.lit(1.0).alias("left"), estimate.alias("last"), "own")
-    for depth in range(1, DEPTH + 1):
+    for level in levels[1:]:
         above = mixed.select(F.col("node").alias("above"), "sum", "left", "last", F.col("own").alias("above_own"))
         seen = F.col("zeros") + F.col("ones") > 0
-        shorter = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
-        mixed = levels[depth].join(above.hint("merge"), shorter == F.col("above")).select(
+        mixed = level.join(above.hint("merge"), shorter == F.col("above")).select(
             "node",
             F.when(seen, F.col("sum") + F.col("left") * F.col("above_own") * F.col("last")).otherwise(F.col("sum")).alias("sum"),
             F.when(seen, F.col("left") * (1 - F.col("above_own"))).otherwise(F.col("left")).alias("left"),
             F.when(seen, estimate).otherwise(F.col("last")).alias("last"),
             F.when(seen, F.col("own")).otherwise(F.col("above_own")).alias("own"))
-    one = mixed.select("node", (F.col("sum") + F.col("left") * F.col("last")).alias("one"))
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return decisions(runs, "run").join(one.hint("merge"), "node").groupBy("run").agg(F.sum(F.log10(chance)).alias("value"))
+    return mixed
+
+
+def run_values(runs: DataFrame) -> DataFrame:
+    """``(run, value)``: the log10 probability of each run's last byte after the others.
+
+    ``runs`` has every run to be valued once, with its count ``n`` in the corpus, which may be 0.
+    """
+    groups = runs.count() // BRANCH_RUNS + 1
+
+    def by_branch(table: DataFrame, context: Column) -> GroupedData:
+        return table.withColumn("branch", F.pmod(F.xxhash64(context), F.lit(groups))).groupBy("branch")
+
+    grouped = by_branch(runs, F.shiftright("run", 8 * (DEPTH + 1 - BRANCH_DEPTH)))
+    mixed = mix_upper_levels(materialize(grouped.applyInArrow(branch_nodes, NODES)))
+    return grouped.cogroup(by_branch(mixed, F.shiftright("node", 8))).applyInArrow(branch_values, "run long, value double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -188,23 +302,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
     the log10 probability of the text's words and its end; ``base_score`` is that of a model which
     knows only how frequent each word is. Null and empty texts have just an end. Repeated rows
     count and are scored each time; other columns play no part. With nothing to learn from, every
-    binary decision is even.
+    binary decision is even. Words are told apart by 62-bit hashes.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "context-tree")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = docs.select("doc_id", "text", "held_out", F.pmod(
-        F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
-    path = os.path.join(folder, "seen")
-    blocks.groupBy("block").applyInArrow(list_block, SEEN).write.parquet(path)
-    seen = spark.read.schema(SEEN).parquet(path)
-
-    words = seen.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("value"))
-    tokens, distinct = words.agg(F.coalesce(F.sum("value"), F.lit(0)), F.count_if(F.col("value") > 0)).first()
-    runs = seen.where("run IS NOT NULL").groupBy("run").agg(F.sum("n").alias("n"))
-    values = seen.select("block", "word", "run").where("word IS NOT NULL").join(
-        words.withColumn("value", F.col("value").cast("double")).hint("merge"), "word").select("block", "word", "run", "value").union(
-        seen.select("block", "word", "run").where("run IS NOT NULL").join(run_values(runs, folder).hint("merge"), "run")
-        .select("block", "word", "run", "value"))
+    blocks = materialize(docs.select("doc_id", "text", "held_out").mapInArrow(bundle, "texts binary")
+                         .withColumn("block", F.monotonically_increasing_id()))
+    folder = run_dir(docs.sparkSession, "context-tree")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:  # takes less room than a checkpoint
+        table.write.parquet(os.path.join(folder, name))
+        return docs.sparkSession.read.schema(table.schema).parquet(os.path.join(folder, name))
+
+    seen = stored(blocks.mapInArrow(list_blocks, SEEN), "seen")
+    counts = stored(seen.groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    words, runs = counts.where(F.col("key") >= WORD), counts.where(F.col("key") < WORD)
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    values = words.select("key", F.col("n").cast("double").alias("value")).union(run_values(runs.withColumnRenamed("key", "run")))
+    # Stored tables compress well, so Spark would take them for small and broadcast them.
+    values = seen.select("block", "key").join(values.hint("merge"), "key").withColumn("value", F.col("value").cast("float"))
     scored = blocks.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(score_block, SCORES)
     base = F.col("word_score") - F.col("n_tokens") * math.log10(tokens + distinct + 1)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
