@@ -28,7 +28,7 @@ from pitwall.session import materialize, run_dir
 DEPTH = 5
 BRANCH_DEPTH = 3  # a branch has at most 2**24 runs: two more bytes of context and the byte after it
 BRANCH_RUNS = 1 << 18
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 32 << 20
 SLICE_BYTES = 1 << 20
 DOC_BITS = 15  # a block has fewer documents than this allows, so a run and its document fit 63 bits
 WORD = 1 << 62  # keys from here on are words, lower ones are byte runs
@@ -143,8 +143,12 @@ class Block:
             np.add.reduceat(learnt[self.word_places], self.word_starts, dtype=np.int64)])
 
     def _per_doc(self, values: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
-        repeated = np.repeat(values, np.diff(starts, append=len(places)))
-        return np.bincount(places, repeated, len(self.doc_ids))
+        """The sum, for each document, of the values of its keys; some keys at a time, to save memory."""
+        total, bounds = np.zeros(len(self.doc_ids)), np.append(starts, len(places))
+        for first in range(0, len(values), 1 << 14):
+            some = bounds[first:first + (1 << 14) + 1]
+            total += np.bincount(places[some[0]:some[-1]], np.repeat(values[first:first + (1 << 14)], np.diff(some)), len(total))
+        return total
 
     def scores(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         """One row per text, from the value of each key: the count of a word, the log10 probability of a run."""
