@@ -138,10 +138,13 @@ def keyless_lines(kept: DataFrame) -> DataFrame:
                        F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("table_name"))
 
 
-def warehouse_batch_rebuild(spark: SparkSession, folder: str,
-                            warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_batch_rebuild(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+                            extract: DataFrame | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the extract and publish it.
 
+    The extract is the table in ``folder``, or ``extract``, such as what
+    :func:`pitwall.sources.extract.read_extract_csv` reads from the project's CSV files.
+
     Dimensions are written first (as concurrent jobs, they are independent), then
     the facts, to a fresh version folder; the tables are audited there,
     and published by writing the state table last, which also clears the scrape
@@ -150,7 +153,7 @@ def warehouse_batch_rebuild(spark: SparkSession, folder: str,
     """
     root = warehouse_dir or os.path.join(shared_dir(spark), "warehouse")
     version = new_version(root)
-    kept = _kept(spark, folder)
+    kept = kept_rows(extract) if extract is not None else _kept(spark, folder)
 
     def stored_table(t: str) -> DataFrame:
         return spark.read.schema(STORED_TABLES[t][1]).parquet(os.path.join(version, f"{t}.parquet"))

@@ -7,7 +7,10 @@ pit-stop outlier guard that runs before every batch table is built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import (blank_to_null, read_bigint, read_date, read_double, read_int,
@@ -38,16 +41,41 @@ EXTRACT_TYPES: list[tuple[str, str]] = [
 PIT_LIMIT_MS = 999999
 
 
+def _file_columns(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files by the column names in their header line; only that line is read."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = pool.map(lambda file: tuple(spark.read.csv(file, header=True, escape='"').columns), files)
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for file, columns in zip(files, headers):
+            groups.setdefault(columns, []).append(file)
+    return groups
+
+
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The extract straight from its headed CSV, every column as text.
+    """The extract straight from its headed CSV files, every column as text.
+
+    A quoted field may hold commas, doubled quotes and line breaks. Values stay as written, also
+    ``\\N`` (sessions tell it apart from an empty field); only an empty field is null. Columns are
+    found by name, so each file may order them in its own way; one that no file has is left out.
 
-    ``\\N`` is left as text (sessions tell it apart from an empty field). CSV
-    carries no line number, so ``line_no`` is the scan order: Spark's increasing
-    id rises with the offset inside each split and with the split index, so it
-    orders rows without numbering them densely (no single-partition window).
+    ``line_no`` counts the records of all files from 1, in the order of the file names. Since a
+    record can span lines, one task reads a whole file, in order; large extracts should come as many
+    files. The numbers need one row per file to be put together: its count of records.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, nullValue="", escape='"')
-    return raw.withColumn("line_no", F.monotonically_increasing_id())
+    parts = []
+    for columns, files in _file_columns(spark, spark.read.text(path).inputFiles()).items():
+        schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in columns)
+        raw = spark.read.schema(schema).csv(files, header=True, multiLine=True, escape='"', nullValue="", emptyValue="")
+        parts.append(raw.select(*[f"`{c}`" for c, _ in EXTRACT_TYPES if c in columns and c != "line_no"],
+                                F.col("_metadata.file_path").alias("__file"),
+                                F.monotonically_increasing_id().alias("__at")))
+    records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    # Ids rise by one from record to record of a file, whichever task reads it.
+    sizes = records.groupBy("__file").agg(F.min("__at").alias("__first"), F.count("*").alias("__n"))
+    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__file", (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    return records.join(F.broadcast(starts), "__file").select(
+        (F.col("__at") + F.col("__shift")).alias("line_no"), *[c for c in records.columns if not c.startswith("__")])
 
 
 def typed_value(name: str, kind: str, c: Column | None = None) -> Column:
