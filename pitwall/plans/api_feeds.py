@@ -3,7 +3,7 @@ laps and pit stops into typed rows, and derive the per-driver feed metrics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import (feed_clock_ms, read_bigint, read_date, read_double, read_int,
@@ -184,6 +184,11 @@ def _result_columns(res: Column) -> list[Column]:
 
 def race_results_by_round(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per result of each by-round results response, with the race header."""
+    return round_results(spark, folder).drop("constructorId")
+
+
+def round_results(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`race_results_by_round`, with the constructor's text reference too."""
     p = payloads_of(spark, folder, "results", by_round=True)
     races = api.parse(p, api.RESULTS_SCHEMA)["RaceTable"]["Races"]
     first = p.select("series", "season", "round", _first(races).alias("r")).filter(
@@ -191,7 +196,8 @@ def race_results_by_round(spark: SparkSession, folder: str) -> DataFrame:
     rows = first.select("series", "season", "round", "r",
                         F.posexplode(F.col("r.Results")).alias("pos", "res"))
     return rows.select("series", "season", "round", *race_header(F.col("r")),
-                       (F.col("pos") + 1).alias("result_index"), *_result_columns(F.col("res")))
+                       (F.col("pos") + 1).alias("result_index"), *_result_columns(F.col("res")),
+                       F.col("res.Constructor.constructorId").alias("constructorId"))
 
 
 def race_results_by_season(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,3 +395,54 @@ def circuit_elevation_enrich(spark: SparkSession, folder: str) -> DataFrame:
                  .agg(F.max_by("elevation", "fetched_at").alias("elevation")))
     out = circuits.join(per_point, ["lat", "lng"], "inner").filter(F.col("elevation").isNotNull())
     return out.select("circuitName", "lat", "lng", "elevation")
+
+
+# ---------------------------------------------------------------- standings against results
+
+def _results_so_far(stated: DataFrame, results: DataFrame) -> DataFrame:
+    """``stated`` rows with the sums of ``results`` of their entity up to their round.
+
+    Both go into one table, so that rounds without a result of their own get their sums too. A
+    window holds one entity's season.
+    """
+    so_far = (Window.partitionBy("series", "season", "entity_id").orderBy("round")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    both = stated.unionByName(results, allowMissingColumns=True)
+    return both.select(
+        "*", F.coalesce(F.sum("points").over(so_far), F.lit(0.0)).alias("result_points"),
+        F.count_if(F.col("positionText") == "1").over(so_far).cast("int").alias("result_wins")).where("kind IS NOT NULL")
+
+
+def _missing_rounds(spark: SparkSession, folder: str, stated: DataFrame, results: DataFrame) -> DataFrame:
+    """Per round with standings, how many calendar rounds up to it have no results."""
+    key = ["series", "season", "round"]
+    calendar = flatten_api_races(spark, folder).select(key).where("round IS NOT NULL").distinct()
+    missing = calendar.join(results.select(key).distinct(), key, "left_anti").withColumn("missing", F.lit(1))
+    rounds = stated.select(key).distinct().join(missing, key, "full")
+    so_far = Window.partitionBy("series", "season").orderBy("round")
+    return rounds.select(*key, F.coalesce(F.sum("missing").over(so_far), F.lit(0)).cast("int").alias("missing_rounds"))
+
+
+def championship_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stated championship standing beside the sums of the results that it should follow from.
+
+    ``points_gap`` is what the standing has more than the results so far; ``missing_rounds``
+    counts the rounds whose absence may explain it.
+    """
+    results = round_results(spark, folder)
+    sides = [
+        ("driver", driver_standings_by_round(spark, folder), F.col("driverId"), "driverId"),
+        ("constructor", constructor_standings_by_round(spark, folder), F.col("constructorId"), "constructorId")]
+    parts = []
+    for kind, standings, entity, result_entity in sides:
+        stated = standings.select(F.lit(kind).alias("kind"), "series", "season", "round", entity.alias("entity_id"),
+                                  F.col("points").alias("stated_points"), F.col("wins").alias("stated_wins"))
+        earned = results.where(F.col(result_entity).isNotNull()).select(
+            "series", "season", "round", F.col(result_entity).alias("entity_id"), "points", "positionText")
+        parts.append(_results_so_far(stated, earned))
+    rows = parts[0].unionByName(parts[1])
+    missing = _missing_rounds(spark, folder, rows, results)
+    return rows.join(missing, ["series", "season", "round"], "left").select(
+        "kind", "series", "season", "round", "entity_id", "stated_points", "result_points",
+        (F.col("stated_points") - F.col("result_points")).alias("points_gap"), "stated_wins", "result_wins",
+        F.coalesce("missing_rounds", F.lit(0)).alias("missing_rounds"))

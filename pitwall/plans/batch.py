@@ -8,13 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.audit import integrity_audit
 from pitwall.plans import star
 from pitwall.session import shared_dir
 from pitwall.sources.extract import kept_rows, typed_extract
 from pitwall.sources.tables import read_table
-from pitwall.sources.warehouse import (BATCH_NAMES, STORED_FOREIGN_KEYS, STORED_TABLES, conform,
-                                       new_version, publish, write_version)
+from pitwall.sources.warehouse import BATCH_NAMES, STORED_TABLES, State, Warehouse, audit, conform, write_tables
 
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,31 +144,28 @@ def warehouse_batch_rebuild(spark: SparkSession, folder: str, warehouse_dir: str
     :func:`pitwall.sources.extract.read_extract_csv` reads from the project's CSV files.
 
     Dimensions are written first (as concurrent jobs, they are independent), then
-    the facts, to a fresh version folder; the tables are audited there,
-    and published by writing the state table last, which also clears the scrape
-    high-water mark so the next scrape is a full one. A failed audit publishes
-    nothing. Returns one row per table with its row count.
+    the facts, to a fresh folder; the tables are audited there, and put in force by
+    the state written last, which also clears the scrape high-water mark so the next
+    scrape is a full one. A failed audit publishes nothing. Returns one row per table
+    with its row count.
     """
-    root = warehouse_dir or os.path.join(shared_dir(spark), "warehouse")
-    version = new_version(root)
+    warehouse = Warehouse(spark, warehouse_dir or os.path.join(shared_dir(spark), "warehouse"), folder)
+    version = warehouse.new_folder()
     kept = kept_rows(extract) if extract is not None else _kept(spark, folder)
-
-    def stored_table(t: str) -> DataFrame:
-        return spark.read.schema(STORED_TABLES[t][1]).parquet(os.path.join(version, f"{t}.parquet"))
-
     built = build_dimensions(kept)
     facts = ("wh_driver_standings", "wh_constructor_standings")
-    write_version({t: df for t, df in built.items() if t not in facts}, version, parallel=4)
-    write_version({"wh_race_results": build_results(kept, stored_table("wh_locations")),
-                   **{t: built[t] for t in facts}}, version, parallel=3)
-    keyless_lines(kept).write.mode("overwrite").parquet(os.path.join(version, "_rejects"))
-    stored = {t: stored_table(t) for t in STORED_TABLES}
-    pks = {t: STORED_TABLES[t][0] for t in STORED_TABLES}
-    problems = integrity_audit(stored, pks, STORED_FOREIGN_KEYS)
-    if problems.limit(1).count() > 0:
-        problems.write.mode("overwrite").parquet(os.path.join(version, "_audit"))
+    paths = write_tables({t: df for t, df in built.items() if t not in facts}, version, parallel=4)
+    locations = spark.read.schema(STORED_TABLES["wh_locations"][1]).parquet(*paths["wh_locations"])
+    paths |= write_tables({"wh_race_results": build_results(kept, locations), **{t: built[t] for t in facts}},
+                          version, parallel=3)
+    keyless_lines(kept).write.parquet(os.path.join(version, "_rejects"))
+    state = State(warehouse.state().version + 1, None, paths)
+    stored = warehouse.tables(state)
+    problems = audit(stored)
+    if not problems.isEmpty():
+        problems.write.parquet(os.path.join(version, "_audit"))
         raise ValueError(f"integrity audit failed; report written to {version}/_audit")
-    publish(spark, root, version, mark=None)
+    warehouse.commit(state)
     counts = None
     for name, table in BATCH_NAMES.items():
         one = stored[table].agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

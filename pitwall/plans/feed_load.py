@@ -18,7 +18,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from pitwall.operators.merge import absent, get_or_create, lookup_id
 from pitwall.session import run_dir
 from pitwall.sources import feed
 from pitwall.sources.tables import read_table
-from pitwall.sources.warehouse import STORED_TABLES, _exists, conform, empty_table
+from pitwall.sources.warehouse import STORED_TABLES, _exists, conform, stored_tables
 
 MESSAGE_ORDER = ["partition", "offset", "race_index"]
 RACE_PAIRS = [("raceName", "name"), ("round", "round"), ("date", "date")]
@@ -36,23 +35,6 @@ DRIVER_KEY = ["name", "surname", "dob", "nationality"]
 SESSION_TYPES = ["fp1", "fp2", "fp3", "quali"]
 
 
-def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The current warehouse tables, conformed to their stored types.
-
-    Only the constructor standings may not be there yet; any other missing table is an error,
-    since all its members would be created anew.
-    """
-    out = {}
-    for table in STORED_TABLES:
-        try:
-            out[table] = conform(read_table(spark, folder, table, STORED_TABLES[table][1]), table)
-        except AnalysisException as err:
-            if table != "wh_constructor_standings" or err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            out[table] = empty_table(spark, table)
-    return out
-
-
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_messages")
 
@@ -64,6 +46,13 @@ def _last_race_times(races: DataFrame) -> DataFrame:
             .select(F.col("raceName").alias("name"), "round", "date", "time"))
 
 
+def race_time_log(race_objects: DataFrame) -> DataFrame:
+    """The last race object of each race, reduced to its start time and its place among the messages."""
+    return (race_objects.groupBy("raceName", "round", "date")
+            .agg(F.max(F.struct(*MESSAGE_ORDER, "time")).alias("last"))
+            .select("raceName", "round", "date", "last.*"))
+
+
 def ensure_races(races: DataFrame, sessions: DataFrame, race_objects: DataFrame
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Insert races the feed names but the table lacks, each with four empty sessions.
@@ -302,13 +291,15 @@ def standings_of(table: str, t: dict[str, DataFrame], standings: DataFrame, head
 
 
 def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage = no_stage,
-                   earlier_races: DataFrame | None = None) -> FeedLoad:
+                   earlier_races: DataFrame | None = None, earlier_times: DataFrame | None = None) -> FeedLoad:
     """Apply every step to ``msgs``; dimensions come first, facts last.
 
     ``stage`` receives each decoded input, each finished dimension (under its
     table name) and each fact's new rows (as ``added_<table>``).
     ``earlier_races`` are race objects of messages already applied, used only to
-    find the race header of standings that arrive after their race.
+    find the race header of standings that arrive after their race. ``earlier_times`` is their
+    :func:`race_time_log`; a start time from it stands if its message comes later than those in
+    ``msgs``, so the times do not depend on which messages come together.
     """
     race_objects = stage("_race_objects", feed.race_rows(msgs))
     results = stage("_results", feed.result_rows(msgs, keep_flags=True))
@@ -316,7 +307,10 @@ def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage =
     t = dict(tables)
     added: dict[str, DataFrame] = {}
     races, sessions, added["wh_races"] = ensure_races(t["wh_races"], t["wh_sessions"], race_objects)
-    dims = {"wh_races": refresh_race_time(races, race_objects), "wh_sessions": sessions}
+    times = race_time_log(race_objects)
+    if earlier_times is not None:
+        times = times.unionByName(earlier_times)
+    dims = {"wh_races": refresh_race_time(races, times), "wh_sessions": sessions}
     dims["wh_drivers"], added["wh_drivers"] = ensure_drivers(t["wh_drivers"], results, standings)
     dims["wh_constructors"], added["wh_constructors"] = ensure_constructors(
         t["wh_constructors"], results, standings)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import checksum_id, hash_key, json_key_text, key_seed
 from pitwall.operators.audit import integrity_audit
-from pitwall.plans.feed_load import stored_tables
-from pitwall.sources.warehouse import STORED_FOREIGN_KEYS, STORED_TABLES
+from pitwall.sources.warehouse import STORED_FOREIGN_KEYS, STORED_TABLES, stored_tables
 
 DRIVER_KEY = ["name", "surname", "dob", "nationality"]
 AUDITED = ["wh_drivers", "wh_constructors", "wh_circuits", "wh_locations", "wh_statuses",

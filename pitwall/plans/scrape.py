@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pitwall.sources import api
 from pitwall.sources.feed import (CONSTRUCTOR_STANDINGS_TOPIC, DRIVER_STANDINGS_TOPIC,
                                   RESULTS_TOPIC)
 from pitwall.sources.tables import read_table
-from pitwall.sources.warehouse import publish, read_state
+from pitwall.sources.warehouse import Warehouse
 
 DEFAULT_MARK = dt.date(2025, 9, 30)
 DEFAULT_AS_OF = dt.date(2026, 8, 15)
@@ -34,6 +35,7 @@ BACKFILL_FIRST_ROUND = 13
 ROUNDS_PER_SEASON = 24
 
 RACE_KEY = ["series", "season", "round"]
+CIRCUIT = ["circuitName", "lat", "lng", "locality", "country"]
 
 
 def _date(d: dt.date | None) -> Column:
@@ -205,11 +207,11 @@ def result_messages(results: DataFrame, average: DataFrame, pits: DataFrame,
         _text(F.col("raceName")).alias("raceName"), _text(F.col("date")).alias("date"),
         F.when(F.col("time").isNotNull(), F.concat(F.col("time"), F.lit("Z")))
         .otherwise(F.lit("N/A")).alias("time"),
-        F.struct(_text(F.col("circuitName")).alias("circuitName"),
-                 F.struct(_text(F.col("lat")).alias("lat"), _text(F.col("lng")).alias("long"),
-                          _text(F.col("locality")).alias("locality"),
-                          _text(F.col("country")).alias("country")).alias("location"))
-        .alias("circuit"),
+        F.when(F.array_size(F.array_compact(F.array(*[F.col(c).cast("string") for c in CIRCUIT]))) > 0, F.struct(
+            _text(F.col("circuitName")).alias("circuitName"),
+            F.struct(_text(F.col("lat")).alias("lat"), _text(F.col("lng")).alias("long"),
+                     _text(F.col("locality")).alias("locality"),
+                     _text(F.col("country")).alias("country")).alias("location"))).alias("circuit"),
         F.transform("rs", lambda x: x["r"]).alias("results"))
     packed = races.join(packing, RACE_KEY, "inner")
     msgs = (packed.groupBy("series", "season", "message_no")
@@ -269,23 +271,13 @@ def selected_rounds(spark: SparkSession, folder: str, mark: dt.date | None,
     return full.unionByName(incr).distinct()
 
 
-def scrape_and_publish(spark: SparkSession, folder: str, mark: dt.date | None = DEFAULT_MARK,
-                       as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None,
-                       warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the chosen rounds' results and standings as topic messages, then move the mark.
-
-    Messages are written (as the offline form of the three topics) before the
-    state file with the new mark, so a failure leaves the old mark in place and
-    the next run republishes. Rejected responses are written beside them.
-    Returns one row per published race or round and topic.
+def publish_rounds(spark: SparkSession, folder: str, mark: dt.date | None, as_of: dt.date, out_dir: str,
+                   send: Callable[[DataFrame], None] | None = None) -> tuple[DataFrame, dt.date | None]:
+    """Write the chosen rounds' messages, and return them with the mark that may now be stored.
 
-    With ``warehouse_dir`` the mark is the one in that warehouse's state, which a rebuild
-    clears; ``mark`` then counts only before the first publish.
+    Messages go to files by topic, which are then handed to ``send``, for example to put them on a
+    broker. Rejected responses are written beside them.
     """
-    state = read_state(spark, warehouse_dir) if warehouse_dir else None
-    if state:
-        mark = state["last_scraped_race_date"]
-    out_dir = out_dir or run_dir(spark, "scrape")
     chosen = selected_rounds(spark, folder, mark, as_of)
     has_data = api_feeds.nonempty_payloads(spark, folder).filter(
         F.col("round").isNotNull() & F.col("has_data")).select(*RACE_KEY, "resource")
@@ -310,12 +302,30 @@ def scrape_and_publish(spark: SparkSession, folder: str, mark: dt.date | None =
     all_msgs.write.mode("overwrite").partitionBy("topic").parquet(topics)
     api.rejects(read_table(spark, folder, "api_responses")).write.mode("overwrite").parquet(
         os.path.join(out_dir, "rejects"))
-    new_mark = advance_watermark(spark, folder, mark, as_of)
-    new_mark.write.mode("overwrite").parquet(os.path.join(out_dir, "state"))
-    if warehouse_dir:
-        stored = spark.read.parquet(os.path.join(out_dir, "state")).first()["new_mark"]
-        publish(spark, warehouse_dir, state and state["version"], stored)
     written = spark.read.schema(all_msgs.schema).parquet(topics)  # there may be no file
+    if send:
+        send(written)
+    return written, advance_watermark(spark, folder, mark, as_of).first()["new_mark"]
+
+
+def scrape_and_publish(spark: SparkSession, folder: str, mark: dt.date | None = DEFAULT_MARK,
+                       as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None,
+                       warehouse_dir: str | None = None, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Publish the chosen rounds' results and standings as topic messages, then move the mark.
+
+    Messages are written, and delivered by ``send`` if given, before the state with the new mark.
+    So a failure leaves the old mark in place and the next run republishes.
+    Returns one row per published race or round and topic.
+
+    With ``warehouse_dir`` the mark is the one in that warehouse's state, which a rebuild
+    clears; ``mark`` then counts only before the first state.
+    """
+    out_dir = out_dir or run_dir(spark, "scrape")
+    warehouse = Warehouse(spark, warehouse_dir or out_dir, folder)
+    if warehouse.number():
+        mark = warehouse.state().high_water_mark
+    written, new_mark = publish_rounds(spark, folder, mark, as_of, out_dir, send)
+    warehouse.commit(replace(warehouse.state(), high_water_mark=new_mark))
     return written.select("topic", "series", "season", F.explode("rounds").alias("round"),
                           "message_no")
 

@@ -1,21 +1,26 @@
-"""Warehouse table names, keys and column types, and versioned storage.
+"""Warehouse table names, keys and column types, and the stored state that all jobs share.
 
-Plain Parquet cannot be updated in place or atomically, so each publish writes a
-complete set of tables to a new version folder (parents first) and then writes
-the small state table that names the current version and the scrape high-water
-mark. Readers follow the state table; a failed write never becomes visible.
+Plain Parquet cannot be updated in place or atomically. So each job writes changed tables to new
+folders, parents first, has them audited, and then adds one state: a row that lists the folders of
+every table, the version and the scrape's high-water mark. Readers follow the latest complete
+state. A job that stops before that write leaves the old state, and all it refers to, as it was.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from dataclasses import replace as changed
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.audit import ForeignKey
+from pitwall.operators.audit import ForeignKey, integrity_audit
+from pitwall.sources.tables import read_table
 
 # Stored table name -> (primary key, column types), in load order (parents first).
 STORED_TABLES: dict[str, tuple[str, str]] = {
@@ -88,6 +93,23 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], STORED_TABLES[table][1])
 
 
+def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The warehouse tables in ``folder``, conformed to their stored types.
+
+    Only the constructor standings may not be there yet; any other missing table is an error,
+    since all its members would be created anew.
+    """
+    out = {}
+    for table, (_, ddl) in STORED_TABLES.items():
+        try:
+            out[table] = conform(read_table(spark, folder, table, ddl), table)
+        except AnalysisException as err:
+            if table != "wh_constructor_standings" or err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            out[table] = empty_table(spark, table)
+    return out
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -95,43 +117,104 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def new_version(root: str) -> str:
-    return os.path.join(root, "versions", uuid.uuid4().hex)
-
-
-def write_version(tables: dict[str, DataFrame], version_dir: str, parallel: int = 1) -> None:
-    """Write the given tables under ``version_dir``.
+def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 1) -> dict[str, list[str]]:
+    """Write the given tables under ``folder`` and return the folders of each.
 
     With ``parallel`` > 1 the writes are submitted as concurrent Spark jobs; pass
     only tables that do not depend on each other (all dimensions, then the facts).
     """
-    ordered = [t for t in STORED_TABLES if t in tables]
-
-    def write(table: str) -> None:
-        tables[table].write.mode("overwrite").parquet(os.path.join(version_dir, f"{table}.parquet"))
-
-    if parallel <= 1 or len(ordered) <= 1:
-        for table in ordered:
-            write(table)
-        return
+    paths = {t: os.path.join(folder, f"{t}.parquet") for t in STORED_TABLES if t in tables}
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for future in [pool.submit(write, t) for t in ordered]:
+        for future in [pool.submit(tables[t].write.parquet, path) for t, path in paths.items()]:
             future.result()
-
-
-def publish(spark: SparkSession, root: str, version_dir: str | None, mark=None) -> None:
-    """Write the state table last: it names the current version and the high-water mark."""
-    state = spark.createDataFrame([(version_dir, mark)], "version string, last_scraped_race_date date")
-    state = state.withColumn("written_at", F.current_timestamp())
-    state.write.mode("overwrite").parquet(os.path.join(root, "state"))
-
-
-def read_state(spark: SparkSession, root: str) -> Row | None:
-    """The state row (``version``, ``last_scraped_race_date``), or None before the first publish."""
-    path = os.path.join(root, "state")
-    return spark.read.parquet(path).first() if _exists(spark, path) else None
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    state = read_state(spark, root)
-    return state and state["version"]
+    return {t: [path] for t, path in paths.items()}
+
+
+@dataclass(frozen=True)
+class State:
+    """What is in force: how often the tables were replaced, the scrape's mark, and each table's folders."""
+    version: int = 0
+    high_water_mark: dt.date | None = None
+    tables: dict[str, list[str]] | None = None
+
+
+STATE = "version bigint, high_water_mark date, tables map<string, array<string>>"
+
+
+class Warehouse:
+    """The stored warehouse under ``root``; before its first state, the tables in ``folder`` count."""
+
+    def __init__(self, spark: SparkSession, root: str, folder: str):
+        self.spark, self.root, self.folder = spark, root, folder
+
+    def _numbers(self, marker: str = "") -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        found = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "states", "state-*", marker))
+        fs = found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = (s.getPath().getParent() if marker else s.getPath() for s in fs.globStatus(found) or [])
+        return sorted(int(f.getName().removeprefix("state-")) for f in folders)
+
+    def number(self) -> int:
+        """The number of the state in force; 0 before the first."""
+        return max(self._numbers("_SUCCESS"), default=0)
+
+    def state(self, number: int | None = None) -> State:
+        number = self.number() if number is None else number
+        if not number:
+            return State()
+        row = self.spark.read.schema(STATE).parquet(os.path.join(self.root, "states", f"state-{number}")).first()
+        return State(*row)
+
+    def commit(self, state: State) -> None:
+        """Put ``state`` in force; this is the last write of a job.
+
+        Two jobs that end at once can't both write the same number; the later one fails.
+        """
+        number = max(self._numbers(), default=0) + 1
+        row = self.spark.createDataFrame([(state.version, state.high_water_mark, state.tables)], STATE)
+        row.coalesce(1).write.parquet(os.path.join(self.root, "states", f"state-{number}"))
+
+    def tables(self, state: State | None = None) -> dict[str, DataFrame]:
+        """All tables of a state, by default the one in force, with their stored types."""
+        paths = (state or self.state()).tables
+        if paths is None:
+            return stored_tables(self.spark, self.folder)
+        return {t: conform(self.spark.read.schema(ddl).parquet(*paths[t]), t) if paths.get(t)
+                else empty_table(self.spark, t) for t, (_, ddl) in STORED_TABLES.items()}
+
+    def paths(self) -> dict[str, list[str]]:
+        """The folders of each table in force."""
+        given = {t: [os.path.join(self.folder, f"{t}.parquet")] for t in STORED_TABLES}
+        return self.state().tables or {t: p for t, p in given.items() if _exists(self.spark, p[0])}
+
+    def new_folder(self) -> str:
+        return os.path.join(self.root, "versions", uuid.uuid4().hex)
+
+    def check(self, new: dict[str, DataFrame], old: dict[str, DataFrame], folder: str) -> None:
+        """Raise if ``new`` tables violate keys where the ``old`` ones did not; ``folder`` gets the report."""
+        problems = audit(new)
+        if problems.isEmpty() or (problems := problems.exceptAll(audit(old))).isEmpty():
+            return
+        problems.write.parquet(os.path.join(folder, "_audit"))
+        raise ValueError(f"integrity audit failed; report written to {folder}/_audit")
+
+    def replace(self, *steps: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store new versions of some tables, parents in the first step, and put them in force.
+
+        Returns them as stored. Violations that the old tables did not have stop the run, and the
+        old tables stay in force.
+        """
+        old, state, folder = self.tables(), self.state(), self.new_folder()
+        paths: dict[str, list[str]] = {}
+        for step in steps:
+            paths |= write_tables({t: conform(df, t) for t, df in step.items()}, folder, parallel=4)
+        state = changed(state, version=state.version + 1, tables=self.paths() | paths)
+        new = self.tables(state)
+        self.check(new, old, folder)
+        self.commit(state)
+        return {t: new[t] for t in paths}
+
+
+def audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """All violations of the warehouse's primary and foreign keys."""
+    return integrity_audit(tables, {t: key for t, (key, _) in STORED_TABLES.items()}, STORED_FOREIGN_KEYS)

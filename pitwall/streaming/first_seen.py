@@ -1,17 +1,19 @@
 """Streaming first-seen ledger of driver references.
 
-Each micro-batch reduces its driver references to the earliest occurrence per
-reference and folds them into the ledger version of the previous batch with a
-``min``; the ledger is versioned per batch, so a retried batch rewrites its
-version from the same input and a replay adds nothing.
+The earliest occurrence of each reference is kept in Spark's streaming state. A micro-batch writes
+only references that are new, or that it has an earlier message of, to a folder of its own, which a retried
+batch rewrites. A reader takes the earliest row of each reference.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitwall.session import run_dir
 from pitwall.sources import feed
@@ -41,24 +43,44 @@ def earliest(refs: DataFrame) -> DataFrame:
         F.col("f.first_offset").alias("first_offset"))
 
 
-class LedgerUpdater:
+PLACE = "micros long, first_topic string, first_partition int, first_offset long"
+
+
+def earlier_than_known(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest occurrence of one reference, if it is earlier than the one in ``state``."""
+    known = tuple(state.get) if state.exists else None
+    first = min([*filter(None, [known]), *(row for batch in batches for row in batch.drop(columns="driverRef").itertuples(
+        index=False, name=None))])
+    if first != known:
+        state.update(first)
+        yield pd.DataFrame([(*key, *first)], columns=["driverRef", *(c.split()[0] for c in PLACE.split(", "))])
+
+
+def news(msgs: DataFrame) -> DataFrame:
+    """A stream of ledger rows: each reference when it first appears, or appears with an earlier message."""
+    places = driver_references(msgs).select(
+        "driverRef", F.unix_micros("timestamp").alias("micros"), F.col("topic").alias("first_topic"),
+        F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"))
+    found = places.groupBy("driverRef").applyInPandasWithState(
+        earlier_than_known, f"driverRef string, {PLACE}", PLACE, "append", GroupStateTimeout.NoTimeout)
+    return found.select("driverRef", F.timestamp_micros("micros").alias("first_timestamp"), "first_topic",
+                        "first_partition", "first_offset")
+
+
+class Ledger:
+    """The ledger's folder; called with what is new in a batch, it stores that."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
     def path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"batch={batch_id}")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        refs = driver_references(batch).select(
-            "driverRef", F.col("timestamp").alias("first_timestamp"), F.col("topic").alias("first_topic"),
-            F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"))
-        done = [k for k in self.finished() if k < batch_id]
-        if done:
-            refs = refs.unionByName(self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path(done[-1])))
-        earliest(refs).write.mode("overwrite").parquet(self.path(batch_id))
+    def __call__(self, found: DataFrame, batch_id: int) -> None:
+        found.write.mode("overwrite").parquet(self.path(batch_id))
 
     def finished(self) -> list[int]:
-        """Batches whose ledger is complete: Spark marks a finished write with ``_SUCCESS``."""
+        """Batches that are complete: Spark marks a finished write with ``_SUCCESS``."""
         jvm = self.spark.sparkContext._jvm
         found = jvm.org.apache.hadoop.fs.Path(self.root, "batch=*/_SUCCESS")
         fs = found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,7 +90,7 @@ class LedgerUpdater:
         done = self.finished()
         if not done:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path(done[-1]))
+        return earliest(self.spark.read.schema(LEDGER_SCHEMA).parquet(*map(self.path, done)))
 
 
 def first_seen_drivers(spark: SparkSession, folder: str, runs: int = 2,
@@ -79,11 +101,11 @@ def first_seen_drivers(spark: SparkSession, folder: str, runs: int = 2,
     call starts anew.
     """
     work = work_dir or run_dir(spark, "first-seen")
-    updater = LedgerUpdater(spark, os.path.join(work, "ledger"))
+    ledger = Ledger(spark, os.path.join(work, "ledger"))
     source = os.path.join(folder, "feed_messages.parquet")
     for _ in range(runs):
-        query = (landed_topics(spark, source).writeStream.foreachBatch(updater)
+        query = (news(landed_topics(spark, source)).writeStream.foreachBatch(ledger)
                  .option("checkpointLocation", os.path.join(work, "checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-    return updater.latest()
+    return ledger.latest()

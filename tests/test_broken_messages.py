@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pitwall.functions import read_double
-from pitwall.plans.feed_load import stored_tables
+from pitwall.sources.warehouse import stored_tables
 from pitwall.sources import api, feed
 from pitwall.streaming.topics import landed_topics
 

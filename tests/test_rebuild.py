@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pitwall.plans.batch import warehouse_batch_rebuild
-from pitwall.sources.warehouse import STORED_TABLES, current_version
+from pitwall.sources.warehouse import STORED_TABLES, State, Warehouse
 
 
 def _tables(spark, root):
-    version = current_version(spark, root)
-    assert version is not None
-    return {t: sorted(tuple(r) for r in spark.read.parquet(os.path.join(version, f"{t}.parquet"))
-                      .collect()) for t in STORED_TABLES}
+    tables = Warehouse(spark, root, "").tables()
+    return {t: sorted(map(tuple, tables[t].collect()), key=str) for t in STORED_TABLES}
 
 
 def test_rebuild_twice_gives_identical_tables(spark, small, scratch):
@@ -29,7 +28,8 @@ def test_rebuild_twice_gives_identical_tables(spark, small, scratch):
     assert sorted(ids) == list(range(len(ids)))
 
 
-def test_rebuild_clears_the_high_water_mark(spark, small, scratch):
+def test_rebuild_raises_the_version_and_clears_the_mark(spark, small, scratch):
+    warehouse = Warehouse(spark, scratch, small)
+    warehouse.commit(State(4, dt.date(2025, 1, 1)))
     warehouse_batch_rebuild(spark, small, warehouse_dir=scratch)
-    state = spark.read.parquet(os.path.join(scratch, "state")).first()
-    assert state.last_scraped_race_date is None
+    assert (warehouse.state().version, warehouse.state().high_water_mark) == (5, None)

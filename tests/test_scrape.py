@@ -9,7 +9,8 @@ import os
 import pytest
 
 from pitwall.plans import scrape
-from pitwall.sources.warehouse import publish, read_state
+from pitwall.sources.warehouse import State, Warehouse
+from pitwall.streaming.topics import land_messages
 
 BASE = "https://example.test/api/"
 T0 = dt.datetime(2026, 1, 1)
@@ -120,13 +121,32 @@ def test_a_failing_request_does_not_stop_the_others(spark):
 
 
 def test_scrape_takes_and_moves_the_mark_of_the_warehouse(spark, season, scratch):
-    root = os.path.join(scratch, "warehouse")
-    publish(spark, root, "v1", dt.date(2026, 1, 10))
-
-    def run():
-        return scrape.scrape_and_publish(spark, season, as_of=dt.date(2025, 3, 15), warehouse_dir=root).count()
-
-    assert run() == 0 and read_state(spark, root)["last_scraped_race_date"] == dt.date(2026, 1, 10)
-    publish(spark, root, "v2", None)  # as a rebuild does
-    assert run() == 2
-    assert tuple(read_state(spark, root))[:2] == ("v2", dt.date(2025, 3, 1))
+    warehouse = Warehouse(spark, scratch, season)
+    warehouse.commit(State(1, dt.date(2026, 1, 10)))
+
+    def run(**options):
+        return scrape.scrape_and_publish(spark, season, as_of=dt.date(2025, 3, 15), warehouse_dir=scratch, **options).count()
+
+    assert run() == 0 and warehouse.state() == State(1, dt.date(2026, 1, 10))
+    warehouse.commit(State(2))  # as a rebuild does
+
+    def broken(messages):
+        raise OSError("the broker doesn't answer")
+
+    with pytest.raises(OSError):
+        run(send=broken)
+    assert warehouse.state() == State(2)
+    inbox = os.path.join(scratch, "inbox")
+    assert run(send=lambda messages: land_messages(messages, inbox)) == 2
+    assert warehouse.state() == State(2, dt.date(2025, 3, 1))
+    got = [tuple(r) for r in spark.read.parquet(inbox).select("topic", "partition", "offset").collect()]
+    assert got == [("race_results_topic", 0, 0)]
+
+
+def test_an_unfinished_state_does_not_count(spark, season, scratch):
+    warehouse = Warehouse(spark, scratch, season)
+    warehouse.commit(State(3))
+    os.makedirs(os.path.join(scratch, "states", "state-2"))  # a write that was cut short
+    assert warehouse.state() == State(3)
+    warehouse.commit(State(4))
+    assert warehouse.state() == State(4) and warehouse.number() == 3

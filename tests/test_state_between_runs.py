@@ -9,7 +9,7 @@ import os
 from pitwall.plans import feed_load
 from pitwall.sources import feed
 from pitwall.streaming.consume import WarehouseLoader
-from pitwall.streaming.first_seen import first_seen_drivers
+from pitwall.streaming.first_seen import Ledger, first_seen_drivers
 
 NOW = dt.datetime(2026, 1, 1)
 DRIVER = {"driverId": "d1", "givenName": "A", "familyName": "B", "dateOfBirth": "1990-01-02", "nationality": "X"}
@@ -55,3 +55,26 @@ def test_the_ledger_goes_on_in_its_folder(spark, scratch):
         spark.createDataFrame(rows, feed.MESSAGE_SCHEMA).write.mode("append").parquet(inbox)
         got = first_seen_drivers(spark, scratch, runs=1, work_dir=work)
     assert sorted((r.driverRef, r.first_offset) for r in got.collect()) == [("d1", 0), ("d2", 1)]
+
+
+def test_a_ledger_batch_writes_only_what_is_new(spark, scratch):
+    inbox, work = os.path.join(scratch, "feed_messages.parquet"), os.path.join(scratch, "work")
+    for offset, driver in enumerate(["d1", "d2", "d1"]):
+        rows = [_standing(offset, DRIVER | {"driverId": driver})]
+        spark.createDataFrame(rows, feed.MESSAGE_SCHEMA).write.mode("append").parquet(inbox)
+        first_seen_drivers(spark, scratch, runs=1, work_dir=work)
+    ledger = Ledger(spark, os.path.join(work, "ledger"))
+    written = [spark.read.parquet(ledger.path(k)).select("driverRef").collect() for k in ledger.finished()]
+    assert [[r.driverRef for r in rows] for rows in written if rows] == [["d1"], ["d2"]]
+
+
+def test_race_times_do_not_depend_on_the_batches(spark, small, scratch):
+    # One race, named by two partitions with different times; the later partition counts.
+    messages = [(topic, partition, offset, now, value.replace('"time": "N/A"', f'"time": "{time}Z"'))
+                for partition, time in ((1, "12:00:00"), (0, "10:00:00")) for topic, _, offset, now, value in [_race(0, "2031-03-01")]]
+    for name, batches in {"one": [messages], "two": [messages[:1], messages[1:]], "back": [messages[1:], messages[:1]]}.items():
+        loader = WarehouseLoader(spark, small, os.path.join(scratch, name))
+        for k, batch in enumerate(batches):
+            loader(spark.createDataFrame(batch, feed.MESSAGE_SCHEMA), k)
+        races = loader.state(len(batches) - 1)[0]["wh_races"].where("name = 'New Race'")
+        assert [r.time for r in races.collect()] == ["12:00:00"], name

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from pitwall.plans.feed_load import apply_messages, stored_tables
+from pitwall.plans.feed_load import apply_messages
 from pitwall.sources.tables import read_table
+from pitwall.sources.warehouse import stored_tables
 from pitwall.streaming.consume import WarehouseLoader, consume_into_warehouse, table_counts
 from pitwall.streaming.drain import drain_available, topic_drain_restart
 from pitwall.streaming.first_seen import first_seen_drivers
