@@ -81,21 +81,26 @@ def round_half_even(c: Column | str, scale: int = 3) -> Column:
     return F.bround(_col(c), scale)
 
 
-def json_element(c: Column | str, path: str, kind: str) -> Column:
-    """The part of a JSON text at ``path`` as ``kind``; null if the text as a whole is not valid.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_json(c: Column, opening: str) -> Column:
+    """Whether a text is one valid JSON value that starts with ``opening``; keys may repeat.
 
     Read as the only element of an array, text that goes on after the first value is invalid.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
-    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(whole, f"$[0]{path}", kind))
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(whole) == 1) & F.ltrim(F.translate(c, "\t\r\n", "   ")).startswith(opening), F.lit(False))
 
 
-def is_json_object(c: Column | str, path: str = "") -> Column:
-    """Whether a text is valid JSON with an object at ``path``."""
-    return json_element(c, path, "map<string, variant>").isNotNull()
+def is_json_object(c: Column | str, field: str | None = None) -> Column:
+    """Whether a text is a valid JSON object, and ``field`` of it is an object too."""
+    valid = _is_json(_col(c), "{")
+    if field is None:
+        return valid
+    return valid & F.from_json(_col(c), f"{field} struct<_: string>", STRICT_JSON)[field].isNotNull()
 
 
 def is_json_array(c: Column | str) -> Column:
     """Whether a text is a valid JSON array."""
-    return json_element(c, "", "array<variant>").isNotNull()
+    return _is_json(_col(c), "[")

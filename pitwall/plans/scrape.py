@@ -390,5 +390,5 @@ def fetch_rounds(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_O
                         F.max("fetched_at").alias("fetched_at"))
                    .select("url", "a.status", "a.body", "fetched_at"))
     joined = requests.join(answers, "url", "left")
-    ok = F.coalesce((F.col("status") == 200) & is_json_object("body", ".MRData"), F.lit(False))
+    ok = F.coalesce((F.col("status") == 200) & is_json_object("body", "MRData"), F.lit(False))
     return joined.select(*RACE_KEY, "resource", "url", "status", ok.alias("ok"), "fetched_at")

@@ -101,7 +101,7 @@ def latest_good(responses: DataFrame) -> DataFrame:
     The reduction is a ``groupBy(url)`` that keeps one body per URL and map task
     before the shuffle; ``MRData`` is taken out of the chosen bodies only.
     """
-    good = api_rows(responses).filter(F.col("status") == 200).filter(is_json_object("body", ".MRData"))
+    good = api_rows(responses).filter(F.col("status") == 200).filter(is_json_object("body", "MRData"))
     return (good.groupBy("url").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
             .select("url", "w.fetched_at", _mrdata(F.col("w.body")).alias("mrdata")))
 
@@ -122,7 +122,7 @@ def rejects(responses: DataFrame) -> DataFrame:
     """Every non-200 or unparseable API response with its URL, status and reason."""
     rows = api_rows(responses).select("url", "status", "fetched_at", "body")
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("http status "), F.col("status").cast("string")))
-              .when(~is_json_object("body", ".MRData"), F.lit("body is not a JSON object with MRData")))
+              .when(~is_json_object("body", "MRData"), F.lit("body is not a JSON object with MRData")))
     return rows.select("url", "status", "fetched_at", reason.alias("reason")).filter(
         F.col("reason").isNotNull())
 
