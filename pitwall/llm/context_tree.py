@@ -28,7 +28,7 @@ from pitwall.session import materialize, run_dir
 DEPTH = 5
 BRANCH_DEPTH = 3  # a branch has at most 2**24 runs: two more bytes of context and the byte after it
 BRANCH_RUNS = 1 << 18
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 30 << 20
 SLICE_BYTES = 1 << 20
 DOC_BITS = 15  # a block has fewer documents than this allows, so a run and its document fit 63 bits
 WORD = 1 << 62  # keys from here on are words, lower ones are byte runs
@@ -123,11 +123,14 @@ class Block:
             hashes, first = word_hashes(data, inside)
             words.append(hashes)
             places.append(docs[first])
+        del rows, coded  # the sorted runs need the room
         runs.sort()
         self.run_places = np.empty(len(runs), np.uint16)
         np.bitwise_and(runs, (1 << DOC_BITS) - 1, out=self.run_places, casting="unsafe")
         runs >>= DOC_BITS
-        self.run_starts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+        new = np.ones(len(runs), bool)
+        np.not_equal(runs[1:], runs[:-1], out=new[1:])
+        self.run_starts = np.flatnonzero(new)
         self.runs = runs[self.run_starts]
         words, places = np.concatenate(words), np.concatenate(places)
         order = np.argsort(words)
