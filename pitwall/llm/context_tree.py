@@ -28,7 +28,7 @@ from pitwall.session import materialize, run_dir
 DEPTH = 5
 BRANCH_DEPTH = 3  # a branch has at most 2**24 runs: two more bytes of context and the byte after it
 BRANCH_RUNS = 1 << 18
-BLOCK_BYTES = 30 << 20
+BLOCK_BYTES = 24 << 20
 SLICE_BYTES = 1 << 20
 DOC_BITS = 15  # a block has fewer documents than this allows, so a run and its document fit 63 bits
 WORD = 1 << 62  # keys from here on are words, lower ones are byte runs
@@ -316,7 +316,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     folder = run_dir(docs.sparkSession, "context-tree")
 
     def stored(table: DataFrame, name: str) -> DataFrame:  # takes less room than a checkpoint
-        table.write.parquet(os.path.join(folder, name))
+        table.write.parquet(os.path.join(folder, name), compression="zstd")
         return docs.sparkSession.read.schema(table.schema).parquet(os.path.join(folder, name))
 
     seen = stored(blocks.mapInArrow(list_blocks, SEEN), "seen")
