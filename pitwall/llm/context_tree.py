@@ -30,6 +30,8 @@ BRANCH_DEPTH = 3  # a branch has at most 2**24 runs: two more bytes of context a
 BRANCH_RUNS = 1 << 18
 BLOCK_BYTES = 24 << 20
 SLICE_BYTES = 1 << 20
+KEYS_AT_ONCE = 1 << 14
+SORTED_PARTS = 8  # of a block's runs, sorted one after the other to save memory
 DOC_BITS = 15  # a block has fewer documents than this allows, so a run and its document fit 63 bits
 WORD = 1 << 62  # keys from here on are words, lower ones are byte runs
 END = b"\n"  # no word holds a line break
@@ -73,11 +75,11 @@ def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def byte_runs(data: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """The run of every byte of ``data``, with the number of its document in the lowest bits."""
-    runs = data.astype(np.int64) << DOC_BITS | docs
+def byte_runs(data: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The runs that end at the places ``at`` of ``data``, with the number of their document in the lowest bits."""
+    runs = data[at].astype(np.int64) << DOC_BITS | docs[at]
     for back in range(1, DEPTH + 1):
-        runs[back:] |= data[:-back].astype(np.int64) << 8 * (DEPTH + 1 - back) + DOC_BITS
+        runs |= data[at - back].astype(np.int64) << 8 * (DEPTH + 1 - back) + DOC_BITS
     return runs
 
 
@@ -110,47 +112,68 @@ class Block:
         rows = pa.ipc.open_stream(texts.as_buffer()).read_all()
         self.doc_ids, self.held_out = rows["doc_id"].to_pylist(), np.asarray(rows["held_out"])
         coded = rows["coded"].to_pylist()
+        del rows
         ends = np.cumsum([0, *map(len, coded)])
-        runs, words, places = np.empty(ends[-1], np.int64), [], []
         slices = np.unique(np.searchsorted(ends, [*range(0, ends[-1], SLICE_BYTES), ends[-1]]))
-        for start, end in zip(slices, slices[1:]):
-            data = np.frombuffer(b"".join(bytes(DEPTH) + text for text in coded[start:end]), np.uint8)
-            docs = np.repeat(np.arange(start, end), np.diff(ends[start:end + 1]) + DEPTH)
-            inside = np.ones(len(data), bool)  # all but the zeros before each text
-            for back in range(DEPTH):
-                inside[ends[start:end] - ends[start] + DEPTH * np.arange(end - start) + back] = False
-            runs[ends[start]:ends[end]] = byte_runs(data, docs)[inside]
+
+        def padded() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            """Some texts at a time, with zeros before each: the bytes, their documents, and which are no such zeros."""
+            for start, end in zip(slices, slices[1:]):
+                data = np.frombuffer(b"".join(bytes(DEPTH) + text for text in coded[start:end]), np.uint8)
+                docs = np.repeat(np.arange(start, end), np.diff(ends[start:end + 1]) + DEPTH)
+                inside = np.ones(len(data), bool)
+                for back in range(DEPTH):
+                    inside[ends[start:end] - ends[start] + DEPTH * np.arange(end - start) + back] = False
+                yield data, docs, inside
+
+        words, places, before = [], [], np.zeros(256, np.int64)
+        for data, docs, inside in padded():
             hashes, first = word_hashes(data, inside)
             words.append(hashes)
-            places.append(docs[first])
-        del rows, coded  # the sorted runs need the room
-        runs.sort()
-        self.run_places = np.empty(len(runs), np.uint16)
-        np.bitwise_and(runs, (1 << DOC_BITS) - 1, out=self.run_places, casting="unsafe")
-        runs >>= DOC_BITS
-        new = np.ones(len(runs), bool)
-        np.not_equal(runs[1:], runs[:-1], out=new[1:])
-        self.run_starts = np.flatnonzero(new)
-        self.runs = runs[self.run_starts]
+            places.append(docs[first].astype(np.uint16))
+            before += np.bincount(data[:-1][inside[1:]], minlength=256)
         words, places = np.concatenate(words), np.concatenate(places)
         order = np.argsort(words)
         words, self.word_places = words[order], places[order]
         self.word_starts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
         self.words = words[self.word_starts]
+        del words, places, order  # the runs need the room
+        # Runs are sorted by the byte before the last one, so parts by that byte can be sorted one by one.
+        shares = np.searchsorted(np.cumsum(before), ends[-1] * np.arange(1, SORTED_PARTS) / SORTED_PARTS) + 1
+        bounds = np.unique([0, *shares, 256])
+        self.run_places, distinct, starts, done = np.empty(ends[-1], np.uint16), [], [], 0
+        for low, high in zip(bounds, bounds[1:]):
+            runs = np.concatenate([
+                byte_runs(data, docs, np.flatnonzero(inside[1:] & (data[:-1] >= low) & (data[:-1] < high)) + 1)
+                for data, docs, inside in padded()])
+            runs.sort()
+            np.bitwise_and(runs, (1 << DOC_BITS) - 1, out=self.run_places[done:done + len(runs)], casting="unsafe")
+            runs >>= DOC_BITS
+            new = np.flatnonzero(np.diff(runs, prepend=-1))
+            distinct.append(runs[new])
+            starts.append(new + done)
+            done += len(runs)
+        self.runs, self.run_starts = np.concatenate(distinct), np.concatenate(starts)
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """All keys and how often each occurs in the texts to learn from."""
         learnt = (~self.held_out).astype(np.uint8)
+
+        def learnt_places(starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+            bounds = np.append(starts, len(places))
+            return np.concatenate([  # some keys at a time, as numpy widens all that it adds up
+                np.add.reduceat(learnt[places[some[0]:some[-1]]], some[:-1] - some[0], dtype=np.int64)
+                for some in (bounds[first:first + KEYS_AT_ONCE + 1] for first in range(0, len(starts), KEYS_AT_ONCE))])
+
         return np.concatenate([self.runs, self.words]), np.concatenate([
-            np.add.reduceat(learnt[self.run_places], self.run_starts, dtype=np.int64),
-            np.add.reduceat(learnt[self.word_places], self.word_starts, dtype=np.int64)])
+            learnt_places(self.run_starts, self.run_places), learnt_places(self.word_starts, self.word_places)])
 
     def _per_doc(self, values: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The sum, for each document, of the values of its keys; some keys at a time, to save memory."""
         total, bounds = np.zeros(len(self.doc_ids)), np.append(starts, len(places))
-        for first in range(0, len(values), 1 << 14):
-            some = bounds[first:first + (1 << 14) + 1]
-            total += np.bincount(places[some[0]:some[-1]], np.repeat(values[first:first + (1 << 14)], np.diff(some)), len(total))
+        for first in range(0, len(values), KEYS_AT_ONCE):
+            some = bounds[first:first + KEYS_AT_ONCE + 1]
+            total += np.bincount(places[some[0]:some[-1]], np.repeat(values[first:first + KEYS_AT_ONCE], np.diff(some)), len(total))
         return total
 
     def scores(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
