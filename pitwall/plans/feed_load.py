@@ -294,8 +294,8 @@ def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage =
                    earlier_races: DataFrame | None = None, earlier_times: DataFrame | None = None) -> FeedLoad:
     """Apply every step to ``msgs``; dimensions come first, facts last.
 
-    ``stage`` receives each decoded input, each finished dimension (under its
-    table name) and each fact's new rows (as ``added_<table>``).
+    ``stage`` receives each decoded input, the finished ``wh_races``, and the new rows of
+    every other table (as ``added_<table>``).
     ``earlier_races`` are race objects of messages already applied, used only to
     find the race header of standings that arrive after their race. ``earlier_times`` is their
     :func:`race_time_log`; a start time from it stands if its message comes later than those in
@@ -310,14 +310,18 @@ def apply_messages(tables: dict[str, DataFrame], msgs: DataFrame, stage: Stage =
     times = race_time_log(race_objects)
     if earlier_times is not None:
         times = times.unionByName(earlier_times)
-    dims = {"wh_races": refresh_race_time(races, times), "wh_sessions": sessions}
-    dims["wh_drivers"], added["wh_drivers"] = ensure_drivers(t["wh_drivers"], results, standings)
-    dims["wh_constructors"], added["wh_constructors"] = ensure_constructors(
-        t["wh_constructors"], results, standings)
-    dims["wh_statuses"], added["wh_statuses"] = ensure_statuses(t["wh_statuses"], results)
-    dims["wh_circuits"], added["wh_circuits"] = ensure_circuits(t["wh_circuits"], race_objects)
-    dims["wh_locations"], added["wh_locations"] = ensure_locations(t["wh_locations"], race_objects)
-    t.update(stage_all(stage, dims))
+    added["wh_sessions"] = sessions.join(added["wh_races"].select("raceId"), "raceId", "left_semi")
+    added["wh_drivers"] = ensure_drivers(t["wh_drivers"], results, standings)[1]
+    added["wh_constructors"] = ensure_constructors(t["wh_constructors"], results, standings)[1]
+    added["wh_statuses"] = ensure_statuses(t["wh_statuses"], results)[1]
+    added["wh_circuits"] = ensure_circuits(t["wh_circuits"], race_objects)[1]
+    added["wh_locations"] = ensure_locations(t["wh_locations"], race_objects)[1]
+    new = {f"added_{table}": rows for table, rows in added.items() if table != "wh_races"}
+    staged = stage_all(stage, {"wh_races": refresh_race_time(races, times)} | new)
+    t["wh_races"] = staged.pop("wh_races")
+    for name, rows in staged.items():
+        table = name.removeprefix("added_")
+        added[table], t[table] = rows, t[table].unionByName(rows)
     known_races = race_objects.select(*HEADER_COLUMNS)
     if earlier_races is not None:
         known_races = known_races.unionByName(earlier_races.select(*HEADER_COLUMNS))

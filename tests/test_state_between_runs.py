@@ -8,7 +8,7 @@ import os
 
 from pitwall.plans import feed_load
 from pitwall.sources import feed
-from pitwall.streaming.consume import WarehouseLoader
+from pitwall.streaming.consume import WarehouseLoader, storage_upkeep
 from pitwall.streaming.first_seen import Ledger, first_seen_drivers
 
 NOW = dt.datetime(2026, 1, 1)
@@ -34,7 +34,7 @@ def test_standings_follow_a_race_whose_date_is_corrected_later(spark, small, scr
         loader = WarehouseLoader(spark, small, os.path.join(scratch, name))
         for k, batch in enumerate(batches):
             loader(spark.createDataFrame(batch, feed.MESSAGE_SCHEMA), k)
-        tables = loader.state(len(batches) - 1)[0]
+        tables = loader.tables()
         rows = tables["wh_driver_standings"].join(tables["wh_races"], "raceId").where("name = 'New Race'")
         stored[name] = [tuple(r) for r in rows.select("date", "points", "position", "wins").collect()]
     assert stored["one"] == stored["two"] == [(dt.date(2031, 3, 8), 25.0, 1, 1)]
@@ -76,5 +76,24 @@ def test_race_times_do_not_depend_on_the_batches(spark, small, scratch):
         loader = WarehouseLoader(spark, small, os.path.join(scratch, name))
         for k, batch in enumerate(batches):
             loader(spark.createDataFrame(batch, feed.MESSAGE_SCHEMA), k)
-        races = loader.state(len(batches) - 1)[0]["wh_races"].where("name = 'New Race'")
+        races = loader.tables()["wh_races"].where("name = 'New Race'")
         assert [r.time for r in races.collect()] == ["12:00:00"], name
+
+
+def test_upkeep_merges_files_and_the_stream_goes_on(spark, small, scratch):
+    loader = WarehouseLoader(spark, small, scratch)
+    for k, message in enumerate([_race(0, "2031-03-01"), _standing(1), _standing(2, DRIVER | {"familyName": "C"})]):
+        loader(spark.createDataFrame([message], feed.MESSAGE_SCHEMA), k)
+    first = storage_upkeep(loader).collect()
+    assert {(r.lost_rows, r.added_rows) for r in first} == {(0, 0)}
+    assert all(r.files_after <= 2 < r.files_before for r in first)
+    number = loader.states.number()
+    assert [(r.table_name, r.row_count, r.files_after, r.files_after) for r in first] == [
+        (r.table_name, r.row_count, r.files_before, r.files_after) for r in storage_upkeep(loader).collect()]
+    assert loader.states.number() == number
+    # All standings are resolved again from the merged messages.
+    loader(spark.createDataFrame([_race(3, "2031-03-08")], feed.MESSAGE_SCHEMA), 3)
+    tables = loader.tables()
+    rows = tables["wh_driver_standings"].join(tables["wh_races"], "raceId").where("name = 'New Race'").join(
+        tables["wh_drivers"], "driverId").select("date", "surname")
+    assert sorted(map(tuple, rows.collect())) == [(dt.date(2031, 3, 8), "B"), (dt.date(2031, 3, 8), "C")]
