@@ -16,6 +16,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import read_int
 from pitwall.functions.cleaning import is_json_object
 from pitwall.plans import api_feeds
 from pitwall.session import run_dir
@@ -92,6 +93,37 @@ def backfill_requests(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT
     return grid.select("series", "season", "round", "resource")
 
 
+ROUND_RESOURCES = ["results", "driverStandings", "constructorStandings", "laps", "pitstops"]
+
+
+def refetch_requests(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """The by-round requests to send again for all races up to ``as_of``, and why.
+
+    A request is done once a valid response was fetched after the day of the race (UTC), even an
+    empty one. Lap times come in pages: those that the highest stated total and page size ask for.
+    """
+    races = api_feeds.flatten_api_races(spark, folder).where(F.col("date") <= _date(as_of)).dropna(subset=RACE_KEY)
+    races = races.groupBy(*RACE_KEY).agg(F.max("date").alias("date"))
+    request = [*RACE_KEY, "resource"]
+    responses = api.of_resource(read_table(spark, folder, "api_responses"), *ROUND_RESOURCES)
+    valid = (F.col("status") == 200) & is_json_object("body", "MRData")
+    offset = F.when(F.col("resource") == "laps", read_int(F.regexp_extract("url", r"[?&]offset=(\d+)", 1)))
+
+    def stated(name: str) -> Column:
+        return F.when(F.col("valid"), read_int(F.get_json_object("body", f"$.MRData.{name}"))).alias(name)
+
+    landed = responses.select("*", *api.path_fields(F.col("url")), F.coalesce(valid, F.lit(False)).alias("valid")).select(
+        *request, F.coalesce(offset, F.lit(0)).alias("page_offset"), "valid", "fetched_at", stated("limit"), stated("total"))
+    pages = landed.where("resource = 'laps'").groupBy(*request).agg(F.max("limit").alias("limit"), F.max("total").alias("total"))
+    more = F.when((F.col("limit") > 0) & (F.col("total") > 0), F.sequence(F.lit(0), F.col("total") - 1, F.col("limit")))
+    needed = races.withColumn("resource", F.explode(F.array(*map(F.lit, ROUND_RESOURCES)))).join(pages, request, "left").select(
+        *request, "date", F.explode(F.coalesce(more, F.array(F.lit(0)))).alias("page_offset"))
+    fetched = landed.groupBy(*request, "page_offset").agg(F.max(F.when(F.col("valid"), F.unix_seconds("fetched_at"))).alias("at"), F.lit(True).alias("landed"))
+    day_after = (F.unix_date("date") + 1).cast("long") * 86400
+    return needed.join(fetched, [*request, "page_offset"], "left").where(F.col("at").isNull() | (F.col("at") < day_after)).select(
+        *request, "page_offset", F.when(F.col("landed").isNull(), "missing").when(F.col("at").isNull(), "failed").otherwise("early").alias("reason"))
+
+
 def _first_round_races(spark: SparkSession, folder: str) -> DataFrame:
     p = api_feeds.payloads_of(spark, folder, "results", by_round=True)
     races = api.parse(p, api.CALENDAR_SCHEMA)["RaceTable"]["Races"]
