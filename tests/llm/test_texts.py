@@ -1,5 +1,7 @@
 """Quality, language, licences, web pages and the pipeline."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,26 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+ARTICLE = "An article that is long enough to be told from menus, and whose formula <math>a + b</math> stays in it."
+
+
+@pytest.mark.parametrize("name", ["overflow-hidden", "content has-sidebar", "post category-social", "article comments-open",
+                                  "story share-enabled"])
+@pytest.mark.parametrize("page", ["<div class='{}'><article><p>{}</p></article></div>", "<article class='{}'><p>{}</p></article>",
+                                  "<form id=page><div class='{}'><main><p>{}</p></main></div></form>"])
+def test_class_names_with_other_meanings_leave_the_article(name, page):
+    rest = "<div class='comment-list'><article>" + "A reader has much to say about this. " * 9 + "</article></div><div class=site-footer>(c) A</div>"
+    assert main_text.main_text(page.format(name, ARTICLE) + rest) == ARTICLE.replace("<math>", "").replace("</math>", "")
+
+
+def test_time_for_long_and_broken_pages_is_in_proportion():
+    blocks = "".join(f"<div><p>Paragraph {i} of a very long page, with a sentence in it.</p></div><ul><li><a href=x>{i}</a></ul>" for i in range(10_000))
+    start = time.process_time()
+    assert main_text.main_text(f"<article>{blocks}</article>").count("Paragraph") == 10_000
+    main_text.main_text("<div>a " * 20_000)
+    assert time.process_time() - start < 5
+
+
 def test_pipeline_stages_pass_on_documents(spark, small):
     import corpus_pipeline
 
