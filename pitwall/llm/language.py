@@ -8,7 +8,6 @@ never had to spend weight on distant ones.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -32,7 +31,6 @@ SAMPLE_PER_LANGUAGE = 500
 SAMPLE_CHARS = 20_000
 MAX_LANGUAGES = 300
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -88,7 +86,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         found = [(UNKNOWN, 0.0)] * len(texts)
-        rows = [i for i, text in enumerate(texts) if self.families and text and _LETTER.search(text)]
+        rows = [i for i, text in enumerate(texts) if self.families and text and any(map(str.isalpha, text))]
         for start in range(0, len(rows), 512):
             some = rows[start:start + 512]
             for i, values in zip(some, describe([texts[i] for i in some]) @ self.weights):
@@ -140,8 +138,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identified(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(model.predict(list(texts)), columns=["lang", "score"])
 
-    found = docs.select("*", identified("text").alias("_found"))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    found = docs.select(F.struct("*").alias("row"), identified("text").alias("found"))
+    return found.select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in ("lang_pred", "score")),
+                        F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
 def documents_language(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ def test_held_out_language(spark, medium):
 
 def test_texts_without_letters_have_no_language(spark, small):
     known = spark.read.parquet(f"{small}/documents.parquet")
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + 3 = 15"), (4, "the and of that with this")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "12 + 3\u00bd = 15\u00b2", 0), (4, "the and of that with this", 0)],
+                                "doc_id long, text string, _found int")
     got = {r["doc_id"]: r["lang_pred"] for r in language.identify_language(odd, language.fit_language(known)).collect()}
     assert got == {1: "und", 2: "und", 3: "und", 4: "en"}
     unlearnt = language.identify_language(odd, language.fit_language(known.limit(0)))
@@ -48,6 +49,24 @@ def test_licence_notices_are_found_where_they_stand(spark):
     assert all(texts[r["doc_id"]][r["start"]:r["end"]].lower() in (notice.lower(), "released under the mit license") for r in found)
 
 
+def test_licence_notices_against_a_search_for_their_words(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
+    words = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(F.lower("text"), F.lit(r"(\w+)")), " "), F.lit(" "))
+    texts = [t for notices in licenses.NOTICES.values() for t in notices]
+    plain = {(r["doc_id"], t) for t in texts for r in docs.where(
+        F.contains(words, F.lit(" " + " ".join(licenses._WORD.findall(t.lower())) + " "))).collect()}
+    found = {(r["doc_id"], r["notice"]) for r in licenses.find_licenses(docs).where("containment = 1").collect()}
+    assert found == plain and plain
+
+
+def test_the_gnu_licences_are_told_apart(spark):
+    names = ["AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"]
+    docs = spark.createDataFrame([(i, f"This is free software: {licenses.NOTICES[n][0]}. (c) A. All rights reserved")
+                                  for i, n in enumerate(names)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect())
+    assert found == sorted(pair for i, n in enumerate(names) for pair in ((i, n), (i, "LicenseRef-All-Rights-Reserved")))
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav><a href=x>Home</a></nav>", ""),
     ("<article><h1>A &amp; B</h1><p>One<b>two</b>\n  three<br>four<!-- no --><script>p('</p>')</script></article>", "A & B Onetwo three four"),
