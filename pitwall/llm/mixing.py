@@ -90,7 +90,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_rows: i
                                                 "_stream string, _units long"))
     others = share_units(weights)[None]
     buckets = max(1, docs.count() // BUCKET_ROWS)
-    rows = docs.join(streams, docs["source"] == streams["_stream"], "left").withColumns({
+    given = docs.select("doc_id", "source", F.struct("*").alias("_given"))  # its columns may have any name
+    rows = given.join(streams, given["source"] == streams["_stream"], "left").withColumns({
         "_units": F.coalesce("_units", F.lit(others)), "_hash": F.xxhash64("doc_id")})
     rows = rows.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
     # A source is numbered bucket by bucket, so that no task sorts a whole source.
@@ -109,14 +110,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_rows: i
     shift = F.floor(F.col("_block") / F.col("_units")) * cycle
     added = {"block": F.col("_block"), "release": F.col("_plan_release") + shift,
              "deadline": F.col("_plan_deadline") + shift, "slot": F.col("_plan_slot") + shift, "place": F.col("_place")}
-    return placed.select(*(docs[c] for c in docs.columns if c not in added), *(v.alias(k) for k, v in added.items()))
+    return placed.select(*(F.col(f"_given.`{c}`") for c in docs.columns if c not in added), *(v.alias(k) for k, v in added.items()))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     """``docs`` written in the order of the mix; the same rows and columns."""
     places = mix_sources(docs.select("doc_id", "source"), weights).select("doc_id", "slot", "place")
     places = places.groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("slot", "place")).alias("_at"))
-    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")), "left").orderBy("_at").select(docs.columns)
+    given = docs.select("doc_id", F.struct("*").alias("_given"))
+    return given.join(places, F.col("doc_id").eqNullSafe(F.col("_id")), "left").orderBy("_at").select("_given.*")
 
 
 def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:

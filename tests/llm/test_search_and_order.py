@@ -38,7 +38,8 @@ def test_every_prefix_of_the_cycle_is_within_a_block_of_the_weights():
 
 def test_mix_keeps_all_rows_and_their_columns(spark):
     rows = [(i, "a" if i % 3 else "b", i) for i in range(300)] + [(None, None, 1), (5, "a", 5), (400, "new", 2)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, slot int")
+    docs = spark.createDataFrame([(*row, 1, 2, 3) for row in rows],
+                                 "doc_id long, source string, slot int, _stream int, _at int, _given int")
     mixed = mixing.mix_sources(docs, {"a": 1.0, "b": 1.0}, block_rows=10).orderBy("slot", "place").collect()
     assert Counter(r["doc_id"] for r in mixed) == Counter(r[0] for r in rows)
     assert abs(sum(r["source"] == "b" for r in mixed[:100]) - 50) <= 20
