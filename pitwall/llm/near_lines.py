@@ -2,9 +2,10 @@
 
 A line is the set of its character shingles: all runs of ``SHINGLE_CHARS`` characters, blanks included.
 Their hashes, sorted, are one permutation of the set. A band reads the ``BAND_VALUES`` hashes
-that follow a fixed mark in it, beginning anew after the last, so short lines fill all bands
-too. Two lines with similarity s share one of the bands with probability 1 - (1 - s^3)^8 or
-more, which is 0.997 at 0.8. The exact Jaccard similarity of their shingle sets then decides.
+that follow a fixed mark in it, beginning anew after the last. Two lines with similarity s share one
+of the bands with probability 1 - (1 - s^5)^16 or more, which is 0.998 at 0.8; at 0.1, as unlike
+lines of one language have, it is 0.0002. Lines of few shingles have a band at every hash, so they lose no
+link. The exact Jaccard similarity of the shingle sets then decides.
 
 Equal lines are one line throughout. Any two lines that share a band are compared, unless other
 links have joined them before. So the lines are compared in rounds: in each, a few lines of a band
@@ -14,15 +15,17 @@ line, which the others usually derive from, so most bands are done after one rou
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import connected_components, documents_of
-from pitwall.session import materialize
+from pitwall.session import materialize, run_dir
 
 SHINGLE_CHARS = 5
-BANDS = 8
-BAND_VALUES = 3
+BANDS = 16
+BAND_VALUES = 5
 SIMILARITY = 0.8
 GROWTH = 8
 MAX_BROADCAST_ROWS = 1_000_000
@@ -34,29 +37,48 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "").select("doc_id", "line_no", F.xxhash64("line").alias("hash"), "line")
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often an inner function reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shingles_of(line: str) -> Column:
-    """The distinct hashes of a line's shingles. A line shorter than a shingle is one by itself.
+    """The hashes of a line's shingles, repeats included. A line shorter than a shingle is one by itself.
 
-    The pattern looks ahead for a shingle at every character, which is faster than cutting out
-    substrings by position.
+    In UTF-32 every character has four bytes, so a shingle is cut out without a search for its start.
     """
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
-    runs = F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs)
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+    width = 4 * SHINGLE_CHARS
+
+    def hashes(code: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(code) - (width - 1)), F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(code, start, F.lit(width))))
+
+    return with_value(F.encode(line, "UTF-32"), hashes)
 
 
 def with_bands(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``bands``, an array of one hash per band, and their number as ``size`` in place of ``shingles``."""
+    """``lines`` with ``bands``, an array of distinct hashes, and ``size``, the number of ``shingles``, in place of these.
+
+    ``shingles`` are sorted and distinct. A line with no more shingles than ``BANDS`` has a band at each of them. Sets of four and
+    five hashes can be similar enough too, so those of five also have bands of four.
+    """
     marks = [-2 ** 63 + i * (2 ** 64 // BANDS) for i in range(BANDS)]
     placed = lines.withColumns({
+        "size": F.size("shingles"),
         "marked": F.sort_array(F.concat("shingles", F.array(*map(F.lit, marks)))),
         "ring": F.concat("shingles", F.slice("shingles", 1, BAND_VALUES))})
-    bands = F.array(*(F.xxhash64(F.slice(
-        "ring", (F.array_position("marked", F.lit(mark)) - i).cast("int"), BAND_VALUES)) for i, mark in enumerate(marks)))
-    whole = F.array(F.xxhash64("shingles"))
-    return placed.withColumns({
-        "bands": F.when(F.size("shingles") <= BAND_VALUES, whole).otherwise(bands), "size": F.size("shingles")}).drop(
-        "shingles", "marked", "ring")
+
+    def band(start: Column, values: int) -> Column:
+        return F.xxhash64(F.sort_array(F.slice("ring", start, F.least("size", F.lit(values)))))
+
+    def at_each(values: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.col("size")), lambda start: band(start, values))
+
+    at_marks = F.array(*(band((F.array_position("marked", F.lit(mark)) - i).cast("int"), BAND_VALUES)
+                         for i, mark in enumerate(marks)))
+    bands = F.when(F.col("size") > BANDS, at_marks).when(
+        F.col("size") == BAND_VALUES, F.concat(at_each(BAND_VALUES), at_each(BAND_VALUES - 1))).otherwise(at_each(BAND_VALUES))
+    return placed.withColumn("bands", F.array_distinct(bands)).drop("shingles", "marked", "ring")
 
 
 def if_small(table: DataFrame) -> DataFrame:
@@ -65,19 +87,18 @@ def if_small(table: DataFrame) -> DataFrame:
 
 
 def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose exact Jaccard similarity is high enough; ``texts`` has their lines.
+    """Those of ``pairs(a, b, both)`` whose exact Jaccard similarity is high enough.
 
-    The lines are joined as texts, which are much smaller than their shingles, and only those of
-    the pairs are moved.
+    ``both`` is the sum of their numbers of shingles, and ``texts`` has the lines. These are joined as
+    texts, which are much smaller than their shingles, and only those of the pairs are moved.
     """
     pairs = materialize(pairs)
     left = texts.select(F.col("hash").alias("a"), F.col("line").alias("_a")).join(
         if_small(pairs.select("a").distinct()), "a", "left_semi")
     right = texts.select(F.col("hash").alias("b"), F.col("line").alias("_b")).join(
         if_small(pairs.select("b").distinct()), "b", "left_semi")
-    sets = pairs.join(left, "a").join(right, "b").select("a", "b", shingles_of("_a").alias("_a"), shingles_of("_b").alias("_b"))
-    sizes = sets.select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("shared"),
-                        (F.size("_a") + F.size("_b")).alias("both"))
+    shared = F.size(F.array_intersect(shingles_of("_a"), shingles_of("_b")))
+    sizes = pairs.join(left, "a").join(right, "b").select("a", "b", "both", shared.alias("shared"))
     return sizes.where(F.col("shared") >= SIMILARITY * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
@@ -109,7 +130,8 @@ def link_members(members: DataFrame, texts: DataFrame) -> DataFrame:
         # Sets whose sizes differ too much cannot be similar enough.
         close = F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size")
         pairs = members.join(one, "band").where((F.col("component") != F.col("_component")) & close).select(
-            F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b")).distinct()
+            F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b"),
+            (F.col("size") + F.col("_size")).alias("both")).distinct()
         links = alike(pairs, texts)
         if groups is not None:
             links = links.union(groups.select("node", "component"))
@@ -129,20 +151,22 @@ def line_groups(docs: DataFrame) -> DataFrame:
 
     ``first_doc`` and ``first_line`` say where the first line of its group stands.
     """
-    signed = with_bands(lines_of(docs).withColumn("shingles", F.sort_array(shingles_of("line"))).drop("line"))
+    signed = with_bands(lines_of(docs).withColumn("shingles", F.sort_array(F.array_distinct(shingles_of("line")))).drop("line"))
     distinct = materialize(signed.groupBy("hash").agg(
         F.min(F.struct("doc_id", "line_no", "bands", "size")).alias("first"), F.count("*").alias("copies")))
     keys = distinct.select("hash", "copies", "first.size", F.explode("first.bands").alias("band"))
-    shared = materialize(keys.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where(
-        "least != most").select("band"))
-    members = materialize(keys.join(if_small(shared), "band").distinct())
+    # A line has each of its bands once, so those counted twice are shared.
+    shared = materialize(keys.groupBy("band").count().where("count > 1").select("band"))
+    members = materialize(keys.join(if_small(shared), "band"))
 
     wanted = materialize(members.select("hash").distinct().join(distinct, "hash").select(
         F.col("hash").alias("_hash"), F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line")))
     at_first = (F.col("hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & (
         F.col("line_no") == F.col("_line"))
     texts = lines_of(docs).join(if_small(wanted), at_first).select("hash", "line")
-    texts = materialize(texts.dropDuplicates(["hash"]))
+    path = run_dir(docs.sparkSession, "lines")  # as a table, since checkpoints are not compressed
+    texts.dropDuplicates(["hash"]).write.parquet(path, compression="zstd")
+    texts = docs.sparkSession.read.parquet(path)
     groups = link_members(members, texts).withColumnRenamed("node", "hash")
     named = distinct.join(groups, "hash", "left").where("component is not null or copies > 1").select(
         "hash", F.coalesce("component", "hash").alias("component"),
@@ -176,13 +200,20 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A document that has no text left after that goes too: all it said stands elsewhere. Those
     that lose no line, also blank and null texts, stay as they are.
     """
-    dropped = judge_lines(docs).where("not kept").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_set("line_no").alias("_dropped"))
-    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_doc")), "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
-    cut = joined.withColumn("_rest", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest))
-    cut = cut.where(F.col("_dropped").isNull() | (F.trim(F.translate("_rest", "\n", " ")) != ""))
-    return cut.select(*(F.col("_rest").alias("text") if c == "text" else docs[c] for c in docs.columns))
+    dropped = judge_lines(docs.select("doc_id", "text")).where("not kept").groupBy("doc_id").agg(
+        F.collect_set("line_no").alias("dropped"))
+    given = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("given"))  # its columns may have any name
+    joined = given.join(dropped, F.col("id").eqNullSafe(F.col("doc_id")), "left")
+
+    def without_dropped(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    rest = F.when(F.col("dropped").isNull(), F.col("given.text")).otherwise(
+        with_value(F.split("given.text", "\n"), without_dropped))
+    cut = joined.withColumn("rest", rest).where(
+        F.col("dropped").isNull() | (F.trim(F.translate("rest", "\n", " ")) != ""))
+    return cut.select(*(F.col("rest").alias("text") if c == "text" else F.col(f"given.`{c}`") for c in docs.columns))
 
 
 def documents_lines(spark: SparkSession, folder: str) -> DataFrame:

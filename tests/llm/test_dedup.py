@@ -134,3 +134,12 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, cell_rows):
     assert len(linked) > 50 and len(got) == len(rows)
     assert [got[i] for i in range(len(points))] == [(counts[i], c, c == i) for i, c in enumerate(expected)]
     assert all(got[row[0]] == (0, row[0], True) for row in odd)
+
+
+def test_short_lines_one_shingle_apart_are_similar(spark):
+    rows = []
+    for i in range(60):  # a line of 4 to 9 shingles and the same with a character more
+        line = "".join(random.Random(i).sample("abcdefghijklmnopqrstuvwxyz", 8 + i % 6))
+        rows += [(2 * i, line), (2 * i + 1, line + "0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r["first_doc"] == r["doc_id"] // 2 * 2 for r in near_lines.judge_lines(docs).collect())
