@@ -2,8 +2,7 @@
 
 Two zstandard dictionaries are built, from text labelled good and from text labelled bad. A
 text compresses better with the dictionary of its own kind. The difference of the two sizes
-over their sum, with the compression ratio and the length to read it by, is calibrated to a
-probability on labelled rows that neither dictionary has seen.
+over their sum is calibrated to a probability on labelled rows that neither dictionary has seen.
 """
 
 from __future__ import annotations
@@ -21,55 +20,45 @@ from pitwall.llm.common import documents_of, held_out
 from pitwall.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 3000
-SAMPLE_BYTES = 16384
-DICTIONARY_BYTES = 112640
-LEVEL = 3
+PIECE_CHARS = 4096
+DICTIONARY_PIECES = 1024
+DICTIONARY_BYTES = 1 << 20
+LEVEL = 12
 THRESHOLD = 0.7
 
 
 @dataclass
 class QualityModel:
-    """Dictionaries for bad and good text, and the weights of the calibration."""
+    """Dictionaries for bad and good text, and the slope and offset of the calibration."""
 
     bad: bytes
     good: bytes
     weights: np.ndarray
 
-    def compressors(self) -> list[zstandard.ZstdCompressor]:
-        return [_compressor(self.bad), _compressor(self.good)]
-
-    def score(self, texts: pd.Series, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-        return _sigmoid(_features(texts, compressors) @ self.weights)
+    def differences(self, batches: Iterator[pd.Series]) -> Iterator[np.ndarray]:
+        """By how much each text compresses better as a good one, from -1 to 1."""
+        bad, good = _compressor(self.bad), _compressor(self.good)
+        for texts in batches:
+            data = [(text or "").encode("utf-8", "replace") for text in texts]
+            sizes = np.array([(len(bad.compress(d)), len(good.compress(d))) for d in data], float).reshape(-1, 2)
+            yield (sizes[:, 0] - sizes[:, 1]) / sizes.sum(axis=1)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    data = zstandard.ZstdCompressionDict(dictionary)
-    if dictionary:
-        data.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False,
-                                    write_dict_id=False)
+    options = {"level": LEVEL, "write_content_size": False, "write_dict_id": False}
+    if not dictionary:
+        return zstandard.ZstdCompressor(**options)
+    data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    data.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(dict_data=data, **options)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+def _inputs(differences: np.ndarray) -> np.ndarray:
+    return np.stack([10 * differences, np.ones(len(differences))], axis=1)
 
 
-def _features(texts: pd.Series, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    rows = np.empty((len(texts), 4))
-    for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "replace")
-        bad, good = (len(c.compress(data)) for c in compressors)
-        rows[i] = (10 * (bad - good) / (bad + good), np.log(min(bad, good) / (len(data) + 1)),
-                   np.log(len(data) + 1) / 10, 1)
-    return rows
-
-
-def _dictionary(texts: list[bytes]) -> bytes:
-    """A trained dictionary, or the texts themselves where they are too few to train one."""
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(texts)[-DICTIONARY_BYTES:]
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -89,7 +78,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     """Learn from the texts of ``docs`` and ``labels(doc_id, quality)``, 1 for good and 0 for bad.
 
     At most ``per_class`` documents of each label are drawn by a hash of their id, so that a
-    rerun draws the same ones. Of a long text, ``SAMPLE_BYTES`` are learnt from. Rows with a null
+    rerun draws the same ones. Three quarters of them give the dictionaries, which take pieces from
+    anywhere in a text; the others, as whole texts, give the calibration. Rows with a null
     text, id or label are passed over; of two labels for one document, the lower one counts.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
@@ -98,21 +88,32 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
              for label in (0, 1)]
     # At most 2 x per_class rows: small enough to send to every executor.
     ids = F.broadcast(drawn[0].union(drawn[1]))
-    sample = docs.select("doc_id", "text").where("text is not null").join(ids, "doc_id").select(
-        "quality", F.substring("text", 1, SAMPLE_BYTES).alias("text"),
-        F.xxhash64(F.lit("part"), "doc_id").alias("turn")).toPandas()
-    sample = sample.sort_values(["quality", "turn", "text"]).reset_index(drop=True)
-    learn = sample.groupby("quality").cumcount() % 2 == 0
-    parts = [[t.encode("utf-8", "replace") for t in sample[learn & (sample["quality"] == label)]["text"]]
-             for label in (0, 1)]
-    model = QualityModel(_dictionary(parts[0]), _dictionary(parts[1]), np.zeros(4))
-    rest = sample[~learn]
+    sample = docs.select("doc_id", "text").where("text is not null").join(ids, "doc_id").withColumn(
+        "calibrates", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4)) == 0)
+    starts = F.sequence(F.lit(0), F.floor(F.length("text") / PIECE_CHARS))
+    pieces = sample.where("not calibrates").select("doc_id", "quality", "text", F.explode(starts).alias("number")).select(
+        "quality", F.xxhash64("doc_id", "number").alias("turn"),
+        F.expr(f"substring(text, cast(number * {PIECE_CHARS} + 1 as int), {PIECE_CHARS})").alias("piece"))
+
+    def dictionary(label: int) -> bytes:
+        some = pieces.where(F.col("quality") == label).orderBy("turn", "piece").limit(DICTIONARY_PIECES).collect()
+        return "\n".join(r["piece"] for r in some).encode("utf-8", "replace")[-DICTIONARY_BYTES:]
+
+    model = QualityModel(dictionary(0), dictionary(1), np.zeros(2))
+    rest = sample.where("calibrates").select("quality", _difference(model)("text").alias("difference")).toPandas()
     if len(rest):
-        model.weights = _calibrate(_features(rest["text"], model.compressors()),
-                                   rest["quality"].to_numpy(float))
+        model.weights = _calibrate(_inputs(rest["difference"].to_numpy()), rest["quality"].to_numpy(float))
     return model
 
 
+def _difference(model: QualityModel):
+    @F.pandas_udf("double")
+    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from map(pd.Series, model.differences(batches))
+
+    return difference
+
+
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """``docs`` with the probability that a text is good, from 0 to 1, in ``column``.
 
@@ -121,9 +122,8 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     """
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        compressors = model.compressors()
-        for texts in batches:
-            yield pd.Series(model.score(texts, compressors))
+        for differences in model.differences(batches):
+            yield pd.Series(_sigmoid(_inputs(differences) @ model.weights))
 
     return docs.withColumn(column, scored("text"))
 
