@@ -1,47 +1,62 @@
 """Interleaving sources so that every stretch of the mix holds their target weights.
 
-Pfair scheduling: a source with weight w owes its i-th block (from 0) between its release,
+Pfair scheduling: a source with share w owes its i-th block (from 0) between its release,
 i / w, and its deadline, (i + 1) / w. In each slot the released block with the earliest deadline
 goes next. At any point, each source is then less than one block from its exact share.
 
-With weights in whole units of a cycle the schedule repeats, so one cycle, of bounded length,
-is planned beforehand. Everything that touches rows is a join or a window over bounded groups.
+Weights are whole numbers, so the schedule repeats exactly after as many slots as they sum to, and
+no remainder is left to add up. One such cycle is planned beforehand. Everything that touches rows
+is a join or a window over bounded groups.
 """
 
 from __future__ import annotations
 
 import heapq
 from fractions import Fraction
+from math import gcd, lcm
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import documents_of
 
 BLOCK_ROWS = 32
 CYCLE_SLOTS = 1000
-MAX_SOURCES = 500
+LONGEST_CYCLE = 1_000_000
 BUCKET_ROWS = 10_000
-PLAN = "stream string, units long, turn long, release long, deadline long, slot long"
-
-
-def share_units(weights: dict[str | None, float], slots: int = CYCLE_SLOTS) -> dict[str | None, int]:
-    """Whole units that sum to the cycle's length and follow the weights; one each at least."""
-    slots = max(slots, 4 * len(weights))
-    total = sum(map(Fraction, weights.values())) or 1
-    exact = {name: max(Fraction(1), Fraction(w) / total * slots) for name, w in weights.items()}
-    units = {name: int(x) for name, x in exact.items()}
-    by_rest = sorted(units, key=lambda name: (units[name] - exact[name], str(name)))
-    while sum(units.values()) < slots:
-        for name in by_rest[:slots - sum(units.values())]:
-            units[name] += 1
-    while sum(units.values()) > slots:
-        units[max(units, key=lambda name: (units[name], str(name)))] -= 1
-    return units
-
-
-def plan_cycle(units: dict[str | None, int]) -> list[tuple[str | None, int, int, int, int, int]]:
-    """``(stream, units, turn, release, deadline, slot)`` for every block of one cycle."""
+STRETCH_ROWS = 10_000
+AFTER_ALL = 1 << 62
+PLAN = "name string, turn long, release long, deadline long, slot long"
+
+Weights = dict[str | None, int | float | Fraction]
+
+
+def whole_weights(weights: Weights) -> dict[str | None, int]:
+    """The same proportions in the smallest whole numbers; sources of weight 0 are left out.
+
+    A float counts as the decimal number that it prints as. Weights whose cycle would have over
+    ``LONGEST_CYCLE`` slots (and over 8 a source) are an error: round them with ``rounded_weights``.
+    """
+    exact = {name: Fraction(str(w)) for name, w in weights.items()}
+    if any(w < 0 for w in exact.values()):
+        raise ValueError("a weight is negative")
+    unit = lcm(*(w.denominator for w in exact.values()))
+    whole = {name: int(w * unit) for name, w in exact.items() if w}
+    common = gcd(*whole.values()) or 1
+    if sum(whole.values()) // common > max(LONGEST_CYCLE, 8 * len(whole)):
+        raise ValueError("the weights are too fine to schedule; round them with rounded_weights")
+    return {name: w // common for name, w in whole.items()}
+
+
+def rounded_weights(weights: Weights, slots: int = CYCLE_SLOTS) -> dict[str | None, int]:
+    """Whole numbers, each at least 1, near the weights' shares of ``slots`` (4 slots a source at least)."""
+    slots, total = max(slots, 4 * len(weights)), sum(weights.values()) or 1
+    return {name: max(1, round(w / total * slots)) for name, w in weights.items()}
+
+
+def plan_cycle(units: dict[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
+    """``(name, turn, release, deadline, slot)`` for every block of one cycle."""
     slots = sum(units.values())
     jobs = sorted(((turn * slots // n, -(-(turn + 1) * slots // n), str(name), turn, name)
                    for name, n in units.items() for turn in range(n)), key=lambda job: job[:4])
@@ -53,67 +68,65 @@ def plan_cycle(units: dict[str | None, int]) -> list[tuple[str | None, int, int,
             following += 1
         deadline, _, turn, release, job = heapq.heappop(ready)
         name = jobs[job][4]
-        plan.append((name, units[name], turn, release, deadline, slot))
+        plan.append((name, turn, release, deadline, slot))
     return plan
 
 
-def source_weights(docs: DataFrame, power: float = 0.7) -> dict[str | None, float]:
-    """Target weights that lift small sources: a source's row count to the given power.
+def source_weights(docs: DataFrame, power: float = 0.7) -> dict[str | None, int]:
+    """Target weights that lift small sources: a source's row count to the given power, rounded.
 
-    The ``MAX_SOURCES`` largest sources get weights of their own. All others, and rows without
-    a source, share the one of ``None``.
+    Every source has a weight of its own; rows without a source are one, named ``None``. The
+    driver holds one number for each source.
     """
-    counts = docs.groupBy("source").count()
-    named = counts.where("source is not null").orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()
-    rest = (counts.agg(F.sum("count")).first()[0] or 0) - sum(r["count"] for r in named)
-    weights: dict[str | None, float] = {r["source"]: r["count"] ** power for r in named}
-    return weights | ({None: rest ** power} if rest else {})
+    counts = docs.groupBy("source").count().orderBy("source").collect()
+    return rounded_weights({r["source"]: r["count"] ** power for r in counts})
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each row of ``docs(doc_id, source, ...)`` with its place in the mix.
 
     Adds ``block`` (of its source, ``block_rows`` rows long), ``release``, ``deadline`` and ``slot``
     of that block, and ``place``, the row's number in it. Ordered by ``slot`` and ``place`` the rows
     are the mix. All rows stay: once a source is used up, its slots are left out and the others
-    go on in their order. Sources without a weight share the one of ``None`` (one slot in a cycle, if none is
-    given). Within a source, rows are in the order of a hash of ``doc_id``.
+    go on in their order. Sources without a weight come after all others, in slots from
+    ``AFTER_ALL`` on, without release and deadline. Within a source, rows are in the order of a
+    hash of ``doc_id``. Columns with the names of the added ones are replaced.
     """
-    spark = docs.sparkSession
-    if None not in weights:
-        weights = weights | {None: 0.0}  # one slot in a cycle
-    plan = plan_cycle(share_units(weights))
+    spark, units = docs.sparkSession, whole_weights(weights)
+    plan = plan_cycle(units)
     cycle = len(plan)
-    # Bounded by the number of weights and the cycle's length.
-    turns = F.broadcast(spark.createDataFrame(plan, PLAN))
-    streams = F.broadcast(spark.createDataFrame([(name, n) for name, n in share_units(weights).items() if name is not None],
-                                                "_stream string, _units long"))
-    others = share_units(weights)[None]
+
+    def sized(table: DataFrame) -> DataFrame:  # neither table has more rows than the cycle has slots
+        return F.broadcast(table) if cycle <= LONGEST_CYCLE else table
+
+    turns = sized(spark.createDataFrame(plan, PLAN))
+    streams = sized(spark.createDataFrame(list(units.items()), "name string, units long"))
     buckets = max(1, docs.count() // BUCKET_ROWS)
-    given = docs.select("doc_id", "source", F.struct("*").alias("_given"))  # its columns may have any name
-    rows = given.join(streams, given["source"] == streams["_stream"], "left").withColumns({
-        "_units": F.coalesce("_units", F.lit(others)), "_hash": F.xxhash64("doc_id")})
-    rows = rows.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    given = docs.select("doc_id", "source", F.struct("*").alias("given"))  # its columns may have any name
+    weighted = F.col("units").isNotNull()
+    rows = given.join(streams, F.col("source").eqNullSafe(F.col("name")), "left").select(
+        "given", "doc_id", "units", F.xxhash64("doc_id").alias("hash"),
+        F.struct(weighted.alias("weighted"), F.when(weighted, F.col("source")).alias("name")).alias("stream"))
+    rows = rows.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
     # A source is numbered bucket by bucket, so that no task sorts a whole source.
-    sizes = rows.groupBy("_stream", "_bucket").agg(F.count("*").alias("_size"))
-    before = Window.partitionBy("_stream").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(F.col("_stream").alias("_s"), F.col("_bucket").alias("_b"),
-                          F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("_stream", "_bucket").orderBy("_hash", "doc_id")
-    rows = rows.withColumn("_row", F.row_number().over(inside) - 1)
-    rows = rows.join(starts, F.col("_stream").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
-    number = F.col("_start") + F.col("_row")
-    rows = rows.withColumns({"_block": F.floor(number / block_rows), "_place": number % block_rows})
-    turns = turns.select(*(F.col(c).alias(f"_plan_{c}") for c in turns.columns))
-    placed = rows.join(turns, F.col("_stream").eqNullSafe(F.col("_plan_stream"))
-                       & (F.col("_block") % F.col("_units") == F.col("_plan_turn")))
-    shift = F.floor(F.col("_block") / F.col("_units")) * cycle
-    added = {"block": F.col("_block"), "release": F.col("_plan_release") + shift,
-             "deadline": F.col("_plan_deadline") + shift, "slot": F.col("_plan_slot") + shift, "place": F.col("_place")}
-    return placed.select(*(F.col(f"_given.`{c}`") for c in docs.columns if c not in added), *(v.alias(k) for k, v in added.items()))
-
-
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
+    sizes = rows.groupBy("stream", "bucket").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("stream").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("stream", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("stream", "bucket").orderBy("hash", "doc_id")
+    rows = rows.withColumn("row", F.row_number().over(inside) - 1).join(starts, ["stream", "bucket"])
+    number = F.col("start") + F.col("row")
+    rows = rows.select("given", "stream", "units", F.floor(number / block_rows).alias("block"),
+                       (number % block_rows).alias("place"))
+    placed = rows.join(turns, F.col("stream.weighted") & F.col("stream.name").eqNullSafe(F.col("name"))
+                       & (F.col("block") % F.col("units") == F.col("turn")), "left")
+    shift = F.floor(F.col("block") / F.col("units")) * cycle
+    added = {"block": F.col("block"), "release": F.col("release") + shift, "deadline": F.col("deadline") + shift,
+             "slot": F.coalesce(F.col("slot") + shift, F.col("block") + AFTER_ALL), "place": F.col("place")}
+    return placed.select(*(F.col(f"given.`{c}`") for c in docs.columns if c not in added),
+                         *(v.alias(k) for k, v in added.items()))
+
+
+def in_mixed_order(docs: DataFrame, weights: Weights) -> DataFrame:
     """``docs`` written in the order of the mix; the same rows and columns."""
     places = mix_sources(docs.select("doc_id", "source"), weights).select("doc_id", "slot", "place")
     places = places.groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("slot", "place")).alias("_at"))
@@ -121,6 +134,21 @@ def in_mixed_order(docs: DataFrame, weights: dict[str | None, float]) -> DataFra
     return given.join(places, F.col("doc_id").eqNullSafe(F.col("_id")), "left").orderBy("_at").select("_given.*")
 
 
+def stretch_of_mix(docs: DataFrame, rows: int = STRETCH_ROWS) -> Column:
+    """The number of the stretch, of ``rows`` rows at most, that a row of a stored mix is in.
+
+    ``docs`` is read from the Parquet files of ``in_mixed_order``. Spark may read files in any order, so the
+    number comes from each row's file and place there. Other tables are cut in the order of their partitions.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        part = F.regexp_extract(stored["file_name"], r"part-(\d+)", 1).try_cast("long")
+        at = F.shiftleft(F.coalesce(part, F.lit(0)), 33) + stored["row_index"]
+    except AnalysisException:
+        at = F.monotonically_increasing_id()
+    return F.floor(at / rows)
+
+
 def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix that lifts small sources."""
     docs = documents_of(spark, folder).select("doc_id", "source")

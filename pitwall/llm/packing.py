@@ -16,8 +16,9 @@ import numpy as np
 import pandas as pd
 import tiktoken
 import tokenizers
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitwall.llm.common import documents_of
 from pitwall.session import materialize
@@ -64,12 +65,13 @@ def token_ids(text: str, definition: str) -> np.ndarray:
         return np.array(full_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: the tokens of every text in pieces of ``limit`` at most.
+def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS,
+                 stretch: Column | None = None) -> DataFrame:
+    """``(doc_id, piece, start, length, ids, stretch)``: the tokens of every text in pieces of ``limit`` at most.
 
     A document is its ids and an end id. Only longer ones are cut; then all pieces but the
     first have full length. ``ids`` holds unsigned little-endian 32-bit integers. A null text
-    is empty and gives the end id alone. ``tokenizer`` is a path that the driver can read.
+    is empty and gives the end id alone. ``stretch`` is that of the document, 0 by default. ``tokenizer`` is a path that the driver can read.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -79,18 +81,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS)
             for first in range(0, len(batch), 256):
                 rows = []
                 some = batch.iloc[first:first + 256]
-                for doc_id, text in zip(some["doc_id"].array, some["text"]):
+                for doc_id, text, part in zip(some["doc_id"].array, some["text"], some["stretch"]):
                     ids = np.append(token_ids(text or "", definition), END_ID)
                     ids = ids.astype("<u4")
                     ends = range(len(ids) % limit or limit, len(ids) + 1, limit)
                     for piece, end in enumerate(ends):
                         start = max(0, end - limit) if piece else 0
-                        rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                        rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes(), part))
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "stretch"])
                 yield out.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+    number = F.lit(0) if stretch is None else stretch
+    return docs.select(F.col("doc_id").cast("long"), "text", number.cast("long").alias("stretch")).mapInPandas(
+        cut, "doc_id long, piece int, start long, length long, ids binary, stretch long")
 
 
 def fill_sequences(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,35 +149,46 @@ def fill_sequences(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndar
     return sequences, offsets
 
 
-def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS, stretch: str | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each piece in a sequence.
 
     Pieces are dealt evenly to shards of about ``SHARD_PIECES``, each packed by itself. That
-    costs a partly filled sequence per shard. Needs ``length`` from 1 to ``limit``; columns named
-    ``sequence_id`` and ``offset`` are replaced, all others are kept.
+    costs a partly filled sequence per shard. If ``stretch`` names a column of whole numbers, rows with
+    the same number are a shard instead, and sequences are numbered in the order of the shards. In a shard, the
+    sequences are in random order, not sorted by the lengths in them. Needs ``length`` from 1 to
+    ``limit``; columns named ``sequence_id`` and ``offset`` are replaced, all others are kept.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    shards = max(1, -(-pieces.count() // SHARD_PIECES))
-    # Row numbers of stored partitions are the same on every read, so a lost task can be redone.
-    dealt = pieces.withColumn("_shard", F.monotonically_increasing_id() % shards)
-
-    def fill(shard: pd.DataFrame) -> pd.DataFrame:
-        sequences, offsets = fill_sequences(shard["length"].to_numpy(), limit)
-        number = int(shard["_shard"].iloc[0])
-        return shard.drop(columns="_shard").assign(sequence_id=(number << 32) + sequences, offset=offsets)
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
-    return dealt.groupBy("_shard").applyInPandas(fill, ", ".join([*fields, "sequence_id long, offset long"]))
-
-
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    pieces = pieces.drop("sequence_id", "offset")
+    shard = "shard"
+    while shard in map(str.lower, pieces.columns):
+        shard += "_"
+    if stretch is None:
+        pieces = materialize(pieces)
+        shards = max(1, -(-pieces.count() // SHARD_PIECES))
+        # Row numbers of stored partitions are the same on every read, so a lost task can be redone.
+        dealt = pieces.withColumn(shard, F.monotonically_increasing_id() % shards)
+    else:
+        dealt = pieces.withColumn(shard, F.col(stretch).cast("long"))
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        sequences, offsets = fill_sequences(rows["length"].to_numpy(), limit)
+        number = int(rows[shard].iloc[0])
+        order = np.random.default_rng(number).permutation(sequences.max() + 1)
+        return rows.drop(columns=shard).assign(sequence_id=(number << 24) + order[sequences], offset=offsets)
+
+    added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
+    return dealt.groupBy(shard).applyInPandas(fill, StructType(pieces.schema.fields + added))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, stretch: Column | None = None) -> DataFrame:
     """Packed pieces of all documents, each with a checksum in place of its ids.
 
     ``tokenizer`` defaults to the byte-level BPE in the folder that ``TOKENIZER_DIR`` names.
+    With ``stretch``, only documents of the same stretch share sequences, which follow the stretches' order.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+    pieces = token_pieces(docs, path, stretch=stretch).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(pieces, stretch=None if stretch is None else "stretch").select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

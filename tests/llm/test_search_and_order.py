@@ -3,8 +3,10 @@
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pytest
 import tokenizers
 
 from pitwall.llm import mixing, nearest, packing
@@ -26,28 +28,55 @@ def test_best_products_equal_brute_force(spark):
     assert nearest.top_products(frame.limit(0), frame.limit(0)).count() == 0
 
 
-def test_every_prefix_of_the_cycle_is_within_a_block_of_the_weights():
-    units = mixing.share_units({"a": 0.5, "b": 0.3, "c": 0.1999, None: 0.0001}, 100)
-    plan, seen = mixing.plan_cycle(units), Counter()
-    for slot, (name, _, _, release, deadline, at) in enumerate(plan):
-        assert at == slot and release <= slot < deadline
-        seen[name] += 1
-        assert all(abs(seen[k] - (slot + 1) * n / 100) < 1 for k, n in units.items())
-    assert seen == units
+def test_sources_stay_within_a_block_of_their_exact_weights_over_many_cycles(spark):
+    weights = {"a": 0.5, "b": 0.3, "c": 0.15, None: Fraction(1, 20)} | {f"s{i}": Fraction(1, 7) for i in range(5)}
+    total = sum(Fraction(str(w)) for w in weights.values())
+    slots = 10 * sum(mixing.whole_weights(weights).values())
+    rows = [(name, i) for name, w in weights.items() for i in range(int(Fraction(str(w)) / total * slots) * 2)]
+    docs = spark.createDataFrame([(i, name) for i, (name, _) in enumerate(rows)], "doc_id long, source string")
+    mixed = mixing.mix_sources(docs, weights, block_rows=2).where("place = 0").orderBy("slot").collect()
+    assert [r["slot"] for r in mixed] == list(range(slots))
+    seen = Counter()
+    for slot, r in enumerate(mixed, 1):
+        assert r["release"] < slot <= r["deadline"]
+        seen[r["source"]] += 1
+        assert all(abs(seen[k] - slot * Fraction(str(w)) / total) < 1 for k, w in weights.items())
+
+
+def test_weights_keep_their_proportions():
+    assert mixing.whole_weights({"a": 0.2, "b": 0.4, "c": 0}) == {"a": 1, "b": 2}
+    assert mixing.whole_weights({}) == {} == mixing.rounded_weights({})
+    for wrong in ({"a": 1 / 3, "b": 1}, {"a": -1}, {"a": float("nan")}):
+        with pytest.raises(ValueError):
+            mixing.whole_weights(wrong)
+    many = mixing.rounded_weights({str(i): 1.0 for i in range(2000)})
+    assert len(many) == 2000 and len(set(many.values())) == 1
 
 
 def test_mix_keeps_all_rows_and_their_columns(spark):
     rows = [(i, "a" if i % 3 else "b", i) for i in range(300)] + [(None, None, 1), (5, "a", 5), (400, "new", 2)]
     docs = spark.createDataFrame([(*row, 1, 2, 3) for row in rows],
-                                 "doc_id long, source string, slot int, _stream int, _at int, _given int")
+                                 "doc_id long, source string, slot int, stream int, units int, given int")
     mixed = mixing.mix_sources(docs, {"a": 1.0, "b": 1.0}, block_rows=10).orderBy("slot", "place").collect()
     assert Counter(r["doc_id"] for r in mixed) == Counter(r[0] for r in rows)
-    assert abs(sum(r["source"] == "b" for r in mixed[:100]) - 50) <= 20
+    assert sum(r["source"] == "b" for r in mixed[:100]) == 50
+    assert {r["source"] for r in mixed[-2:]} == {None, "new"}
     ordered = mixing.in_mixed_order(docs, mixing.source_weights(docs))
     assert ordered.columns == docs.columns and ordered.count() == len(rows)
     assert mixing.in_mixed_order(docs.limit(0), mixing.source_weights(docs.limit(0))).count() == 0
 
 
+def test_sequences_follow_the_stored_mix(spark, scratch):
+    docs = spark.createDataFrame([(i, "common" if i % 10 else "rare", "word " * (200 if i % 10 else 20)) for i in range(2000)],
+                                 "doc_id long, source string, text string")
+    mixing.in_mixed_order(docs, {"common": 1, "rare": 1}).write.parquet(scratch)
+    stored = spark.read.parquet(scratch)
+    packed = packing.pack_documents(stored, stretch=mixing.stretch_of_mix(stored, 100))
+    rare = [r["doc_id"] % 10 == 0 for r in packed.orderBy("sequence_id", "offset").collect()]
+    assert len(rare) == 2000 and 150 <= sum(rare[:400]) and not any(rare[-1000:])
+    assert packing.pack_documents(docs, stretch=mixing.stretch_of_mix(docs)).count() == 2000
+
+
 def test_tokens_equal_those_of_the_tokenizer_and_pieces_join_up(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     texts = ["It's a test,  with   gaps\n\n and\ttabs ", "Über 1234 œuvres… 漢字 🙂\r\n", "", None, "word " * 5000, "x" * 3000,
@@ -66,7 +95,8 @@ def test_tokens_equal_those_of_the_tokenizer_and_pieces_join_up(spark):
 def test_sequences_are_gapless_and_few(spark):
     rng = random.Random(1)
     lengths = [rng.choice([rng.randint(1, 2048), rng.randint(1, 300)]) for _ in range(3000)] + [2048, 1]
-    frame = spark.createDataFrame([(i, n, "x") for i, n in enumerate(lengths)], "doc_id long, length long, offset string")
+    frame = spark.createDataFrame([(i, n, "x", 7) for i, n in enumerate(lengths)],
+                                  "doc_id long, length long, offset string, shard int")
     rows = packing.pack(frame).orderBy("sequence_id", "offset").collect()
     filled = Counter()
     for r in rows:
