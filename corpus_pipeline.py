@@ -19,8 +19,8 @@ from pitwall.session import run_dir
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels in ``sf_dir``."""
     model = quality.fit_quality(documents_of(spark, sf_dir), quality.training_labels(spark, sf_dir))
-    return quality.score_quality(docs, model, "_score").where(
-        F.col("_score") >= quality.THRESHOLD).select(docs.columns)
+    scored = quality.score_quality(docs.select("text", F.struct("*").alias("given")), model)
+    return scored.where(F.col("score") >= quality.THRESHOLD).select("given.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
-    return packing.pack_documents(docs)
+    """Every piece of every document with its place in a training sequence; sequences follow the mix."""
+    return packing.pack_documents(docs, stretch=mixing.stretch_of_mix(docs))
 
 
 STAGES = [
