@@ -8,6 +8,7 @@ never had to spend weight on distant ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -20,16 +21,25 @@ from pitwall.llm.common import documents_of, held_out
 
 # Language families by ISO 639-1 code; a code that is not listed is a family of its own.
 FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "uralic": ("et", "fi", "hu"),
+    "austronesian": ("fj", "id", "jv", "mg", "mi", "ms", "sm", "su", "tl", "to", "ty"),
+    "baltic": ("lt", "lv"),
+    "bantu": ("kg", "ki", "lg", "ln", "nd", "nr", "ny", "rn", "rw", "sn", "ss", "st", "sw", "tn", "ts", "ve", "xh", "zu"),
+    "celtic": ("br", "cy", "ga", "gd", "gv", "kw"),
+    "dravidian": ("kn", "ml", "ta", "te"),
+    "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "li", "nb", "nl", "nn", "no", "sv", "yi"),
+    "indo-aryan": ("as", "bn", "gu", "hi", "mr", "ne", "or", "pa", "sa", "sd", "si", "ur"),
+    "iranian": ("fa", "ku", "os", "ps", "tg"),
+    "romance": ("an", "ca", "co", "es", "fr", "gl", "it", "la", "oc", "pt", "rm", "ro", "sc", "wa"),
+    "semitic": ("am", "ar", "he", "mt", "ti"),
+    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
+    "turkic": ("az", "ba", "cv", "kk", "ky", "tk", "tr", "tt", "ug", "uz"),
+    "uralic": ("et", "fi", "hu", "kv", "se"),
 }
 UNKNOWN = "und"
 DIMENSIONS = 1 << 13
 SAMPLE_PER_LANGUAGE = 500
-SAMPLE_CHARS = 20_000
-MAX_LANGUAGES = 300
+SAMPLE_ROWS = 10_000
+LEAST_PER_LANGUAGE = 20
 
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -97,24 +107,37 @@ class LanguageModel:
         return found
 
 
+def _sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The description of each text as the places and values that are not zero."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            some = batch.iloc[start:start + 256]
+            rows = [(np.flatnonzero(row), row) for row in describe(list(some["text"]))]
+            yield pd.DataFrame({"lang": some["lang"].array, "at": [at.astype("<u2").tobytes() for at, _ in rows],
+                                "share": [row[at].astype("<f4").tobytes() for at, row in rows]})
+
+
 def fit_language(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``labelled(doc_id, text, lang)``: about ``per_language`` rows of each language.
 
-    The rows are drawn by a hash of their id. The ``MAX_LANGUAGES`` most frequent codes are
-    learnt, and at most ``SAMPLE_CHARS`` characters of a text.
+    With many languages there are fewer rows of each, about ``SAMPLE_ROWS`` in all, but not below
+    ``LEAST_PER_LANGUAGE``. The rows are drawn by a hash of their id. Whole texts are described where
+    they are stored; the driver gets their descriptions alone, 32 kB each at most in memory.
     """
     rows = labelled.where(f"text is not null and lang is not null and lang != '{UNKNOWN}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(
-        F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel()
-    share = F.create_map(*(F.lit(v) for k, n in counts.items() for v in (k, per_language / n)))
+    wanted = min(per_language, max(LEAST_PER_LANGUAGE, SAMPLE_ROWS // len(counts)))
+    share = F.create_map(*(F.lit(v) for k, n in sorted(counts.items()) for v in (k, wanted / n)))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]
-    sample = rows.where(drawn).select(
-        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toPandas().sort_values(["lang", "text"])
+    sample = rows.where(drawn).select("lang", "text").mapInPandas(
+        _sparse, "lang string, at binary, share binary").toPandas().sort_values(["lang", "at", "share"])
     if sample.empty:
         return LanguageModel()
-    x, lang = describe(list(sample["text"])), sample["lang"].to_numpy()
+    x, lang = np.zeros((len(sample), DIMENSIONS), np.float32), sample["lang"].to_numpy()
+    for row, at, values in zip(x, sample["at"], sample["share"]):
+        row[np.frombuffer(at, "<u2")] = np.frombuffer(values, "<f4")
     family = np.array([f"family {family_of(name)}" for name in lang])
     model = LanguageModel({f[7:]: sorted(set(lang[family == f])) for f in sorted(set(family))})
     columns = []

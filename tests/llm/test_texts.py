@@ -37,6 +37,17 @@ def test_texts_without_letters_have_no_language(spark, small):
     assert {r["lang_pred"] for r in unlearnt.collect()} == {"und"}
 
 
+def test_models_learn_from_all_of_a_text(spark):
+    start, words = "0 " * 15_000, {"it": "della citta sono anche", "fi": "kaupungin ovat myos hyvin"}
+    docs = spark.createDataFrame([(i, start + " ".join([words["fi" if i % 2 else "it"]] * (5 + i % 7)), "fi" if i % 2 else "it")
+                                  for i in range(80)], "doc_id long, text string, lang string")
+    model = language.fit_language(docs)
+    assert all(r["lang_pred"] == r["lang"] for r in language.identify_language(docs, model).collect())
+    judge = quality.fit_quality(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality"))
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, judge).collect()}
+    assert min(scores[i] for i in range(1, 80, 2)) > max(scores[i] for i in range(0, 80, 2))
+
+
 def test_licence_notices_are_found_where_they_stand(spark):
     filler = "some words that say nothing at all about it "
     notice = "licensed under the APACHE license, version 2.0"
