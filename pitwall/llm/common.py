@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.session import materialize
+from pitwall.session import store
 from pitwall.sources.tables import read_table
 
 
@@ -28,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the longest chain. A node's least neighbour is an aggregate joined back, so
     a node with very many neighbours is never gathered in one place.
     """
-    edges = materialize(
+    edges = store(
         links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-        .where("hi != lo").distinct())
+        .where("hi != lo").distinct(), "links")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("hi").agg(F.min("lo").alias("least"))
         moved = larger.join(least, "hi").where("lo != least").select(
             F.col("lo").alias("hi"), F.col("least").alias("lo"))
-        edges = materialize(least.select("hi", F.col("least").alias("lo")).union(moved).distinct())
+        edges = store(least.select("hi", F.col("least").alias("lo")).union(moved).distinct(), "links")
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
