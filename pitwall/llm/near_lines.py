@@ -7,6 +7,10 @@ of the bands with probability 1 - (1 - s^5)^16 or more, which is 0.998 at 0.8; a
 lines of one language have, it is 0.0002. Lines of few shingles have a band at every hash, so they lose no
 link. The exact Jaccard similarity of the shingle sets then decides.
 
+Long lines of one language share common shingles, so many unlike ones share a band, and ever more
+do as the lines grow in number. A sketch of 16 bytes goes with each line and tells nearly all of them
+apart inside the join, so that only pairs that look similar are moved and compared as texts.
+
 Equal lines are one line throughout. Any two lines that share a band are compared, unless other
 links have joined them before. So the lines are compared in rounds: in each, a few lines of a band
 lead and meet all others that they are not joined to yet. The first leader is the most frequent
@@ -21,13 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import connected_components, documents_of
-from pitwall.session import materialize, run_dir
+from pitwall.session import store
 
 SHINGLE_CHARS = 5
 BANDS = 16
 BAND_VALUES = 5
 SIMILARITY = 0.8
-GROWTH = 8
+GROWTH = 64
+SKETCH_SHINGLES = 100  # sets of fewer are told apart by their texts alone
+SKETCH_EQUAL = 12
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -57,10 +63,10 @@ def shingles_of(line: str) -> Column:
 
 
 def with_bands(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``bands``, an array of distinct hashes, and ``size``, the number of ``shingles``, in place of these.
+    """``lines`` with ``bands``, ``sketch`` and ``size``, the number of ``shingles``, in place of these.
 
-    ``shingles`` are sorted and distinct. A line with no more shingles than ``BANDS`` has a band at each of them. Sets of four and
-    five hashes can be similar enough too, so those of five also have bands of four.
+    ``bands`` are distinct hashes. ``sketch`` holds four bits of each of the two hashes that follow every mark. ``shingles`` are sorted and distinct. A line with no more shingles than ``BANDS`` has a band at each of them.
+    Sets of four and five hashes can be similar enough too, so those of five also have bands of four.
     """
     marks = [-2 ** 63 + i * (2 ** 64 // BANDS) for i in range(BANDS)]
     placed = lines.withColumns({
@@ -74,11 +80,34 @@ def with_bands(lines: DataFrame) -> DataFrame:
     def at_each(values: int) -> Column:
         return F.transform(F.sequence(F.lit(1), F.col("size")), lambda start: band(start, values))
 
-    at_marks = F.array(*(band((F.array_position("marked", F.lit(mark)) - i).cast("int"), BAND_VALUES)
-                         for i, mark in enumerate(marks)))
-    bands = F.when(F.col("size") > BANDS, at_marks).when(
-        F.col("size") == BAND_VALUES, F.concat(at_each(BAND_VALUES), at_each(BAND_VALUES - 1))).otherwise(at_each(BAND_VALUES))
-    return placed.withColumn("bands", F.array_distinct(bands)).drop("shingles", "marked", "ring")
+    placed = placed.withColumns({
+        "starts": F.array(*((F.array_position("marked", F.lit(mark)) - i).cast("int") for i, mark in enumerate(marks))),
+        "few": F.when(F.col("size") == BAND_VALUES, F.concat(at_each(BAND_VALUES), at_each(BAND_VALUES - 1))).when(
+            F.col("size") <= BANDS, at_each(BAND_VALUES))})
+    at_marks = F.array(*(band(F.get("starts", F.lit(i)), BAND_VALUES) for i in range(BANDS)))
+
+    def packed(offset: int) -> Column:
+        return F.aggregate("starts", F.lit(0).cast("long"), lambda bits, start: F.shiftleft(bits, 4).bitwiseOR(
+            F.get("ring", start + (offset - 1)).bitwiseAND(F.lit(15))))
+
+    return placed.withColumns({
+        "bands": F.array_distinct(F.coalesce("few", at_marks)),
+        "sketch": F.when(F.col("size") >= SKETCH_SHINGLES, F.struct(packed(0).alias("next"), packed(1).alias("second")))
+    }).drop("shingles", "marked", "ring", "starts", "few")
+
+
+def look_alike(one: str, other: str) -> Column:
+    """Whether two sketches agree in enough places; true if a line has none.
+
+    At similarity 0.8 they agree in about 24 of 32 places, at 0.1 in about 5.
+    """
+    def equal(part: str) -> Column:
+        x = F.col(f"{one}.{part}").bitwiseXOR(F.col(f"{other}.{part}"))
+        folded = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2))
+        return 16 - F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.coalesce(equal("next") + equal("second") >= SKETCH_EQUAL, F.lit(True))
 
 
 def if_small(table: DataFrame) -> DataFrame:
@@ -87,16 +116,13 @@ def if_small(table: DataFrame) -> DataFrame:
 
 
 def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b, both)`` whose exact Jaccard similarity is high enough.
+    """Those of the stored ``pairs(a, b, both)`` whose exact Jaccard similarity is high enough.
 
     ``both`` is the sum of their numbers of shingles, and ``texts`` has the lines. These are joined as
     texts, which are much smaller than their shingles, and only those of the pairs are moved.
     """
-    pairs = materialize(pairs)
-    left = texts.select(F.col("hash").alias("a"), F.col("line").alias("_a")).join(
-        if_small(pairs.select("a").distinct()), "a", "left_semi")
-    right = texts.select(F.col("hash").alias("b"), F.col("line").alias("_b")).join(
-        if_small(pairs.select("b").distinct()), "b", "left_semi")
+    left = texts.select(F.col("hash").alias("a"), F.col("line").alias("_a")).join(if_small(pairs.select("a")), "a", "left_semi")
+    right = texts.select(F.col("hash").alias("b"), F.col("line").alias("_b")).join(if_small(pairs.select("b")), "b", "left_semi")
     shared = F.size(F.array_intersect(shingles_of("_a"), shingles_of("_b")))
     sizes = pairs.join(left, "a").join(right, "b").select("a", "b", "both", shared.alias("shared"))
     return sizes.where(F.col("shared") >= SIMILARITY * (F.col("both") - F.col("shared"))).select("a", "b")
@@ -117,30 +143,32 @@ def leaders_of(members: DataFrame, number: int) -> DataFrame:
 def link_members(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``(node, component)`` of all lines that are joined by links between ``members`` of one band.
 
-    ``members`` has ``band``, ``hash``, ``copies`` and ``size``, the number of shingles. A leader has met
+    ``members`` has ``band``, ``hash``, ``copies``, ``sketch`` and ``size``, the number of shingles. A leader has met
     all others of its band after its round and leaves it. A band is done once the lines left in it
     are all joined.
     """
     members = members.withColumn("component", F.col("hash"))
     groups, number = None, 1
     while True:
-        leaders = materialize(leaders_of(members, number))
+        leaders = store(leaders_of(members, number), "leaders")
         one = members.join(leaders, ["band", "hash"]).select(
-            "band", F.col("hash").alias("one"), F.col("size").alias("_size"), F.col("component").alias("_component"))
+            "band", F.col("hash").alias("one"), F.col("size").alias("_size"), F.col("sketch").alias("_sketch"),
+            F.col("component").alias("_component"))
         # Sets whose sizes differ too much cannot be similar enough.
-        close = F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size")
-        pairs = members.join(one, "band").where((F.col("component") != F.col("_component")) & close).select(
+        close = (F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size")) & look_alike("sketch", "_sketch")
+        pairs = store(members.join(one, "band").where((F.col("component") != F.col("_component")) & close).select(
             F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b"),
-            (F.col("size") + F.col("_size")).alias("both")).distinct()
-        links = alike(pairs, texts)
-        if groups is not None:
-            links = links.union(groups.select("node", "component"))
-        groups = connected_components(links)
+            (F.col("size") + F.col("_size")).alias("both")).distinct(), "pairs")
+        links = store(alike(pairs, texts), "links")
+        if groups is None:
+            groups = connected_components(links)
+        elif not links.isEmpty():
+            groups = connected_components(links.union(groups.select("node", "component")))
         left = members.drop("component").join(leaders, ["band", "hash"], "left_anti").join(
             groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
         open_bands = left.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
             "least != most").select("band")
-        members = materialize(left.join(open_bands, "band"))
+        members = store(left.join(open_bands, "band"), "members")
         if members.isEmpty():
             return groups
         number *= GROWTH
@@ -152,21 +180,19 @@ def line_groups(docs: DataFrame) -> DataFrame:
     ``first_doc`` and ``first_line`` say where the first line of its group stands.
     """
     signed = with_bands(lines_of(docs).withColumn("shingles", F.sort_array(F.array_distinct(shingles_of("line")))).drop("line"))
-    distinct = materialize(signed.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line_no", "bands", "size")).alias("first"), F.count("*").alias("copies")))
-    keys = distinct.select("hash", "copies", "first.size", F.explode("first.bands").alias("band"))
+    distinct = store(signed.groupBy("hash").agg(
+        F.min(F.struct("doc_id", "line_no", "bands", "size", "sketch")).alias("first"), F.count("*").alias("copies")), "signatures")
+    keys = distinct.select("hash", "copies", "first.size", "first.sketch", F.explode("first.bands").alias("band"))
     # A line has each of its bands once, so those counted twice are shared.
-    shared = materialize(keys.groupBy("band").count().where("count > 1").select("band"))
-    members = materialize(keys.join(if_small(shared), "band"))
+    shared = store(keys.groupBy("band").count().where("count > 1").select("band"), "bands")
+    members = store(keys.join(if_small(shared), "band"), "members")
 
-    wanted = materialize(members.select("hash").distinct().join(distinct, "hash").select(
-        F.col("hash").alias("_hash"), F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line")))
+    wanted = store(members.select("hash").distinct().join(distinct, "hash").select(
+        F.col("hash").alias("_hash"), F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line")), "wanted")
     at_first = (F.col("hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & (
         F.col("line_no") == F.col("_line"))
     texts = lines_of(docs).join(if_small(wanted), at_first).select("hash", "line")
-    path = run_dir(docs.sparkSession, "lines")  # as a table, since checkpoints are not compressed
-    texts.dropDuplicates(["hash"]).write.parquet(path, compression="zstd")
-    texts = docs.sparkSession.read.parquet(path)
+    texts = store(texts.dropDuplicates(["hash"]), "lines")
     groups = link_members(members, texts).withColumnRenamed("node", "hash")
     named = distinct.join(groups, "hash", "left").where("component is not null or copies > 1").select(
         "hash", F.coalesce("component", "hash").alias("component"),
@@ -184,7 +210,7 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     no lines. Rows without ``doc_id`` come first; rows that repeat one count as the same document,
     so both keep the line.
     """
-    groups = materialize(line_groups(docs))
+    groups = store(line_groups(docs), "groups")
     own = F.struct("doc_id", "line_no")
     judged = lines_of(docs).drop("line").join(if_small(groups), "hash", "left")
     first = F.when(F.col("first_line").isNull(), own).otherwise(

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pitwall.llm import cover_tree, near_lines, simhash
 
@@ -143,3 +144,22 @@ def test_short_lines_one_shingle_apart_are_similar(spark):
         rows += [(2 * i, line), (2 * i + 1, line + "0")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert all(r["first_doc"] == r["doc_id"] // 2 * 2 for r in near_lines.judge_lines(docs).collect())
+
+
+def test_unlike_long_lines_of_one_band_are_told_apart_before_their_texts_are_read(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400) for _ in range(20)]
+    lines = ["".join(line) for line in base] + ["".join(line[:200] + ["-"] + line[201:]) for line in base]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "hash long, line string")
+    signed = near_lines.with_bands(frame.withColumn("shingles", F.sort_array(F.array_distinct(near_lines.shingles_of("line")))))
+    members = signed.drop("bands").withColumns({"band": F.lit(1), "copies": F.lit(1)})
+    compared, alike = [], near_lines.alike
+
+    def counted(pairs, texts):
+        compared.extend((r["a"], r["b"]) for r in pairs.collect())
+        return alike(pairs, texts)
+
+    monkeypatch.setattr(near_lines, "alike", counted)
+    groups = {r["node"]: r["component"] for r in near_lines.link_members(members.drop("line"), frame).collect()}
+    assert groups == {i: i % 20 for i in range(40)}
+    assert set(compared) == {(i, i + 20) for i in range(20)}
