@@ -96,8 +96,14 @@ def typed_value(name: str, kind: str, c: Column | None = None) -> Column:
 
 
 def typed_extract(extract: DataFrame) -> DataFrame:
-    """Every extract row with each column cast to its target type."""
-    return extract.select(*[typed_value(n, k).alias(n) for n, k in EXTRACT_TYPES])
+    """Every extract row with each column cast to its target type.
+
+    Spark would make one method of all columns, too long for the JVM to compile. It splits the work
+    if a column goes through an array function, so the line number does.
+    """
+    columns = {n: typed_value(n, k) for n, k in EXTRACT_TYPES}
+    columns["line_no"] = F.get(F.transform(F.array(columns["line_no"]), lambda number: number), F.lit(0))
+    return extract.select(*[c.alias(n) for n, c in columns.items()])
 
 
 def pit_ms(extract_col: str = "milliseconds_pitstops") -> Column:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import read_date
 from pitwall.plans import batch, star
 from pitwall.sources.extract import EXTRACT_TYPES, kept_rows, read_extract_csv
 from pitwall.sources.tables import read_table
@@ -66,3 +67,16 @@ def test_rebuild_from_files_equals_rebuild_from_the_table(spark, small, scratch)
         spark, small, warehouse_dir=os.path.join(scratch, name), extract=source).collect()}
         for name, source in {"files": read, "table": None}.items()]
     assert counts[0] == counts[1]
+
+
+def test_typed_columns_are_not_compiled_into_one_method(spark, small):
+    plan = batch.extract_typed(spark, small)._jdf.queryExecution().executedPlan().toString()
+    project = next(line for line in plan.splitlines() if "Project" in line)
+    assert "*(" not in project
+
+
+def test_dates_with_and_without_padding(spark):
+    texts = {"2003-7-6": "2003-07-06", "2003-07-06": "2003-07-06", " 2003-07-06": None, "2003-07": None, "2003-02-30": None,
+             "2003-07-06T": None, "0001-01-01": "0001-01-01"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", read_date("t").cast("string").alias("d"))
+    assert {r.t: r.d for r in rows.collect()} == texts
