@@ -98,11 +98,14 @@ def grow(points: np.ndarray) -> tuple[Node, np.ndarray]:
 def link_cell(vectors: np.ndarray, copies: np.ndarray, home: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Per vector: the linked vectors (copies counted) and the first vector of its group.
 
-    Pairs of two visitors are left to the cell where they meet.
+    Pairs of two visitors are left to the cell where they meet. So only the home vectors form a tree;
+    the visitors, of which a large label has many times more, meet them in blocks.
     """
     norms = np.linalg.norm(vectors, axis=1)
     units = vectors / norms[:, None]
-    root, order = grow(units)
+    inside, visitors = np.flatnonzero(home), np.flatnonzero(~home)
+    root, order = grow(units[inside])
+    order = np.concatenate([inside[order], visitors])
     vectors, norms, units, home, copies = vectors[order], norms[order], units[order], home[order], copies[order]
     at_home = np.concatenate([[0], np.cumsum(copies * home)])
     everyone = np.concatenate([[0], np.cumsum(copies)])
@@ -140,6 +143,8 @@ def link_cell(vectors: np.ndarray, copies: np.ndarray, home: np.ndarray, least:
             np.add.at(links, j, copies[i])
             merge_labels(labels, i, j)
 
+    if len(visitors):
+        compare(Node(root.end, len(order), root.end, 2.0), np.arange(root.end))
     todo = [(root, root)]
     while todo:
         a, b = todo.pop()

@@ -163,3 +163,13 @@ def test_unlike_long_lines_of_one_band_are_told_apart_before_their_texts_are_rea
     groups = {r["node"]: r["component"] for r in near_lines.link_members(members.drop("line"), frame).collect()}
     assert groups == {i: i % 20 for i in range(40)}
     assert set(compared) == {(i, i + 20) for i in range(20)}
+
+
+def test_only_the_vectors_at_home_in_a_cell_form_its_tree(monkeypatch):
+    points = np.random.default_rng(6).normal(size=(90, 8))
+    points[30:60] = points[:30] * 2
+    sizes, grow = [], cover_tree.grow
+    monkeypatch.setattr(cover_tree, "grow", lambda units: sizes.append(len(units)) or grow(units))
+    links, labels = cover_tree.link_cell(points, np.ones(90, np.int64), np.arange(90) < 30, 0.999)
+    assert sizes == [30]
+    assert links.tolist() == [1] * 60 + [0] * 30 and (labels[:30] == labels[30:60]).all()
