@@ -11,6 +11,11 @@ Long lines of one language share common shingles, so many unlike ones share a ba
 do as the lines grow in number. A sketch of 16 bytes goes with each line and tells nearly all of them
 apart inside the join, so that only pairs that look similar are moved and compared as texts.
 
+Versions of one text, each changed in its own places, share bands in large crowds, though most pairs
+of them are not similar enough. Lines that are still apart after the first round therefore get a bitmap,
+in which every shingle flips one bit. Two bitmaps never differ in more bits than the lines do in
+shingles. So the join can drop a pair whose bitmaps differ in too many, and loses no link by that.
+
 Equal lines are one line throughout. Any two lines that share a band are compared, unless other
 links have joined them before. So the lines are compared in rounds: in each, a few lines of a band
 lead and meet all others that they are not joined to yet. The first leader is the most frequent
@@ -34,6 +39,7 @@ SIMILARITY = 0.8
 GROWTH = 64
 SKETCH_SHINGLES = 100  # sets of fewer are told apart by their texts alone
 SKETCH_EQUAL = 12
+BITMAP_WORDS = 16  # of 64 bits
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -110,6 +116,21 @@ def look_alike(one: str, other: str) -> Column:
     return F.coalesce(equal("next") + equal("second") >= SKETCH_EQUAL, F.lit(True))
 
 
+def bitmaps_of(texts: DataFrame) -> DataFrame:
+    """``(hash, bits)`` of ``texts(hash, line)``: each distinct shingle flips one bit of the line's bitmap."""
+    shingles = texts.select("hash", F.explode(F.array_distinct(shingles_of("line"))).alias("shingle")).select(
+        "hash", F.expr("shiftleft(1L, cast(shingle & 63 as int))").alias("bit"),
+        F.shiftrightunsigned("shingle", 6).bitwiseAND(F.lit(BITMAP_WORDS - 1)).alias("word"))
+    words = [F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(F.lit(0))) for i in range(BITMAP_WORDS)]
+    return shingles.groupBy("hash").agg(F.array(*words).alias("bits"))
+
+
+def may_be_alike(one: str, other: str, both: Column) -> Column:
+    """Whether lines with these bitmaps, and ``both`` shingles in sum, can be similar enough."""
+    apart = sum((F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(BITMAP_WORDS)), F.lit(0))
+    return both - apart >= SIMILARITY * (both + apart)
+
+
 def if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcasting only if its rows are few; else the join shuffles."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
@@ -148,15 +169,18 @@ def link_members(members: DataFrame, texts: DataFrame) -> DataFrame:
     are all joined.
     """
     members = members.withColumn("component", F.col("hash"))
-    groups, number = None, 1
+    groups, bitmaps, number = None, None, 1
     while True:
         leaders = store(leaders_of(members, number), "leaders")
-        one = members.join(leaders, ["band", "hash"]).select(
-            "band", F.col("hash").alias("one"), F.col("size").alias("_size"), F.col("sketch").alias("_sketch"),
-            F.col("component").alias("_component"))
         # Sets whose sizes differ too much cannot be similar enough.
         close = (F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size")) & look_alike("sketch", "_sketch")
-        pairs = store(members.join(one, "band").where((F.col("component") != F.col("_component")) & close).select(
+        others = members
+        if bitmaps is not None:
+            others = members.join(bitmaps, "hash")
+            close &= may_be_alike("bits", "_bits", F.col("size") + F.col("_size"))
+        one = others.join(leaders, ["band", "hash"]).select(
+            "band", F.col("hash").alias("one"), *(F.col(c).alias(f"_{c}") for c in others.columns if c not in ("band", "hash")))
+        pairs = store(others.join(one, "band").where((F.col("component") != F.col("_component")) & close).select(
             F.least("one", "hash").alias("a"), F.greatest("one", "hash").alias("b"),
             (F.col("size") + F.col("_size")).alias("both")).distinct(), "pairs")
         links = store(alike(pairs, texts), "links")
@@ -171,6 +195,8 @@ def link_members(members: DataFrame, texts: DataFrame) -> DataFrame:
         members = store(left.join(open_bands, "band"), "members")
         if members.isEmpty():
             return groups
+        if bitmaps is None:
+            bitmaps = store(bitmaps_of(texts.join(members.select("hash"), "hash", "left_semi")), "bitmaps")
         number *= GROWTH
 
 

@@ -165,6 +165,30 @@ def test_unlike_long_lines_of_one_band_are_told_apart_before_their_texts_are_rea
     assert set(compared) == {(i, i + 20) for i in range(20)}
 
 
+def test_versions_of_one_text_are_told_apart_before_their_texts_are_read(spark, monkeypatch):
+    rng = random.Random(12)
+    base = rng.choices("abcdefghijklmnopqrstuvwxyz ", k=420)
+    lines = []
+    for _ in range(60):  # made-up versions, about 0.7 alike, and one of each that is much closer to it
+        version = list(base)
+        for at in rng.sample(range(420), 9):
+            version[at] = rng.choice("0123456789")
+        lines += ["".join(version), "".join(version[:200] + ["-"] + version[201:])]
+    sets = [shingle_set(line) for line in lines]
+    linked = {(j, i) for i in range(120) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    compared, alike = set(), near_lines.alike
+
+    def counted(pairs, texts):
+        compared.update((r["a"], r["b"]) for r in pairs.collect())
+        return alike(pairs, texts)
+
+    monkeypatch.setattr(near_lines, "alike", counted)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r["doc_id"]: r["first_doc"] for r in near_lines.judge_lines(docs).collect()}
+    assert [got[i] for i in range(120)] == components(120, linked)
+    assert len(linked) >= 60 and len(compared) < 1500  # of 7140 pairs
+
+
 def test_only_the_vectors_at_home_in_a_cell_form_its_tree(monkeypatch):
     points = np.random.default_rng(6).normal(size=(90, 8))
     points[30:60] = points[:30] * 2
