@@ -18,6 +18,13 @@ def test_dense_ids_follow_order_across_partitions(spark):
     assert sorted((r.k, r.n) for r in got) == [(k, k + 5) for k in range(1000)]
 
 
+def test_dense_ids_of_few_rows_take_one_task(spark):
+    df = spark.range(100).select((F.col("id") * 7 % 100).alias("k")).repartition(5)
+    numbered = dense_ids(df, ["k"], "n")
+    assert numbered.rdd.getNumPartitions() == 1
+    assert all(r.k == r.n for r in numbered.collect())
+
+
 def test_append_ids_continue_after_stored_maximum(spark):
     stored = spark.createDataFrame([(7, "a"), (3, "b")], "id bigint, v string")
     new = spark.createDataFrame([("y",), ("x",)], "v string")

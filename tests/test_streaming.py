@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.plans.feed_load import apply_messages
 from pitwall.sources.tables import read_table
 from pitwall.sources.warehouse import stored_tables
-from pitwall.streaming.consume import WarehouseLoader, consume_into_warehouse, table_counts
+from pitwall.streaming.consume import WarehouseLoader, compared, consume_into_warehouse, table_counts
 from pitwall.streaming.drain import drain_available, topic_drain_restart
 from pitwall.streaming.first_seen import first_seen_drivers
 from pitwall.streaming.topics import landed_topics
@@ -74,3 +74,10 @@ def test_retried_batch_changes_nothing(spark, medium, scratch):
 def test_first_seen_ledger_has_one_row_per_reference(spark, medium):
     got = first_seen_drivers(spark, medium)
     assert got.count() == got.select("driverRef").distinct().count() > 0
+
+
+def test_compared_tables_count_repeats_and_nulls(spark):
+    before = spark.createDataFrame([(1, None), (1, None), (2, "a")], "id int, v string")
+    after = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (2, "a"), (3, None)], "id int, v string")
+    assert tuple(compared(before, after).first()) == (5, 1, 3)
+    assert tuple(compared(after.limit(0), after.limit(0)).first()) == (0, 0, 0)
