@@ -4,8 +4,9 @@ the daily full rebuild. Each job takes the folder that holds the input tables.""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans import star
@@ -128,12 +129,14 @@ def keyless_lines(kept: DataFrame) -> DataFrame:
     """Kept extract lines whose primary key for a table is missing or unreadable.
 
     Such rows cannot be stored under a key; they are reported instead of being
-    loaded. One pass over the extract covers every table.
+    loaded. One pass over the extract covers every table. Lines whose keys are all plain
+    whole numbers are passed over first, by a cheap cast.
     """
+    doubtful = reduce(Column.__or__, (F.col(src).try_cast("bigint").isNull() for src in KEY_SOURCES.values()))
     flags = F.array(*[F.when(star.read_key(src).isNull(), F.lit(table))
                       for table, src in KEY_SOURCES.items()])
-    return kept.select(F.col("line_no").cast("bigint").alias("line_no"),
-                       F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("table_name"))
+    return kept.filter(doubtful).select(F.col("line_no").cast("bigint").alias("line_no"),
+                                        F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("table_name"))
 
 
 def warehouse_batch_rebuild(spark: SparkSession, folder: str, warehouse_dir: str | None = None,

@@ -116,5 +116,11 @@ def kept_rows(extract: DataFrame, limit: int = PIT_LIMIT_MS) -> DataFrame:
 
     A missing or non-numeric duration drops the row too: the guard runs before
     every batch table, so a result without any stop feeds none of them.
+
+    Every table of a rebuild reads the extract through this guard, so plain whole numbers take a
+    cheap cast; only other texts pay for the full reading.
     """
-    return extract.filter(pit_ms() <= F.lit(limit))
+    text = F.col("milliseconds_pitstops")
+    whole = text.try_cast("bigint")
+    plain = F.when(whole.cast("string") == text, whole <= F.lit(limit))
+    return extract.filter(F.coalesce(plain, pit_ms() <= F.lit(limit)))

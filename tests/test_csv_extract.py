@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import read_date
 from pitwall.plans import batch, star
-from pitwall.sources.extract import EXTRACT_TYPES, kept_rows, read_extract_csv
+from pitwall.sources.extract import EXTRACT_TYPES, kept_rows, pit_ms, read_extract_csv
 from pitwall.sources.tables import read_table
 
 
@@ -80,3 +81,24 @@ def test_dates_with_and_without_padding(spark):
              "2003-07-06T": None, "0001-01-01": "0001-01-01"}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", read_date("t").cast("string").alias("d"))
     assert {r.t: r.d for r in rows.collect()} == texts
+
+
+def test_guard_reads_plain_durations_cheaply_and_others_in_full(spark, scratch):
+    # Invented durations, some of them damaged.
+    texts = ["21000", "999999", "1000000", "-5", "'21000'", "21000.5", " 7 ", "+7", "007", "\x7f7", "1e3", "5f", "NaN", "\\N", "", None]
+    odd = spark.createDataFrame([(t,) for t in texts], "milliseconds_pitstops string")
+    wanted = odd.filter(pit_ms() <= 999999).collect()
+    assert kept_rows(odd).collect() == wanted and len(wanted) == 9
+
+    spark.range(3_000_000).select((F.col("id") % 1_000_000).cast("string").alias("milliseconds_pitstops")).write.parquet(scratch)
+    plain = spark.read.parquet(scratch)
+
+    def seconds(rows):
+        best = float("inf")
+        for _ in range(4):
+            start = time.perf_counter()
+            assert rows.count() == 3_000_000
+            best = min(best, time.perf_counter() - start)
+        return best
+
+    assert seconds(kept_rows(plain)) < 0.75 * seconds(plain.filter(pit_ms() <= 999999))
